@@ -60,3 +60,24 @@ def decoded(data: MarketData) -> DataFrame:
 def known(data: MarketData) -> DataFrame:
     """Listed stocks whose sector resolves: the warehouse's known stocks."""
     return dimensions.known_listings(data.listings(), data.sector_list())
+
+
+# Reference SQL fragments (DuckDB) shared by the tests' reference queries.
+
+KNOWN_STOCKS_SQL = """
+known AS (
+    SELECT DISTINCT symbol, company_name, exchange, industry, sector_name FROM listings
+    WHERE sector_name IN (SELECT sector_name FROM sector_list)
+)"""
+
+
+def percent_change_sql(close: str, open_: str) -> str:
+    """(close - open) / open * 100 rounded to 4 decimals, halves away from
+    zero, in exact integer arithmetic on micro-units; null when open is 0."""
+    c = f"CAST(round(CAST({close} AS DECIMAL(18,6)) * 1000000) AS HUGEINT)"
+    o = f"CAST(round(CAST({open_} AS DECIMAL(18,6)) * 1000000) AS HUGEINT)"
+    n = f"(({c} - {o}) * 1000000)"
+    return (
+        f"CASE WHEN {o} <> 0 THEN sign({n}) * sign({o}) * "
+        f"((2 * abs({n}) + abs({o})) // (2 * abs({o}))) / 10000.0 END"
+    )

@@ -14,12 +14,26 @@ from marketspark.operators import bars as bar_ops
 from marketspark.operators import dimensions as dim
 from marketspark.operators import market
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import as_date, decoded, inputs, known, newest, oldest, run_time, scalar, warehouse
+from marketspark.plans.common import (
+    KNOWN_STOCKS_SQL,
+    as_date,
+    decoded,
+    inputs,
+    known,
+    newest,
+    oldest,
+    percent_change_sql,
+    run_time,
+    scalar,
+    warehouse,
+)
+from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse, intraday_rows
 
-DECIMAL_PRICES = [F.col(c).cast(schemas.PRICE).alias(c) for c in market.PRICE_COLUMNS]
+def _decimal_prices() -> list:
+    return [F.col(c).cast(schemas.PRICE).alias(c) for c in market.PRICE_COLUMNS]
 
 
 def _bar_date(data: MarketData, day) -> dt.date | None:
@@ -106,7 +120,7 @@ def _daily_source(bars: DataFrame, created_at) -> DataFrame:
     return bar_ops.daily_ohlcv(bars).select(
         "symbol",
         F.col("event_date").alias("price_date"),
-        *DECIMAL_PRICES,
+        *_decimal_prices(),
         "volume",
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
@@ -233,3 +247,187 @@ def daily_history(
     data = inputs(spark, data_dir)
     wanted = None if symbols is None else [s.upper() for s in symbols]
     return market.daily_history(data.daily_prices(), known(data), clamp_limit(k, 30, 365), wanted)
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests. Dates
+# default as the jobs do: the newest bar date, or the newest price date.
+
+BARS_SQL = """
+bars AS (
+    SELECT symbol, event_date, timezone('UTC', window_start) AS window_start,
+           timezone('UTC', window_end) AS window_end,
+           open_price, high_price, low_price, close_price, volume
+    FROM minute_bars
+)"""
+
+DAILY_OHLCV_SQL = f"""
+WITH {BARS_SQL}
+SELECT symbol, event_date, arg_min(open_price, window_start) AS open_price, max(high_price) AS high_price,
+       min(low_price) AS low_price, arg_max(close_price, window_start) AS close_price,
+       CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+FROM bars GROUP BY symbol, event_date
+"""
+
+DAY_BAR_SCAN_SQL = f"""
+WITH {BARS_SQL}
+SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS INTEGER) AS bar_rank
+FROM bars WHERE event_date = (SELECT max(event_date) FROM minute_bars)
+"""
+
+NEWEST_DAY_BARS_SQL = f"""
+WITH {BARS_SQL}
+SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) AS INTEGER) AS bar_rank
+    FROM bars WHERE event_date = (SELECT max(event_date) FROM minute_bars)
+) WHERE bar_rank <= 120
+"""
+
+UNIVERSE_BARS_SQL = f"""
+WITH {BARS_SQL}
+SELECT * FROM bars WHERE symbol IN ('KXQ', 'ZVB', 'ABCD')
+"""
+
+LIVE_SERIES_SQL = f"""
+{DECODED_MESSAGES_SQL}, {BARS_SQL},
+quotes AS (SELECT symbol, arg_max(price, seq) AS p FROM ticks GROUP BY symbol),
+series AS (
+    SELECT *, false AS is_live FROM bars WHERE event_date = (SELECT max(event_date) FROM minute_bars)
+),
+stamp AS (SELECT max(window_end) AS t FROM series),
+last_bar AS (
+    SELECT symbol, arg_max(event_date, window_start) AS event_date, arg_max(window_end, window_start) AS window_end,
+           arg_max(high_price, window_start) AS high_price, arg_max(low_price, window_start) AS low_price,
+           arg_max(close_price, window_start) AS close_price, arg_max(volume, window_start) AS volume
+    FROM series GROUP BY symbol
+),
+live AS (
+    SELECT l.symbol, l.event_date, (SELECT t FROM stamp) AS window_start, l.window_end,
+           l.close_price AS open_price, greatest(l.high_price, q.p) AS high_price,
+           least(l.low_price, q.p) AS low_price, q.p AS close_price, l.volume, true AS is_live
+    FROM last_bar l JOIN quotes q ON q.symbol = l.symbol
+    WHERE q.p IS NOT NULL AND abs(q.p - l.close_price) > 0.001
+),
+full_series AS (SELECT * FROM series UNION ALL SELECT * FROM live)"""
+
+LIVE_BAR_SERIES_SQL = f"WITH {LIVE_SERIES_SQL} SELECT * FROM full_series"
+
+INTRADAY_TREND_SQL = f"""
+WITH {LIVE_SERIES_SQL}
+SELECT symbol, CAST(count(*) AS INTEGER) AS n_bars, min(close_price) AS min_close, max(close_price) AS max_close,
+       arg_min(close_price, (is_live, window_start)) AS first_close,
+       arg_max(close_price, (is_live, window_start)) AS last_close,
+       CASE WHEN arg_max(close_price, (is_live, window_start)) >= arg_min(close_price, (is_live, window_start))
+            THEN 'UP' ELSE 'DOWN' END AS trend
+FROM full_series GROUP BY symbol
+"""
+
+DAILY_CHANGE_SQL = f"""
+SELECT symbol, price_date, {percent_change_sql("close_price", "open_price")} AS change_percent FROM daily_prices
+"""
+
+SESSION_ROWS_SQL = f"""
+{KNOWN_STOCKS_SQL},
+session AS (
+    SELECT d.symbol, k.company_name AS name, d.price_date,
+           CAST(open_price AS DOUBLE) AS open_price, CAST(high_price AS DOUBLE) AS high_price,
+           CAST(low_price AS DOUBLE) AS low_price, CAST(close_price AS DOUBLE) AS close_price, volume,
+           {percent_change_sql("d.close_price", "d.open_price")} AS change_percent
+    FROM daily_prices d JOIN known k ON k.symbol = d.symbol
+    WHERE d.price_date = (SELECT max(price_date) FROM daily_prices)
+)"""
+
+NEWEST_SESSION_SQL = f"""
+WITH {SESSION_ROWS_SQL}
+SELECT symbol, name, price_date, open_price, high_price, low_price, close_price, volume FROM session
+"""
+
+TOP_GAINERS_SQL = f"""
+WITH {SESSION_ROWS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY change_percent DESC NULLS LAST, symbol) AS INTEGER) AS rank,
+       symbol, name, open_price, close_price, volume, change_percent
+FROM session QUALIFY rank <= 5
+"""
+
+TOP_LOSERS_SQL = f"""
+WITH {SESSION_ROWS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY change_percent ASC NULLS LAST, symbol) AS INTEGER) AS rank,
+       symbol, name, open_price, close_price, volume, change_percent
+FROM session QUALIFY rank <= 5
+"""
+
+HIGH_VOLUME_SQL = f"""
+WITH {SESSION_ROWS_SQL}
+SELECT CAST(row_number() OVER (ORDER BY volume DESC NULLS LAST, symbol) AS INTEGER) AS rank,
+       symbol, name, close_price, volume
+FROM session QUALIFY rank <= 5
+"""
+
+DAILY_HISTORY_SQL = f"""
+WITH {KNOWN_STOCKS_SQL}
+SELECT * FROM (
+    SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY price_date DESC) AS INTEGER) AS rank,
+           price_date, CAST(open_price AS DOUBLE) AS open_price, CAST(high_price AS DOUBLE) AS high_price,
+           CAST(low_price AS DOUBLE) AS low_price, CAST(close_price AS DOUBLE) AS close_price, volume
+    FROM daily_prices WHERE symbol IN (SELECT symbol FROM known)
+) WHERE rank <= 30
+"""
+
+PRICE_LOAD_COUNTS_SQL = f"""
+WITH {KNOWN_STOCKS_SQL},
+days AS (
+    SELECT CAST(d AS DATE) AS run_date
+    FROM generate_series(CAST((SELECT min(event_date) FROM minute_bars) AS TIMESTAMP),
+                         CAST((SELECT max(event_date) FROM minute_bars) AS TIMESTAMP), INTERVAL 1 DAY) t(d)
+),
+counts AS (
+    SELECT event_date, count(DISTINCT symbol) AS symbols, count(*) AS intraday_rows
+    FROM minute_bars WHERE symbol IN (SELECT symbol FROM known) GROUP BY event_date
+)
+SELECT run_date, CAST(coalesce(symbols, 0) AS BIGINT) AS symbols,
+       CAST(coalesce(intraday_rows, 0) AS BIGINT) AS intraday_rows,
+       CAST(coalesce(symbols, 0) AS BIGINT) AS daily_rows
+FROM days LEFT JOIN counts ON counts.event_date = days.run_date
+"""
+
+NEWEST_DAY_PRICE_LOAD_SQL = f"""
+WITH {KNOWN_STOCKS_SQL}
+SELECT (SELECT max(event_date) FROM minute_bars) AS run_date,
+       CAST(count(DISTINCT symbol) AS BIGINT) AS symbols, CAST(count(*) AS BIGINT) AS intraday_rows,
+       CAST(count(DISTINCT symbol) AS BIGINT) AS daily_rows
+FROM minute_bars
+WHERE event_date = (SELECT max(event_date) FROM minute_bars) AND symbol IN (SELECT symbol FROM known)
+"""
+
+INTRADAY_FACTS_SQL = f"""
+WITH {KNOWN_STOCKS_SQL}
+SELECT symbol, timezone('UTC', window_start) AS event_time,
+       CAST(open_price AS DECIMAL(18,6)) AS open_price, CAST(high_price AS DECIMAL(18,6)) AS high_price,
+       CAST(low_price AS DECIMAL(18,6)) AS low_price, CAST(close_price AS DECIMAL(18,6)) AS close_price,
+       volume, CAST((SELECT max(event_date) FROM minute_bars) + INTERVAL 1 DAY AS TIMESTAMP) AS created_at
+FROM minute_bars
+WHERE event_date = (SELECT max(event_date) FROM minute_bars) AND symbol IN (SELECT symbol FROM known)
+"""
+
+DAILY_FACTS_AFTER_LOAD_SQL = f"""
+WITH {KNOWN_STOCKS_SQL},
+run AS (SELECT max(event_date) AS d FROM minute_bars),
+source AS (
+    SELECT symbol, event_date AS price_date,
+           CAST(arg_min(open_price, window_start) AS DECIMAL(18,6)) AS open_price,
+           CAST(max(high_price) AS DECIMAL(18,6)) AS high_price,
+           CAST(min(low_price) AS DECIMAL(18,6)) AS low_price,
+           CAST(arg_max(close_price, window_start) AS DECIMAL(18,6)) AS close_price,
+           CAST(sum(coalesce(volume, 0)) AS BIGINT) AS volume
+    FROM minute_bars
+    WHERE event_date = (SELECT d FROM run) AND symbol IN (SELECT symbol FROM known)
+    GROUP BY symbol, event_date
+)
+SELECT d.symbol, d.price_date, d.open_price, d.high_price, d.low_price, d.close_price, d.volume,
+       timezone('UTC', d.created_at) AS created_at
+FROM daily_prices d
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.symbol = d.symbol AND s.price_date = d.price_date)
+UNION ALL
+SELECT s.symbol, s.price_date, s.open_price, s.high_price, s.low_price, s.close_price, s.volume,
+       coalesce(timezone('UTC', d.created_at), CAST((SELECT d FROM run) + INTERVAL 1 DAY AS TIMESTAMP)) AS created_at
+FROM source s LEFT JOIN daily_prices d ON d.symbol = s.symbol AND d.price_date = s.price_date
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketspark.functions.expressions import clamp_limit
 from marketspark.operators import market
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import decoded, inputs, known, scalar, warehouse
+from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, percent_change_sql, scalar, warehouse
 from marketspark.sources import writers
 from marketspark.sources.messages import write_kafka, write_message_folder
 from marketspark.session import run_dir
@@ -94,3 +94,127 @@ def session_movers_from_ticks(spark: SparkSession, data_dir: str, k: int | None
     bars = tick_ops.ohlcv_1m(decoded(data))
     return market.session_movers_from_ticks(bars, known(data), clamp_limit(k, 5, 20))
 
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests to check the
+# jobs above. Times are compared as naive UTC timestamps.
+
+DECODED_MESSAGES_SQL = r"""
+fields AS (
+    SELECT "offset" AS seq, value,
+           CASE WHEN coalesce(json_valid(value), false) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object
+    FROM tick_log
+),
+raw AS (
+    SELECT seq, value, is_object,
+           CASE WHEN is_object THEN json_extract_string(value, '$.symbol') END AS sym,
+           CASE WHEN is_object THEN json_extract_string(value, '$.event_time') END AS et,
+           CASE WHEN is_object THEN json_extract_string(value, '$.price') END AS pr,
+           CASE WHEN is_object THEN json_extract_string(value, '$.volume') END AS vo,
+           CASE WHEN is_object THEN json_exists(value, '$.volume') END AS has_vo,
+           CASE WHEN is_object THEN json_extract_string(value, '$.source') END AS so
+    FROM fields
+),
+typed AS (
+    SELECT seq, value, is_object, upper(sym) AS symbol,
+           CASE WHEN regexp_full_match(et, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?')
+                THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(et, '(Z|[+-]\d{2}:?\d{2})$') THEN et
+                                                   ELSE et || 'Z' END AS TIMESTAMPTZ)) END AS event_time,
+           TRY_CAST(substr(et, 1, 10) AS DATE) AS event_date,
+           TRY_CAST(pr AS DOUBLE) AS price,
+           has_vo,
+           CASE WHEN NOT coalesce(has_vo, false) THEN 0
+                WHEN regexp_full_match(vo, '-?\d+') THEN TRY_CAST(vo AS BIGINT)
+                ELSE TRY_CAST(trunc(TRY_CAST(vo AS DOUBLE)) AS BIGINT) END AS volume,
+           coalesce(so, 'unknown') AS source
+    FROM raw
+),
+parsed AS (
+    SELECT *, CASE WHEN NOT is_object THEN 'bad_json'
+                   WHEN symbol IS NULL THEN 'missing_symbol'
+                   WHEN event_time IS NULL OR event_date IS NULL THEN 'bad_event_time'
+                   WHEN price IS NULL THEN 'bad_price'
+                   WHEN has_vo AND volume IS NULL THEN 'bad_volume' END AS reason
+    FROM typed
+),
+ticks AS (
+    SELECT seq, symbol, event_time, event_date, price, volume, source FROM parsed WHERE reason IS NULL
+)"""
+
+DECODE_TICKS_SQL = f"WITH {DECODED_MESSAGES_SQL} SELECT * FROM ticks"
+
+TICK_REJECTS_SQL = f"WITH {DECODED_MESSAGES_SQL} SELECT seq, value, reason FROM parsed WHERE reason IS NOT NULL"
+
+MINUTE_BARS_FROM_TICKS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT symbol, arg_min(event_date, seq) AS event_date, date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+       arg_min(price, seq) AS open_price, max(price) AS high_price, min(price) AS low_price,
+       arg_max(price, seq) AS close_price, CAST(sum(volume) AS BIGINT) AS volume
+FROM ticks GROUP BY symbol, date_trunc('minute', event_time)
+"""
+
+EVENT_TIME_BARS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT symbol, arg_min(event_date, (event_time, seq)) AS event_date, date_trunc('minute', event_time) AS window_start,
+       date_trunc('minute', event_time) + INTERVAL 1 MINUTE AS window_end,
+       arg_min(price, (event_time, seq)) AS open_price, max(price) AS high_price, min(price) AS low_price,
+       arg_max(price, (event_time, seq)) AS close_price, CAST(sum(volume) AS BIGINT) AS volume
+FROM ticks GROUP BY symbol, date_trunc('minute', event_time)
+"""
+
+LATEST_QUOTES_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT symbol, arg_max(price, seq) AS price, arg_max(volume, seq) AS volume,
+       arg_max(event_time, seq) AS event_time, arg_max(source, seq) AS source
+FROM ticks GROUP BY symbol
+"""
+
+RAW_TICK_TABLE_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT symbol, event_date, date_trunc('millisecond', event_time) AS event_time,
+       arg_max(price, seq) AS price, arg_max(volume, seq) AS volume, arg_max(source, seq) AS source
+FROM ticks GROUP BY symbol, event_date, date_trunc('millisecond', event_time)
+"""
+
+MARKET_SESSION_FLAGS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT seq, symbol, event_time,
+       isodow(event_time + INTERVAL 7 HOUR) <= 5
+       AND hour(event_time + INTERVAL 7 HOUR) * 60 + minute(event_time + INTERVAL 7 HOUR) BETWEEN 570 AND 900
+       AS in_session
+FROM ticks
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+newest AS (
+    SELECT symbol, seq, price, row_number() OVER (PARTITION BY symbol ORDER BY seq DESC) AS n FROM ticks
+)
+SELECT symbol, list(price ORDER BY seq) AS prices, CAST(count(*) AS INTEGER) AS n_prices,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM newest WHERE n <= 40 GROUP BY symbol
+"""
+
+SESSION_MOVERS_FROM_TICKS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}, {KNOWN_STOCKS_SQL},
+bars AS (
+    SELECT symbol, arg_min(event_date, seq) AS event_date, date_trunc('minute', event_time) AS window_start,
+           arg_min(price, seq) AS open_price, arg_max(price, seq) AS close_price, sum(volume) AS volume
+    FROM ticks GROUP BY symbol, date_trunc('minute', event_time)
+),
+daily AS (
+    SELECT b.symbol, b.event_date, arg_min(open_price, window_start) AS open_price,
+           arg_max(close_price, window_start) AS close_price, CAST(sum(volume) AS BIGINT) AS volume
+    FROM bars b JOIN known k ON k.symbol = b.symbol GROUP BY b.symbol, b.event_date
+),
+session AS (
+    SELECT d.*, k.company_name AS name,
+           {percent_change_sql("close_price", "open_price")} AS change_percent
+    FROM daily d JOIN known k ON k.symbol = d.symbol
+    WHERE d.event_date = (SELECT max(event_date) FROM daily)
+)
+SELECT CAST(row_number() OVER (ORDER BY change_percent DESC NULLS LAST, symbol) AS INTEGER) AS rank,
+       symbol, name, open_price, close_price, volume, change_percent
+FROM session QUALIFY rank <= 5
+"""
