@@ -81,3 +81,17 @@ def percent_change_sql(close: str, open_: str) -> str:
         f"CASE WHEN {o} <> 0 THEN sign({n}) * sign({o}) * "
         f"((2 * abs({n}) + abs({o})) // (2 * abs({o}))) / 10000.0 END"
     )
+
+
+def rounded_ratio_sql(numerator: str, denominator: str, digits: int) -> str:
+    """numerator / denominator rounded to ``digits`` decimals, halves away from
+    zero, for integer expressions; the result is a DOUBLE."""
+    unit = 10**digits
+    n = f"(({numerator}) * {unit})"
+    d = f"({denominator})"
+    return f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))) / {unit}.0)"
+
+
+def micro_units_sql(expr: str) -> str:
+    """A price as an exact integer number of millionths."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(28,10)) * 1000000) AS HUGEINT)"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marketspark.operators import dimensions as dim
 from marketspark.operators import directory as dir_ops
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import decoded, inputs, known, run_time, warehouse
+from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, run_time, warehouse
+from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse
 
@@ -137,3 +138,55 @@ def search_stocks(spark: SparkSession, data_dir: str, query: str = "", sector: s
 
 def list_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return dir_ops.list_sectors(dir_ops.display_order(directory(inputs(spark, data_dir))))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests.
+
+DIRECTORY_SQL = f"""
+{KNOWN_STOCKS_SQL},
+directory AS (
+    SELECT symbol, company_name AS name, exchange, sector_name AS sector, industry FROM known
+)"""
+
+STOCK_DIRECTORY_SQL = f"""
+WITH {DIRECTORY_SQL}
+SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position, * FROM directory
+"""
+
+DISPLAY_ORDER_SQL = f"""
+WITH {DIRECTORY_SQL}
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN exchange = 'HOSE' THEN 0 ELSE 1 END, symbol) AS INTEGER)
+           AS display_rank, *,
+       row_number() OVER (ORDER BY CASE WHEN exchange = 'HOSE' THEN 0 ELSE 1 END, symbol) <= 5 AS featured
+FROM directory
+"""
+
+ALL_STOCKS_SEARCH_SQL = f"WITH {DIRECTORY_SQL} SELECT * FROM directory"
+
+SECTOR_CHOICES_SQL = f"""
+WITH {DIRECTORY_SQL},
+ordered AS (
+    SELECT sector, row_number() OVER (ORDER BY CASE WHEN exchange = 'HOSE' THEN 0 ELSE 1 END, symbol) AS display_rank
+    FROM directory
+)
+SELECT CAST(row_number() OVER (ORDER BY min(display_rank)) AS INTEGER) AS sector_rank, sector
+FROM ordered WHERE sector IS NOT NULL AND sector <> '' GROUP BY sector
+"""
+
+TICK_SYMBOL_PROFILES_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}, {DIRECTORY_SQL}
+SELECT r.symbol, d.name, d.exchange, d.sector, d.industry, d.symbol IS NOT NULL AS found
+FROM (SELECT DISTINCT upper(symbol) AS symbol FROM ticks) r LEFT JOIN directory d ON d.symbol = r.symbol
+"""
+
+CALENDAR_SQL = """
+WITH dates AS (
+    SELECT price_date AS d FROM daily_prices
+    UNION SELECT event_date FROM minute_bars
+    UNION SELECT CAST(timezone('UTC', published_at) AS DATE) FROM news_raw
+)
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_id, d AS full_date,
+       CAST(day(d) AS INTEGER) AS day, CAST(month(d) AS INTEGER) AS month, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, CAST(isodow(d) AS INTEGER) AS day_of_week
+FROM dates WHERE d IS NOT NULL
+"""

@@ -10,7 +10,18 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.expressions import clamp_limit
 from marketspark.operators import forecast as fc
-from marketspark.plans.common import as_date, inputs, known, newest, oldest, run_time, warehouse
+from marketspark.plans.common import (
+    KNOWN_STOCKS_SQL,
+    as_date,
+    inputs,
+    known,
+    micro_units_sql,
+    newest,
+    oldest,
+    rounded_ratio_sql,
+    run_time,
+    warehouse,
+)
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse
@@ -121,3 +132,114 @@ def prediction_history(
 def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     data = inputs(spark, data_dir)
     return fc.prediction_history(data.predictions(), known(data), 1).drop("rank")
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests. The as-of
+# date defaults to the newest price date and the run time to midnight after it.
+
+_CLOSES_SQL = f"""
+{KNOWN_STOCKS_SQL},
+closes AS (
+    SELECT symbol, price_date, close_price,
+           CAST(row_number() OVER (PARTITION BY symbol ORDER BY price_date DESC) AS INTEGER) AS close_rank
+    FROM daily_prices
+    WHERE close_price IS NOT NULL AND symbol IN (SELECT symbol FROM known)
+      AND price_date <= (SELECT max(price_date) FROM daily_prices)
+    QUALIFY close_rank <= 5
+),
+stats AS (
+    SELECT symbol, CAST(count(*) AS INTEGER) AS n_closes,
+           {rounded_ratio_sql(f"sum({micro_units_sql('close_price')})", "count(*) * 1000000", 4)} AS mean4,
+           avg(CAST(close_price AS DOUBLE)) AS mean, stddev_pop(CAST(close_price AS DOUBLE)) AS sd
+    FROM closes GROUP BY symbol
+),
+forecast AS (
+    SELECT symbol, (SELECT max(price_date) FROM daily_prices) AS prediction_date,
+           CAST((SELECT max(price_date) FROM daily_prices) + INTERVAL 1 DAY AS DATE) AS target_date,
+           mean4 AS predicted_close, n_closes,
+           CASE WHEN n_closes < 2 THEN 0.55 WHEN mean = 0 THEN 0.5
+                ELSE round(least(0.95, greatest(0.5, 0.9 - sd / mean)), 4) END AS confidence,
+           'moving_average_baseline' AS model_name, 'v1' AS model_version
+    FROM stats
+)"""
+
+RECENT_CLOSES_SQL = f"WITH {_CLOSES_SQL} SELECT * FROM closes"
+
+FORECAST_CLOSE_SQL = f"""
+WITH {_CLOSES_SQL}
+SELECT symbol, prediction_date, target_date, predicted_close, n_closes, model_name, model_version FROM forecast
+"""
+
+FORECAST_CONFIDENCE_SQL = f"WITH {_CLOSES_SQL} SELECT symbol, n_closes, confidence FROM forecast"
+
+FORECASTS_SQL = f"""
+WITH {_CLOSES_SQL}
+SELECT symbol, prediction_date, target_date, predicted_close, confidence, model_name, model_version FROM forecast
+"""
+
+PREDICTIONS_AFTER_SAVE_SQL = f"""
+WITH {_CLOSES_SQL},
+new AS (
+    SELECT symbol, prediction_date, target_date, CAST(predicted_close AS DECIMAL(18,6)) AS predicted_close,
+           CAST(confidence AS DECIMAL(18,6)) AS confidence, model_name, model_version,
+           CAST((SELECT max(price_date) FROM daily_prices) + INTERVAL 1 DAY AS TIMESTAMP) AS created_at
+    FROM forecast
+)
+SELECT p.symbol, p.prediction_date, p.target_date, p.predicted_close, p.confidence, p.model_name,
+       p.model_version, timezone('UTC', p.created_at) AS created_at
+FROM predictions p
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.symbol = p.symbol AND n.prediction_date = p.prediction_date
+                  AND n.target_date = p.target_date AND n.model_name = p.model_name
+                  AND n.model_version = p.model_version)
+UNION ALL SELECT * FROM new
+"""
+
+FORECAST_BACKFILL_SQL = f"""
+WITH {KNOWN_STOCKS_SQL},
+span AS (SELECT min(price_date) AS a1, max(price_date) AS a2 FROM daily_prices),
+closes AS (
+    SELECT symbol, price_date, close_price FROM daily_prices
+    WHERE close_price IS NOT NULL AND symbol IN (SELECT symbol FROM known)
+),
+rolling AS (
+    SELECT symbol, price_date,
+           count(*) OVER w AS n,
+           sum({micro_units_sql('close_price')}) OVER w AS total,
+           avg(CAST(close_price AS DOUBLE)) OVER w AS mean,
+           stddev_pop(CAST(close_price AS DOUBLE)) OVER w AS sd,
+           lead(price_date) OVER (PARTITION BY symbol ORDER BY price_date) AS next_date
+    FROM closes
+    WINDOW w AS (PARTITION BY symbol ORDER BY price_date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+),
+valid AS (
+    SELECT *, greatest(price_date, (SELECT a1 FROM span)) AS d_from,
+           least(coalesce(CAST(next_date - INTERVAL 1 DAY AS DATE), (SELECT a2 FROM span)), (SELECT a2 FROM span)) AS d_to
+    FROM rolling
+),
+days AS (
+    SELECT v.*, CAST(unnest(generate_series(CAST(d_from AS TIMESTAMP), CAST(d_to AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM valid v WHERE d_from <= d_to
+)
+SELECT symbol, day AS prediction_date, CAST(day + INTERVAL 1 DAY AS DATE) AS target_date,
+       {rounded_ratio_sql("total", "n * 1000000", 4)} AS predicted_close,
+       CASE WHEN n < 2 THEN 0.55 WHEN mean = 0 THEN 0.5
+            ELSE round(least(0.95, greatest(0.5, 0.9 - sd / mean)), 4) END AS confidence,
+       'moving_average_baseline' AS model_name, 'v1' AS model_version
+FROM days
+"""
+
+_HISTORY_SQL = f"""
+{KNOWN_STOCKS_SQL},
+ranked AS (
+    SELECT symbol,
+           CAST(row_number() OVER (PARTITION BY symbol ORDER BY prediction_date DESC, target_date DESC,
+                                   created_at DESC, model_name, model_version) AS INTEGER) AS rank,
+           prediction_date, target_date, CAST(predicted_close AS DOUBLE) AS predicted_close,
+           CAST(confidence AS DOUBLE) AS confidence, model_name, model_version,
+           timezone('UTC', created_at) AS created_at
+    FROM predictions WHERE symbol IN (SELECT symbol FROM known)
+)"""
+
+PREDICTION_HISTORY_SQL = f"WITH {_HISTORY_SQL} SELECT * FROM ranked WHERE rank <= 10"
+
+LATEST_PREDICTION_SQL = f"WITH {_HISTORY_SQL} SELECT * EXCLUDE (rank) FROM ranked WHERE rank = 1"
