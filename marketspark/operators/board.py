@@ -28,11 +28,14 @@ BOARD_COLUMNS = (
 )
 
 
-def live_board(stocks: DataFrame, quotes: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per directory stock from its quote and recent price history."""
-    q = quotes.select("symbol", "price", "volume")
-    h = history.select("symbol", F.col("prices").alias("_h"))
-    joined = stocks.select("symbol").join(q, "symbol", "left").join(h, "symbol", "left")
+def live_board(stocks: DataFrame, live: DataFrame) -> DataFrame:
+    """One row per directory stock from its quote and recent price history.
+
+    ``live`` has one row per symbol with price, volume and the prices array
+    (see ``ticks.live_state``).
+    """
+    state = live.select("symbol", "price", "volume", F.col("prices").alias("_h"))
+    joined = stocks.select("symbol").join(state, "symbol", "left")
     hist = F.coalesce(F.col("_h"), F.array().cast("array<double>"))
     ref = F.try_element_at(hist, F.lit(1))
     change = F.col("price") - F.col("ref")
@@ -52,11 +55,10 @@ def live_board(stocks: DataFrame, quotes: DataFrame, history: DataFrame) -> Data
     )
 
 
-def history_change(stocks: DataFrame, quotes: DataFrame, history: DataFrame) -> DataFrame:
+def history_change(stocks: DataFrame, live: DataFrame) -> DataFrame:
     """The stock widget's change across the history, with its fallbacks."""
-    q = quotes.select("symbol", F.col("price").alias("_p"))
-    h = history.select("symbol", F.col("prices").alias("_h"))
-    joined = stocks.select("symbol").join(q, "symbol", "left").join(h, "symbol", "left")
+    state = live.select("symbol", F.col("price").alias("_p"), F.col("prices").alias("_h"))
+    joined = stocks.select("symbol").join(state, "symbol", "left")
     first = F.coalesce(F.try_element_at(F.col("_h"), F.lit(1)), F.col("_p"), F.lit(0.0))
     last = F.coalesce(F.try_element_at(F.col("_h"), F.lit(-1)), F.col("_p"), F.lit(0.0))
     pct = F.when(F.col("first_price") == 0, F.lit(0.0)).otherwise(

@@ -41,19 +41,25 @@ _HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 REJECT_REASONS = ("bad_json", "missing_symbol", "bad_event_time", "bad_price", "bad_volume")
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
     """Decode every message and name the first failing check, if any.
 
     Input: ``seq`` (or ``offset``), ``value`` and optionally ``ingest_time``.
     Output: seq, value, ingest_time, the typed tick fields and ``reason``
-    (null for a good tick).
+    (null for a good tick). Without ``keep_message`` the raw value and ingest
+    time are left out, so good ticks do not carry the message text along.
     """
     if "seq" not in messages.columns:
         messages = messages.withColumnRenamed("offset", "seq")
     keys = F.json_object_keys("value")
     fields = F.from_json("value", _FIELDS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     ingest = F.col("ingest_time") if "ingest_time" in messages.columns else F.lit(None).cast("timestamp")
-    parsed = messages.select("seq", "value", ingest.alias("ingest_time"), keys.alias("_keys"), fields.alias("_f"))
+    # inline() over a one-element array is a Generate node: filters on the
+    # decoded fields stop above it, so each message's JSON is parsed once
+    # instead of once per reference in a pushed-down filter.
+    parsed = messages.select(
+        "seq", "value", ingest.alias("ingest_time"), F.inline(F.array(F.struct(keys.alias("_keys"), fields.alias("_f"))))
+    )
 
     raw_time = F.col("_f.event_time")
     iso = raw_time.rlike(_ISO_TIME)
@@ -90,12 +96,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("price").isNull(), "bad_price")
         .when(F.col("_has_volume") & F.col("volume").isNull(), "bad_volume")
     )
-    return typed.select("seq", "value", "ingest_time", *TICK_COLUMNS[1:], reason.alias("reason"))
+    carried = ("value", "ingest_time", *TICK_COLUMNS[1:]) if keep_message else TICK_COLUMNS[1:]
+    columns = F.struct(*[F.col(c) for c in carried], reason.alias("reason"))
+    # A second one-row generator keeps the reason filter from re-deriving
+    # every typed field below it.
+    return typed.select("seq", F.inline(F.array(columns)))
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
     """Typed ticks of the messages that decode; repeated deliveries stay."""
-    return parse_messages(messages).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
+    return parse_messages(messages, keep_message=False).where(F.col("reason").isNull()).select(*TICK_COLUMNS)
 
 
 def tick_rejects(messages: DataFrame) -> DataFrame:
@@ -186,8 +196,8 @@ def store_raw_ticks(ticks: DataFrame) -> DataFrame:
 HISTORY_LENGTH = 40
 
 
-def history_rows(ticks: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Each symbol's ``length`` last-arriving ticks as (symbol, seq, price) rows.
+def history_rows(ticks: DataFrame, length: int = HISTORY_LENGTH, columns=("price",)) -> DataFrame:
+    """Each symbol's ``length`` last-arriving ticks as (symbol, seq, ...) rows.
 
     The row_number filter is planned as a map-side WindowGroupLimit, so even a
     symbol holding a large share of all ticks reaches the shuffle as at most
@@ -195,13 +205,42 @@ def history_rows(ticks: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """
     newest = Window.partitionBy("symbol").orderBy(F.col("seq").desc())
     return (
-        ticks.select("symbol", "seq", "price")
+        ticks.select("symbol", "seq", *columns)
         .withColumn("_n", F.row_number().over(newest))
         .where(F.col("_n") <= length)
         .drop("_n")
     )
 
 
+def live_state(ticks: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Per symbol, the latest quote and the last ``length`` prices, in one pass.
+
+    A symbol's latest tick is the newest row of its history, so a single
+    ranking (map-side limited) and a single aggregation give both.
+    Columns: symbol, price, volume, event_time, source, prices.
+    """
+    rows = history_rows(ticks, length, columns=("price", "volume", "event_time", "source"))
+    ordered = F.array_sort(F.collect_list(F.struct("seq", "price", "volume", "event_time", "source")))
+    last = F.element_at(F.col("_h"), -1)
+    return (
+        rows.groupBy("symbol")
+        .agg(ordered.alias("_h"))
+        .select(
+            "symbol",
+            last["price"].alias("price"),
+            last["volume"].alias("volume"),
+            last["event_time"].alias("event_time"),
+            last["source"].alias("source"),
+            F.col("_h.price").alias("prices"),
+        )
+    )
+
+
+def combine_live(quotes: DataFrame, history: DataFrame) -> DataFrame:
+    """live_state from separately computed quotes and histories."""
+    return quotes.select(*QUOTE_COLUMNS).join(history.select("symbol", "prices"), "symbol", "full")
+
+
 def collect_history(rows: DataFrame) -> DataFrame:
     """Fold (symbol, seq, price) rows into the ordered price array per symbol."""
     ordered = F.array_sort(F.collect_list(F.struct("seq", "price")))

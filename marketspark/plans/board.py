@@ -17,8 +17,7 @@ from marketspark.sources.tables import MarketData
 
 
 def _live(data: MarketData):
-    ticks = decoded(data)
-    return directory(data), tick_ops.latest_prices(ticks), tick_ops.price_history(ticks)
+    return directory(data), tick_ops.live_state(decoded(data))
 
 
 def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +34,14 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str, query: str = "", sector: str = dir_ops.ALL_SECTORS) -> DataFrame:
-    stocks, quotes, history = _live(inputs(spark, data_dir))
-    board = board_ops.live_board(stocks, quotes, history)
-    return board_ops.market_breadth(stocks, board, query, sector)
+    stocks, live = _live(inputs(spark, data_dir))
+    return board_ops.market_breadth(stocks, board_ops.live_board(stocks, live), query, sector)
 
 
 def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    stocks, quotes, history = _live(inputs(spark, data_dir))
-    board = board_ops.live_board(stocks, quotes, history)
-    return board_ops.volume_leaders(board, dir_ops.display_order(stocks), quotes)
+    stocks, live = _live(inputs(spark, data_dir))
+    board = board_ops.live_board(stocks, live)
+    return board_ops.volume_leaders(board, dir_ops.display_order(stocks), live)
 
 
 def latest_price(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:

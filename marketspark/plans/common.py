@@ -53,8 +53,21 @@ def run_time(day: dt.date | None, value=None) -> dt.datetime:
     return dt.datetime.combine(base + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all cores when its files give fewer
+    splits than the cluster has task slots.
+
+    Large inputs already have many more splits than slots and are left
+    as they are, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def decoded(data: MarketData) -> DataFrame:
-    return ticks.decode_ticks(data.tick_log())
+    return ticks.decode_ticks(spread(data.tick_log()))
 
 
 def known(data: MarketData) -> DataFrame:

@@ -100,7 +100,7 @@ def apply_bars(wh: Warehouse, changed: DataFrame) -> None:
 
 
 def _decoded(stream: DataFrame) -> DataFrame:
-    return tick_ops.parse_messages(stream).where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
+    return tick_ops.decode_ticks(stream)
 
 
 def start_tick_tables(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:

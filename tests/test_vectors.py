@@ -14,6 +14,7 @@ from marketspark.operators import board as board_ops
 from marketspark.operators import dimensions as dim
 from marketspark.operators import forecast as fc
 from marketspark.operators import market
+from marketspark.operators import ticks as tick_ops
 from marketspark.operators import news as news_ops
 
 
@@ -130,18 +131,19 @@ def _board(spark, quotes, history, stocks):
         [(x, x, "HOSE", "S", None) for x in stocks],
         "symbol string, name string, exchange string, sector string, industry string",
     )
-    return s, q, h
+    q = q.withColumn("event_time", F.lit(None).cast("timestamp")).withColumn("source", F.lit("s"))
+    return s, q, tick_ops.combine_live(q, h)
 
 
 def test_live_board_vector(spark):
     s, q, h = _board(spark, [("A", 102.0, 5)], [("A", [100.0, 104.0, 98.0, 102.0])], ["A", "W"])
-    rows = {r.symbol: r for r in board_ops.live_board(s, q, h).collect()}
+    rows = {r.symbol: r for r in board_ops.live_board(s, h).collect()}
     a = rows["A"]
     assert (a.ref, a.high, a.low, a.change, a.change_percent, a.status) == (100, 104, 98, 2, 2, "LIVE")
     assert a.ceiling == pytest.approx(107) and a.floor == pytest.approx(93)
     w = rows["W"]
     assert (w.price, w.ref, w.high, w.change_percent, w.status) == (None, None, None, None, "WAITING")
-    hc = {r.symbol: r for r in board_ops.history_change(s, q, h).collect()}
+    hc = {r.symbol: r for r in board_ops.history_change(s, h).collect()}
     assert hc["W"].change_percent == 0.0 and hc["W"].positive and not hc["W"].has_data
 
 
@@ -149,7 +151,7 @@ def test_market_breadth_vector(spark):
     quotes = [("P", 102.0, 1), ("N", 99.0, 1), ("Z", 100.0, 1), ("U", 7.0, 1)]
     history = [("P", [100.0]), ("N", [100.0]), ("Z", [100.0]), ("U", [0.0])]
     s, q, h = _board(spark, quotes, history, ["P", "N", "Z", "U", "W"])
-    board = board_ops.live_board(s, q, h)
+    board = board_ops.live_board(s, h)
     row = board_ops.market_breadth(s, board).first()
     assert (row.live, row.waiting, row.bullish, row.bearish) == (4, 1, 1, 1)
     assert row.average_change == pytest.approx(0.25)
