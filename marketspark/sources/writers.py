@@ -45,8 +45,18 @@ def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
     return True
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets AQE split a partition value with many rows into
+    several tasks and merge small ones, so each table partition gets a few
+    right-sized files instead of one file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = _rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -55,7 +65,7 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
     (
-        df.select(*schema.fieldNames())
+        _rebalanced(df.select(*schema.fieldNames()), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -65,7 +75,7 @@ def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows; insert-only dimension loads pass only absent rows here."""
-    writer = df.write.mode("append")
+    writer = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -121,6 +131,12 @@ def upsert(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Merge ``new`` into the table at ``path``, rewriting only touched partitions."""
+    if not table_exists(spark, path, schema):
+        # First load: the merge of the new rows with an empty table is
+        # written in place with no staging.
+        empty = spark.createDataFrame([], schema)
+        overwrite(merge(empty, new.select(*schema.fieldNames())).select(*schema.fieldNames()), path, partition_by)
+        return
     base, _, name = path.rstrip("/").rpartition("/")
     run = f"{base}/_staging/{name}-{uuid.uuid4().hex}"
     staged_path = f"{run}/new"
@@ -148,7 +164,7 @@ def upsert(
     merged_path = f"{run}/merged"
     overwrite(merge(old, staged).select(*schema.fieldNames()), merged_path, partition_by)
     merged = spark.read.schema(schema).parquet(merged_path).select(*schema.fieldNames())
-    writer = merged.write.mode("overwrite")
+    writer = _rebalanced(merged, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
