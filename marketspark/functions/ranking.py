@@ -31,3 +31,33 @@ def global_row_number(df: DataFrame, order: list[Column | str], name: str) -> Da
         .withColumn(name, (F.col("_off") + local + 1).cast("int"))
         .drop("_pid", "_mid", "_off")
     )
+
+
+def grouped_row_number(df: DataFrame, groups: list[str], order: list[Column | str], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group following ``order``.
+
+    Unlike a window partitioned by the group, a group holding a large share
+    of the rows is spread over several tasks: rows are range-partitioned on
+    (group, order), each partition's run of a group is counted (one row per
+    partition and group), and a row's number is the count of its group in
+    earlier partitions plus its place in its own run.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(c) for c in groups]
+    cols = keys + [F.col(c) if isinstance(c, str) else c for c in order]
+    ranged = (
+        df.repartitionByRange(parts, *cols)
+        .sortWithinPartitions(*cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    runs = ranged.groupBy("_pid", *groups).agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        "_pid", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
+    )
+    return (
+        ranged.join(offsets, ["_pid", *groups])
+        .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int"))
+        .drop("_pid", "_mid", "_first", "_off")
+    )

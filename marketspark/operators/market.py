@@ -20,14 +20,16 @@ def daily_change(daily: DataFrame) -> DataFrame:
     )
 
 
-def latest_session(daily: DataFrame, known: DataFrame) -> DataFrame:
+def latest_session(daily: DataFrame, known: DataFrame, day=None) -> DataFrame:
     """Daily rows of the newest price_date in the whole table, for known stocks.
 
-    The newest date is a scalar subquery; the known-stock side (one row per
-    listed symbol) is joined by the planner, which broadcasts it only while
-    its measured size is under the broadcast threshold.
+    ``day`` is that newest date when the caller already knows it (a literal
+    lets the date filter reach the Parquet scan); otherwise it is a scalar
+    subquery. The known-stock side (one row per listed symbol) is joined by
+    the planner, which broadcasts it only while its measured size is under
+    the broadcast threshold.
     """
-    newest = daily.select(F.max("price_date")).scalar()
+    newest = daily.select(F.max("price_date")).scalar() if day is None else F.lit(day).cast("date")
     names = known.select("symbol", F.col("company_name").alias("name"))
     return (
         daily.where(F.col("price_date") == newest)

@@ -218,26 +218,28 @@ def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.daily_change(inputs(spark, data_dir).daily_prices())
 
 
+def _session_rows(data: MarketData) -> DataFrame:
+    """The newest session's daily rows; its date is read from file footers."""
+    daily = data.daily_prices()
+    return market.latest_session(daily, known(data), newest(daily, "price_date"))
+
+
 def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = inputs(spark, data_dir)
-    return market.latest_session(data.daily_prices(), known(data))
+    return _session_rows(inputs(spark, data_dir))
 
 
 def top_gainers(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    data = inputs(spark, data_dir)
-    rows = market.latest_session(data.daily_prices(), known(data))
+    rows = _session_rows(inputs(spark, data_dir))
     return market.top_movers(rows, clamp_limit(k, 5, 20), gainers=True)
 
 
 def top_losers(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    data = inputs(spark, data_dir)
-    rows = market.latest_session(data.daily_prices(), known(data))
+    rows = _session_rows(inputs(spark, data_dir))
     return market.top_movers(rows, clamp_limit(k, 5, 20), gainers=False)
 
 
 def high_volume(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    data = inputs(spark, data_dir)
-    rows = market.latest_session(data.daily_prices(), known(data))
+    rows = _session_rows(inputs(spark, data_dir))
     return market.high_volume(rows, clamp_limit(k, 5, 20))
 
 

@@ -18,6 +18,9 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # MIN/MAX/COUNT without filters are answered from Parquet footers, so
+    # finding the newest date of a table does not scan its rows.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
