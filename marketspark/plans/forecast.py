@@ -55,8 +55,7 @@ def forecast_confidence(spark: SparkSession, data_dir: str, as_of=None) -> DataF
 
 
 def _save(data: MarketData, wh: Warehouse, rows: DataFrame, created_at) -> None:
-    wh.seed("fact_stock_predictions", data.predictions())
-    wh.upsert("fact_stock_predictions", fc.prediction_rows(rows, created_at), PREDICTION_MERGE)
+    wh.upsert("fact_stock_predictions", fc.prediction_rows(rows, created_at), PREDICTION_MERGE, data.predictions())
 
 
 def _run_forecasts(data: MarketData, a, symbols) -> DataFrame:

@@ -132,7 +132,6 @@ _DAILY_MERGE = writers.replace_keeping(["symbol", "price_date"], keep=["created_
 
 def _price_load(data: MarketData, wh: Warehouse, first, last, created_at, symbols) -> DataFrame:
     """Upsert intraday and daily facts for bar dates [first, last]; return per-date counts."""
-    wh.seed("fact_stock_daily_prices", data.daily_prices())
     days = data.spark.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("d")
     )
@@ -140,7 +139,7 @@ def _price_load(data: MarketData, wh: Warehouse, first, last, created_at, symbol
 
     bars = _known_bars(data, first, last, symbols)
     wh.upsert("fact_stock_intraday_prices", _intraday_source(bars, created_at), _INTRADAY_MERGE)
-    wh.upsert("fact_stock_daily_prices", _daily_source(bars, created_at), _DAILY_MERGE)
+    wh.upsert("fact_stock_daily_prices", _daily_source(bars, created_at), _DAILY_MERGE, data.daily_prices())
 
     counts = bars.groupBy("event_date").agg(
         F.countDistinct("symbol").alias("symbols"), F.count("*").alias("intraday_rows")
@@ -205,9 +204,8 @@ def load_daily_facts(
     data = inputs(spark, data_dir)
     d = _bar_date(data, day)
     wh = warehouse(spark, store, "price-etl")
-    wh.seed("fact_stock_daily_prices", data.daily_prices())
     bars = _known_bars(data, d, d, None)
-    wh.upsert("fact_stock_daily_prices", _daily_source(bars, run_time(d, created_at)), _DAILY_MERGE)
+    wh.upsert("fact_stock_daily_prices", _daily_source(bars, run_time(d, created_at)), _DAILY_MERGE, data.daily_prices())
     return wh.read("fact_stock_daily_prices")
 
 

@@ -122,8 +122,11 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         writers.append_rows(rows.select(*self.schema(name).fieldNames()), self.path(name), self.partitions(name))
 
-    def upsert(self, name: str, rows: DataFrame, merge: writers.Merge) -> None:
-        writers.upsert(self.spark, rows, self.path(name), self.schema(name), merge, self.partitions(name))
+    def upsert(self, name: str, rows: DataFrame, merge: writers.Merge, initial: DataFrame | None = None) -> None:
+        """Upsert rows; a missing table starts from ``initial`` (default empty)."""
+        writers.upsert(
+            self.spark, rows, self.path(name), self.schema(name), merge, self.partitions(name), initial
+        )
 
     def seed(self, name: str, rows: DataFrame) -> None:
         """Create a table from existing rows when the warehouse does not have it."""

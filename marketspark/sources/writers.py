@@ -129,13 +129,17 @@ def upsert(
     schema: StructType,
     merge: Merge,
     partition_by: Sequence[str] = (),
+    initial: DataFrame | None = None,
 ) -> None:
-    """Merge ``new`` into the table at ``path``, rewriting only touched partitions."""
+    """Merge ``new`` into the table at ``path``, rewriting only touched partitions.
+
+    When the table does not exist yet it is created from ``initial`` (rows
+    the table starts from, default none) merged with ``new``, in one write
+    with no staging.
+    """
     if not table_exists(spark, path, schema):
-        # First load: the merge of the new rows with an empty table is
-        # written in place with no staging.
-        empty = spark.createDataFrame([], schema)
-        overwrite(merge(empty, new.select(*schema.fieldNames())).select(*schema.fieldNames()), path, partition_by)
+        start = spark.createDataFrame([], schema) if initial is None else initial.select(*schema.fieldNames())
+        overwrite(merge(start, new.select(*schema.fieldNames())).select(*schema.fieldNames()), path, partition_by)
         return
     base, _, name = path.rstrip("/").rpartition("/")
     run = f"{base}/_staging/{name}-{uuid.uuid4().hex}"
