@@ -105,3 +105,24 @@ def session_movers_from_ticks(bars: DataFrame, known: DataFrame, k: int) -> Data
     daily = daily_ohlcv(bars).join(names, "symbol", "inner")
     newest = daily.select(F.max("event_date")).scalar()
     return top_movers(daily.where(F.col("event_date") == newest), k, gainers=True)
+
+
+def sector_movers(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Per sector on the session: stocks, mean change, best and worst stock.
+
+    ``rows`` are latest_session rows; the sector comes from the known-stock
+    listing. Stocks without a change (open 0 or null) count in n_stocks but
+    not in the mean or the best/worst pick; ties go to the smaller symbol.
+    """
+    sectors = known.select("symbol", F.col("sector_name").alias("sector")).distinct()
+    changed = _with_change(rows).join(sectors, "symbol", "inner")
+    change = F.col("change_percent")
+    has = change.isNotNull()
+    best_key = F.when(has, F.struct((-change).alias("c"), F.col("symbol").alias("s")))
+    worst_key = F.when(has, F.struct(change.alias("c"), F.col("symbol").alias("s")))
+    return changed.groupBy("sector").agg(
+        F.count("*").alias("n_stocks"),
+        F.round(F.avg(change.cast("decimal(20,4)")), 4).cast("double").alias("average_change"),
+        F.min_by("symbol", best_key).alias("best_symbol"),
+        F.min_by("symbol", worst_key).alias("worst_symbol"),
+    )

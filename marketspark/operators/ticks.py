@@ -281,3 +281,48 @@ def publish_ticks(ticks: DataFrame) -> DataFrame:
         F.col("source").alias("source"),
     )
     return ticks.select("seq", F.col("symbol").alias("key"), F.to_json(body).alias("value"))
+
+
+WATERMARK_SECONDS = 600
+
+
+def tick_lateness(parsed: DataFrame, bound_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Per symbol: how late its ticks reach the log (ingest_time - event_time).
+
+    ``late_ticks`` counts ticks later than ``bound_seconds`` (by default a
+    ten-minute watermark, beyond which a bounded bar stream drops them).
+    Input: parse_messages output with ingest_time.
+    """
+    good = parsed.where(F.col("reason").isNull() & F.col("ingest_time").isNotNull())
+    delay = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(1_000_000)
+    return good.groupBy("symbol").agg(
+        F.count("*").alias("n_ticks"),
+        F.count_if(delay > bound_seconds).alias("late_ticks"),
+        F.max(delay).cast("double").alias("max_delay_seconds"),
+        F.count_if(delay > 86_400).alias("days_late_ticks"),
+    )
+
+
+def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+    """Messages delivered more than once: the same key and value again.
+
+    One row per repeated (key, value) with the number of deliveries and the
+    first and last offsets.
+    """
+    if "seq" not in messages.columns:
+        messages = messages.withColumnRenamed("offset", "seq")
+    return (
+        messages.groupBy("key", "value")
+        .agg(F.count("*").alias("deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .where(F.col("deliveries") > 1)
+        .select("key", "first_seq", "last_seq", "deliveries")
+    )
+
+
+def reject_summary(parsed: DataFrame) -> DataFrame:
+    """Rejected messages per ingest date and reason."""
+    return (
+        parsed.where(F.col("reason").isNotNull())
+        .groupBy(F.to_date("ingest_time").alias("ingest_date"), "reason")
+        .agg(F.count("*").alias("messages"))
+    )

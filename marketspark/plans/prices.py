@@ -23,6 +23,7 @@ from marketspark.plans.common import (
     newest,
     oldest,
     percent_change_sql,
+    rounded_ratio_sql,
     run_time,
     scalar,
     warehouse,
@@ -249,6 +250,12 @@ def daily_history(
     return market.daily_history(data.daily_prices(), known(data), clamp_limit(k, 30, 365), wanted)
 
 
+
+def sector_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector on the newest session: stocks, mean change, best and worst stock."""
+    data = inputs(spark, data_dir)
+    return market.sector_movers(_session_rows(data), known(data))
+
 # Reference SQL (DuckDB) over the input tables, used by the tests. Dates
 # default as the jobs do: the newest bar date, or the newest price date.
 
@@ -431,3 +438,18 @@ SELECT s.symbol, s.price_date, s.open_price, s.high_price, s.low_price, s.close_
        coalesce(timezone('UTC', d.created_at), CAST((SELECT d FROM run) + INTERVAL 1 DAY AS TIMESTAMP)) AS created_at
 FROM source s LEFT JOIN daily_prices d ON d.symbol = s.symbol AND d.price_date = s.price_date
 """
+
+SECTOR_MOVERS_SQL = f"""
+WITH {SESSION_ROWS_SQL},
+sectored AS (
+    SELECT s.*, k.sector_name AS sector FROM session s JOIN (SELECT DISTINCT symbol, sector_name FROM known) k
+    ON k.symbol = s.symbol
+)
+SELECT sector, count(*) AS n_stocks,
+       CASE WHEN count(change_percent) > 0 THEN {rounded_ratio_sql(
+           "sum(CAST(round(change_percent * 10000) AS HUGEINT))", "count(change_percent) * 10000", 4)} END
+           AS average_change,
+       arg_min(symbol, (-change_percent, symbol)) FILTER (WHERE change_percent IS NOT NULL) AS best_symbol,
+       arg_min(symbol, (change_percent, symbol)) FILTER (WHERE change_percent IS NOT NULL) AS worst_symbol
+FROM sectored GROUP BY sector
+"""

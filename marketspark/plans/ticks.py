@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from marketspark.functions.expressions import clamp_limit
 from marketspark.operators import market
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, percent_change_sql, scalar, warehouse
+from marketspark.plans.common import (
+    KNOWN_STOCKS_SQL,
+    decoded,
+    inputs,
+    known,
+    percent_change_sql,
+    scalar,
+    spread,
+    warehouse,
+)
 from marketspark.sources import writers
 from marketspark.sources.messages import write_kafka, write_message_folder
 from marketspark.session import run_dir
@@ -96,6 +105,24 @@ def session_movers_from_ticks(spark: SparkSession, data_dir: str, k: int | None
 
 
 
+
+def tick_lateness(spark: SparkSession, data_dir: str, bound_seconds: int = tick_ops.WATERMARK_SECONDS) -> DataFrame:
+    """Per symbol, how late ticks reach the log and how many a watermark of
+    ``bound_seconds`` would drop."""
+    data = inputs(spark, data_dir)
+    return tick_ops.tick_lateness(tick_ops.parse_messages(spread(data.tick_log())), bound_seconds)
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the log delivered more than once."""
+    return tick_ops.duplicate_deliveries(inputs(spark, data_dir).tick_log())
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined messages per ingest date and reason."""
+    data = inputs(spark, data_dir)
+    return tick_ops.reject_summary(tick_ops.parse_messages(spread(data.tick_log())))
+
 # Reference SQL (DuckDB) over the input tables, used by the tests to check the
 # jobs above. Times are compared as naive UTC timestamps.
 
@@ -218,3 +245,28 @@ SELECT CAST(row_number() OVER (ORDER BY change_percent DESC NULLS LAST, symbol)
        symbol, name, open_price, close_price, volume, change_percent
 FROM session QUALIFY rank <= 5
 """
+
+TICK_LATENESS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+timed AS (
+    SELECT p.symbol, p.event_time, timezone('UTC', t.ingest_time) AS ingest_time
+    FROM parsed p JOIN tick_log t ON t."offset" = p.seq
+    WHERE p.reason IS NULL AND t.ingest_time IS NOT NULL
+),
+delays AS (SELECT symbol, (epoch_us(ingest_time) - epoch_us(event_time)) / 1000000.0 AS delay FROM timed)
+SELECT symbol, count(*) AS n_ticks, count_if(delay > 600) AS late_ticks, max(delay) AS max_delay_seconds,
+       count_if(delay > 86400) AS days_late_ticks
+FROM delays GROUP BY symbol
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT key, min("offset") AS first_seq, max("offset") AS last_seq, count(*) AS deliveries
+FROM tick_log GROUP BY key, value HAVING count(*) > 1
+"""
+
+REJECT_SUMMARY_SQL = f"""
+WITH {DECODED_MESSAGES_SQL}
+SELECT CAST(timezone('UTC', t.ingest_time) AS DATE) AS ingest_date, p.reason, count(*) AS messages
+FROM parsed p JOIN tick_log t ON t."offset" = p.seq
+WHERE p.reason IS NOT NULL GROUP BY 1, 2
+"""
