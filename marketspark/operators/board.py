@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketspark.functions.expressions import EXACT, whole_percent
 from marketspark.operators.directory import search_stocks
 
+# Fixed texts that consumers of these results match on: the source and message
+# of a placeholder quote, and the source label of the market summary.
 PLACEHOLDER_SOURCE = "placeholder"
 PLACEHOLDER_MESSAGE = "No latest price found in ScyllaDB yet."
 SUMMARY_SOURCE = "ScyllaDB latest price store"

@@ -109,7 +109,7 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM stocks) AS tracked_symbols,
        CASE WHEN count(price) > 0 THEN {rounded_ratio_sql(f"sum({micro_units_sql('price')})", "count(price) * 1000000", 2)} END
            AS average_price,
        CAST(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
-       'ScyllaDB latest price store' AS source
+       '{board_ops.SUMMARY_SOURCE}' AS source
 FROM quotes
 """
 
@@ -151,8 +151,8 @@ QUALIFY rank <= 8
 DIRECTORY_QUOTES_SQL = f"""
 WITH {_LIVE_SQL}
 SELECT s.symbol, q.price, q.volume, q.event_time,
-       CASE WHEN q.symbol IS NOT NULL THEN q.source ELSE 'placeholder' END AS source,
-       CASE WHEN q.symbol IS NULL THEN 'No latest price found in ScyllaDB yet.' END AS message
+       CASE WHEN q.symbol IS NOT NULL THEN q.source ELSE '{board_ops.PLACEHOLDER_SOURCE}' END AS source,
+       CASE WHEN q.symbol IS NULL THEN '{board_ops.PLACEHOLDER_MESSAGE}' END AS message
 FROM stocks s LEFT JOIN quotes q ON q.symbol = s.symbol
 """
 
