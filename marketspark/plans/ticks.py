@@ -21,6 +21,7 @@ from marketspark.plans.common import (
 from marketspark.sources import writers
 from marketspark.sources.messages import write_kafka, write_message_folder
 from marketspark.session import run_dir
+from marketspark.sources.warehouse import raw_tick_table_rows
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def store_raw_ticks(spark: SparkSession, data_dir: str, store: str | None = None
     """Upsert the raw tick table (later arrival wins per millisecond key)."""
     data = inputs(spark, data_dir)
     wh = warehouse(spark, store, "raw-ticks")
-    rows = tick_ops.raw_tick_rows(decoded(data))
+    rows = raw_tick_table_rows(tick_ops.raw_tick_rows(decoded(data)))
     wh.upsert("stock_prices_raw", rows, writers.newest_wins(["symbol", "event_date", "event_time"], "seq"))
     return wh.read("stock_prices_raw").select("symbol", "event_date", "event_time", "price", "volume", "source")
 

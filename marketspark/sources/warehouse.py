@@ -2,9 +2,9 @@
 
 Online tables, maintained from the tick log:
 
-    stock_prices_raw      one tick per (symbol, event_date, millisecond), by event_date
+    stock_prices_raw      one tick per (symbol, event_date, millisecond), by event_date and hour
     stock_latest_prices   one quote per symbol
-    stock_ohlcv_1m        one-minute bars, by event_date
+    stock_ohlcv_1m        one-minute bars, by event_date and hour of window_start
     tick_rejects          undecodable messages with a reason, by ingest_date
     price_history_rows    the last forty (seq, price) rows per symbol
     quote_feed            changed quotes of a watchlist, by batch_id
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from marketspark import schemas
 from marketspark.sources import writers
@@ -53,8 +53,10 @@ NEWS_FACT_SCHEMA = StructType(
 INTRADAY_SCHEMA = _with(schemas.INTRADAY_FACTS, StructField("event_day", DateType()))
 
 RAW_TICKS_SCHEMA = StructType(
-    [f for f in schemas.TICK.fields if f.name != "seq"] + [StructField("seq", LongType())]
+    [f for f in schemas.TICK.fields if f.name != "seq"]
+    + [StructField("seq", LongType()), StructField("event_hour", IntegerType())]
 )
+BARS_SCHEMA = _with(schemas.MINUTE_BARS, StructField("window_hour", IntegerType()))
 LATEST_SCHEMA = StructType(
     [
         StructField("symbol", schemas.StringType()),
@@ -79,9 +81,9 @@ RAW_NEWS_SCHEMA = StructType([f for f in schemas.NEWS_RAW.fields if f.name != "f
 
 TABLES = {
     "raw_news": (RAW_NEWS_SCHEMA, ("crawl_date",)),
-    "stock_prices_raw": (RAW_TICKS_SCHEMA, ("event_date",)),
+    "stock_prices_raw": (RAW_TICKS_SCHEMA, ("event_date", "event_hour")),
     "stock_latest_prices": (LATEST_SCHEMA, ()),
-    "stock_ohlcv_1m": (schemas.MINUTE_BARS, ("event_date",)),
+    "stock_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
     "tick_rejects": (REJECTS_SCHEMA, ("ingest_date",)),
     "price_history_rows": (HISTORY_ROWS_SCHEMA, ()),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
@@ -143,3 +145,13 @@ def news_fact_rows(facts: DataFrame) -> DataFrame:
 
 def intraday_rows(facts: DataFrame) -> DataFrame:
     return facts.withColumn("event_day", F.to_date("event_time"))
+
+
+def raw_tick_table_rows(rows: DataFrame) -> DataFrame:
+    """Raw tick rows with their hour partition; a key always maps to one hour."""
+    return rows.withColumn("event_hour", F.hour("event_time"))
+
+
+def bar_table_rows(bars: DataFrame) -> DataFrame:
+    """Bar rows with their hour partition (the hour of window_start)."""
+    return bars.withColumn("window_hour", F.hour("window_start"))

@@ -31,7 +31,7 @@ from marketspark.plans.common import inputs, warehouse
 from marketspark.sources import writers
 from marketspark.sources.tables import table_path
 from marketspark.sources.tick_stream import read_tick_stream
-from marketspark.sources.warehouse import Warehouse
+from marketspark.sources.warehouse import Warehouse, bar_table_rows, raw_tick_table_rows
 
 BAR_KEY = ["symbol", "window_start"]
 RAW_KEY = ["symbol", "event_date", "event_time"]
@@ -70,7 +70,9 @@ def apply_ticks(wh: Warehouse, parsed: DataFrame) -> None:
     try:
         good = parsed.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
         wh.upsert("tick_rejects", tick_ops.reject_rows(parsed), writers.replace_keeping(["seq"]))
-        wh.upsert("stock_prices_raw", tick_ops.raw_tick_rows(good), writers.newest_wins(RAW_KEY, "seq"))
+        wh.upsert(
+            "stock_prices_raw", raw_tick_table_rows(tick_ops.raw_tick_rows(good)), writers.newest_wins(RAW_KEY, "seq")
+        )
         apply_quotes(wh, good)
         apply_history(wh, good)
     finally:
@@ -93,7 +95,8 @@ def apply_history(wh: Warehouse, ticks: DataFrame, length: int = tick_ops.HISTOR
 
 
 def apply_bars(wh: Warehouse, changed: DataFrame) -> None:
-    wh.upsert("stock_ohlcv_1m", changed.select(*tick_ops.BAR_COLUMNS), writers.replace_keeping(BAR_KEY))
+    rows = bar_table_rows(changed.select(*tick_ops.BAR_COLUMNS))
+    wh.upsert("stock_ohlcv_1m", rows, writers.replace_keeping(BAR_KEY))
 
 
 # Queries -------------------------------------------------------------------
