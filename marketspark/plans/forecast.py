@@ -90,6 +90,16 @@ def predict_all(
     )
 
 
+def predict_symbol(
+    spark: SparkSession, data_dir: str, symbol: str, as_of=None, created_at=None, store: str | None = None
+) -> DataFrame:
+    """Forecast and save one stock; a stock without closes is an error."""
+    rows = predict_all(spark, data_dir, as_of, created_at, [symbol], store)
+    if rows.limit(1).count() == 0:
+        raise ValueError(f"no daily closes for {symbol.upper()}")
+    return rows
+
+
 def save_predictions(
     spark: SparkSession, data_dir: str, as_of=None, created_at=None, store: str | None = None
 ) -> DataFrame:

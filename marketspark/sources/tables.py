@@ -58,3 +58,13 @@ class MarketData:
 
     def news_facts(self) -> DataFrame:
         return self._read("news_facts")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Read a table of an existing SQL warehouse (needs its JDBC driver jar).
+
+    Reads are split on nothing by default; pass ``partitionColumn``,
+    ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``properties`` to
+    read a large table in parallel.
+    """
+    return spark.read.jdbc(url=url, table=table, properties=properties)

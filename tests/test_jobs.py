@@ -160,3 +160,15 @@ def test_predictions_upsert_refreshes_created_at(spark, sf001):
     assert {r.created_at for r in mine.collect()} == {dt.datetime(2026, 6, 7)}
     total = read_table(spark, sf001, "predictions").count()
     assert saved.count() >= total
+
+
+def test_predict_symbol_without_closes_is_an_error(spark, sf001):
+    import pytest
+
+    store = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(ValueError):
+        forecast.predict_symbol(spark, sf001, "NOPE", store=store)
+    stock = directory.list_stocks(spark, sf001).orderBy("position").first().symbol
+    closes = forecast.recent_closes(spark, sf001).where(F.col("symbol") == stock).count()
+    if closes:
+        assert forecast.predict_symbol(spark, sf001, stock.lower(), store=store).count() == 1
