@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketspark.operators import dimensions as dim
 from marketspark.operators import directory as dir_ops
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, run_time, warehouse
+from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, newest, run_time, warehouse
 from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse
@@ -50,12 +50,17 @@ def load_sectors(spark: SparkSession, data_dir: str, store: str | None = None) -
     return _load_sectors(data, warehouse(spark, store, "dims"))
 
 
+def _seed_time(data: MarketData, created_at):
+    """Run time of a listing load: as given, else midnight after the newest session."""
+    return run_time(newest(data.daily_prices(), "price_date"), created_at)
+
+
 def load_companies(spark: SparkSession, data_dir: str, store: str | None = None, created_at=None) -> DataFrame:
     """Add listed companies whose sector resolves (sectors are loaded first)."""
     data = inputs(spark, data_dir)
     wh = warehouse(spark, store, "dims")
     _load_sectors(data, wh)
-    return _load_companies(data, wh, run_time(None, created_at))
+    return _load_companies(data, wh, _seed_time(data, created_at))
 
 
 def load_stocks(spark: SparkSession, data_dir: str, store: str | None = None, created_at=None) -> DataFrame:
@@ -63,14 +68,14 @@ def load_stocks(spark: SparkSession, data_dir: str, store: str | None = None, cr
     data = inputs(spark, data_dir)
     wh = warehouse(spark, store, "dims")
     _load_sectors(data, wh)
-    _load_companies(data, wh, run_time(None, created_at))
+    _load_companies(data, wh, _seed_time(data, created_at))
     return _load_stocks(data, wh)
 
 
 def seed_listings(spark: SparkSession, data_dir: str, store: str | None = None, created_at=None) -> DataFrame:
     """Load the listing seed into all three dimensions; return the stock directory."""
     data = inputs(spark, data_dir)
-    return seed_dimensions(data, warehouse(spark, store, "dims"), run_time(None, created_at))
+    return seed_dimensions(data, warehouse(spark, store, "dims"), _seed_time(data, created_at))
 
 
 def load_dates(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def ensure_news_sources(data: MarketData, wh: Warehouse) -> DataFrame:
 def resolve_stock_ids(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Map every symbol in bars and news to its stock id; unknown ones get null."""
     data = inputs(spark, data_dir)
-    stocks = seed_dimensions(data, warehouse(spark, store, "dims"), run_time(None))
+    stocks = seed_dimensions(data, warehouse(spark, store, "dims"), _seed_time(data, None))
     symbols = data.minute_bars().select("symbol").unionByName(
         data.news_raw().select(F.explode("symbols").alias("symbol"))
     )

@@ -28,8 +28,17 @@ from pyspark.sql.types import StructType
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table, or an empty frame of ``schema`` if none exists."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -38,11 +47,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return False
-    return True
+    return path_exists(spark, path)
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
