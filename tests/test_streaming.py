@@ -131,3 +131,23 @@ def test_quote_feed_final_rows_equal_lookup(spark, sf01):
     data_dir, folder, table, bounds = _split_log(sf01, parts=3, first_run=3)
     feed = ingest.stream_quote_feed(spark, data_dir, watchlist=watch, max_files_per_trigger=1)
     assert _same(feed, board.latest_price(spark, sf01, symbols=watch))
+
+
+def test_standalone_streams_resume_after_restart(spark, sf01):
+    data_dir, folder, table, bounds = _split_log(sf01, parts=4, first_run=1)
+    stores = {name: tempfile.mkdtemp(prefix="run-") for name in ("messages", "quotes", "history")}
+
+    def run():
+        return (
+            ingest.read_tick_stream_job(spark, data_dir, store=stores["messages"], max_files_per_trigger=1),
+            ingest.stream_latest_prices(spark, data_dir, store=stores["quotes"], max_files_per_trigger=1),
+            ingest.stream_price_history(spark, data_dir, store=stores["history"], max_files_per_trigger=1),
+        )
+
+    run()
+    _write_parts(folder, table, bounds, 1)
+    messages, quotes, history = run()
+    whole = jobs.inputs(spark, sf01).tick_log().withColumnRenamed("offset", "seq")
+    assert _same(messages, whole.select("seq", "partition", "key", "value", "ingest_time"))
+    assert _same(quotes, jobs.latest_prices(spark, sf01))
+    assert _same(history, jobs.price_history(spark, sf01))
