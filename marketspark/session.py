@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 # Runtime settings every job needs. Times are UTC throughout; AQE re-plans
 # joins (broadcasting a side only when its measured size is under
 # spark.sql.autoBroadcastJoinThreshold), coalesces small shuffle partitions
-# and splits skewed ones.
+# and splits skewed ones. Partition-replacing writes ask for dynamic
+# overwrite per write, so the session's own default is left alone.
 _SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # MIN/MAX/COUNT without filters are answered from Parquet footers, so
     # finding the newest date of a table does not scan its rows.
     "spark.sql.parquet.aggregatePushdown": "true",
