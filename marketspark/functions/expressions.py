@@ -6,7 +6,6 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,21 +47,6 @@ def clamp_limit(k: int | None, default: int, upper: int) -> int:
     return max(1, min(upper, value))
 
 
-def upper_symbols(symbols: Iterable[str]) -> list[str]:
-    """Requested symbols upper-cased (not trimmed), first occurrence kept."""
-    out: list[str] = []
-    for s in symbols:
-        u = s.upper()
-        if u not in out:
-            out.append(u)
-    return out
-
-
-def round_half_up(col: Column, scale: int) -> Column:
-    """Round a decimal or integer expression with halves away from zero."""
-    return F.round(col, scale)
-
-
 def percent_change(close: Column, open_: Column, scale: int = 4) -> Column:
     """(close - open) / open * 100 in exact decimals, rounded half away from
     zero; null when either side is null or open is 0."""
@@ -108,7 +92,3 @@ def in_market_session(event_time: Column) -> Column:
 def date_id(d: Column) -> Column:
     """Integer date key yyyymmdd."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
-
-
-def as_double(*names: str) -> list[Column]:
-    return [F.col(n).cast("double").alias(n) for n in names]

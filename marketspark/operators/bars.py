@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.ticks import BAR_COLUMNS
 
-DAILY_COLUMNS = ("symbol", "event_date", "open_price", "high_price", "low_price", "close_price", "volume")
-
 
 def restrict_symbols(df: DataFrame, symbols: Sequence[str] | None, column: str = "symbol") -> DataFrame:
     """Keep rows whose symbol is in the (already parsed) list; None keeps all.
@@ -63,9 +61,6 @@ def intraday_bars(bars: DataFrame, day, k: int, symbols: Sequence[str] | None =
     )
 
 
-SERIES_COLUMNS = (*BAR_COLUMNS, "is_live")
-
-
 def append_live_bar(bars: DataFrame, quotes: DataFrame, day, stamp) -> DataFrame:
     """The bar series of ``day`` plus, per symbol, a live bar stamped ``stamp``
     when the latest quote is more than 0.001 away from the last close."""

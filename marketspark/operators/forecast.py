@@ -20,15 +20,6 @@ from marketspark.operators.bars import restrict_symbols
 MODEL_NAME = "moving_average_baseline"
 MODEL_VERSION = "v1"
 DEFAULT_WINDOW = 5
-FORECAST_COLUMNS = (
-    "symbol",
-    "prediction_date",
-    "target_date",
-    "predicted_close",
-    "confidence",
-    "model_name",
-    "model_version",
-)
 PREDICTION_KEY = ("symbol", "prediction_date", "target_date", "model_name", "model_version")
 
 

@@ -38,8 +38,6 @@ _FIELDS = StructType(
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
 
-REJECT_REASONS = ("bad_json", "missing_symbol", "bad_event_time", "bad_price", "bad_volume")
-
 
 def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
     """Decode every message and name the first failing check, if any.

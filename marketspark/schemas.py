@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -177,5 +176,3 @@ INTRADAY_FACTS = _schema(
     ("volume", LongType()),
     ("created_at", TimestampType()),
 )
-
-BOOL = BooleanType()

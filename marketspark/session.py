@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,12 +51,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/marketspark/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be joined with os.path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def join_path(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *parts]) if "://" in base or base.startswith("file:") else os.path.join(base, *parts)
