@@ -3,10 +3,10 @@
 Online tables, maintained from the tick log:
 
     stock_prices_raw      one tick per (symbol, event_date, millisecond), by event_date and hour
-    stock_latest_prices   one quote per symbol
+    stock_latest_prices   one quote per symbol, by symbol bucket
     stock_ohlcv_1m        one-minute bars, by event_date and hour of window_start
     tick_rejects          undecodable messages with a reason, by ingest_date
-    price_history_rows    the last forty (seq, price) rows per symbol
+    price_history_rows    the last forty (seq, price) rows per symbol, by symbol bucket
     quote_feed            changed quotes of a watchlist, by batch_id
     raw_news              crawled articles, one per key, by crawl_date
 
@@ -65,6 +65,7 @@ LATEST_SCHEMA = StructType(
         StructField("event_time", schemas.TimestampType()),
         StructField("source", schemas.StringType()),
         StructField("seq", LongType()),
+        StructField("bucket", IntegerType()),
     ]
 )
 REJECTS_SCHEMA = _with(schemas.TICK_REJECT, StructField("ingest_date", DateType()))
@@ -73,19 +74,22 @@ HISTORY_ROWS_SCHEMA = StructType(
         StructField("symbol", schemas.StringType()),
         StructField("seq", LongType()),
         StructField("price", DoubleType()),
+        StructField("bucket", IntegerType()),
     ]
 )
-QUOTE_FEED_SCHEMA = _with(LATEST_SCHEMA, StructField("batch_id", LongType()))
+QUOTE_FEED_SCHEMA = StructType(
+    [f for f in LATEST_SCHEMA.fields if f.name != "bucket"] + [StructField("batch_id", LongType())]
+)
 
 RAW_NEWS_SCHEMA = StructType([f for f in schemas.NEWS_RAW.fields if f.name != "fetched_at"])
 
 TABLES = {
     "raw_news": (RAW_NEWS_SCHEMA, ("crawl_date",)),
     "stock_prices_raw": (RAW_TICKS_SCHEMA, ("event_date", "event_hour")),
-    "stock_latest_prices": (LATEST_SCHEMA, ()),
+    "stock_latest_prices": (LATEST_SCHEMA, ("bucket",)),
     "stock_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
     "tick_rejects": (REJECTS_SCHEMA, ("ingest_date",)),
-    "price_history_rows": (HISTORY_ROWS_SCHEMA, ()),
+    "price_history_rows": (HISTORY_ROWS_SCHEMA, ("bucket",)),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
     "dim_sector": (schemas.DIM_SECTOR, ()),
     "dim_company": (schemas.DIM_COMPANY, ()),
@@ -155,3 +159,12 @@ def raw_tick_table_rows(rows: DataFrame) -> DataFrame:
 def bar_table_rows(bars: DataFrame) -> DataFrame:
     """Bar rows with their hour partition (the hour of window_start)."""
     return bars.withColumn("window_hour", F.hour("window_start"))
+
+
+# Per-symbol online tables are split into this many hash buckets, so a
+# micro-batch rewrites only the buckets of the symbols it saw.
+SYMBOL_BUCKETS = 64
+
+
+def with_symbol_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int"))

@@ -31,7 +31,7 @@ from marketspark.plans.common import inputs, warehouse
 from marketspark.sources import writers
 from marketspark.sources.tables import table_path
 from marketspark.sources.tick_stream import read_tick_stream
-from marketspark.sources.warehouse import Warehouse, bar_table_rows, raw_tick_table_rows
+from marketspark.sources.warehouse import Warehouse, bar_table_rows, raw_tick_table_rows, with_symbol_bucket
 
 BAR_KEY = ["symbol", "window_start"]
 RAW_KEY = ["symbol", "event_date", "event_time"]
@@ -80,7 +80,8 @@ def apply_ticks(wh: Warehouse, parsed: DataFrame) -> None:
 
 
 def apply_quotes(wh: Warehouse, ticks: DataFrame) -> None:
-    wh.upsert("stock_latest_prices", tick_ops.latest_with_seq(ticks), writers.newest_wins(["symbol"], "seq"))
+    quotes = with_symbol_bucket(tick_ops.latest_with_seq(ticks))
+    wh.upsert("stock_latest_prices", quotes, writers.newest_wins(["symbol"], "seq"))
 
 
 def apply_history(wh: Warehouse, ticks: DataFrame, length: int = tick_ops.HISTORY_LENGTH) -> None:
@@ -89,9 +90,9 @@ def apply_history(wh: Warehouse, ticks: DataFrame, length: int = tick_ops.HISTOR
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
         both = old.unionByName(new).dropDuplicates(["symbol", "seq"])
-        return tick_ops.history_rows(both, length)
+        return tick_ops.history_rows(both, length, columns=("price", "bucket"))
 
-    wh.upsert("price_history_rows", tick_ops.history_rows(ticks, length), merge)
+    wh.upsert("price_history_rows", with_symbol_bucket(tick_ops.history_rows(ticks, length)), merge)
 
 
 def apply_bars(wh: Warehouse, changed: DataFrame) -> None:
@@ -255,7 +256,7 @@ def stream_price_history(
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "history")
     _run(start_history(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return tick_ops.collect_history(wh.read("price_history_rows"))
+    return tick_ops.collect_history(wh.read("price_history_rows").drop("bucket"))
 
 
 def stream_quote_feed(
