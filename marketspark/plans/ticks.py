@@ -271,3 +271,7 @@ SELECT CAST(timezone('UTC', t.ingest_time) AS DATE) AS ingest_date, p.reason, co
 FROM parsed p JOIN tick_log t ON t."offset" = p.seq
 WHERE p.reason IS NOT NULL GROUP BY 1, 2
 """
+
+TICK_MESSAGES_SQL = """
+SELECT "offset" AS seq, "partition", key, value, timezone('UTC', ingest_time) AS ingest_time FROM tick_log
+"""
