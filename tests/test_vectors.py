@@ -195,3 +195,14 @@ def test_surrogate_ids_are_distinct_and_after_existing(spark):
     ids = [r.sector_id for r in added]
     assert len(added) == 499 and len(set(ids)) == 499
     assert min(ids) == 8 and max(ids) == 8 + 498
+
+
+def test_market_summary_rounds_the_exact_mean_half_up(spark):
+    # Made-up quotes for the test: the exact mean is 0.125, a tie at 2 decimals.
+    stocks = spark.createDataFrame([("A",), ("B",)], "symbol string")
+    quotes = spark.createDataFrame(
+        [("A", 0.1, 5), ("B", 0.15, None), ("Z", None, 7)], "symbol string, price double, volume long"
+    )
+    row = board_ops.market_summary(stocks, quotes).first()
+    assert (row.tracked_symbols, row.live_symbols, row.total_volume) == (2, 3, 12)
+    assert row.average_price == 0.13
