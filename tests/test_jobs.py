@@ -172,3 +172,22 @@ def test_predict_symbol_without_closes_is_an_error(spark, sf001):
     closes = forecast.recent_closes(spark, sf001).where(F.col("symbol") == stock).count()
     if closes:
         assert forecast.predict_symbol(spark, sf001, stock.lower(), store=store).count() == 1
+
+
+def test_backfill_keeps_the_later_bar_date_for_one_bar_time(spark, sf001):
+    symbol = directory.list_stocks(spark, sf001).orderBy("position").first().symbol
+    start = dt.datetime(2026, 6, 2, 20, 5)
+    # Made-up bars for the test: one bar time stored under two bar dates.
+    bars = [
+        (symbol, dt.date(2026, 6, 2), start, start + dt.timedelta(minutes=1), 1.0, 2.0, 0.5, 1.5, 10),
+        (symbol, dt.date(2026, 6, 3), start, start + dt.timedelta(minutes=1), 3.0, 4.0, 2.5, 3.5, 20),
+    ]
+    folder = _folder(spark, sf001, minute_bars=bars)
+    store = tempfile.mkdtemp(prefix="run-")
+    run = dt.datetime(2026, 6, 4, tzinfo=dt.timezone.utc)
+    counts = prices.price_etl_backfill(
+        spark, folder, first="2026-06-02", last="2026-06-03", created_at=run, store=store
+    ).orderBy("run_date").collect()
+    assert [(r.symbols, r.intraday_rows, r.daily_rows) for r in counts] == [(1, 1, 1), (1, 1, 1)]
+    intraday = spark.read.parquet(os.path.join(store, "fact_stock_intraday_prices")).collect()
+    assert len(intraday) == 1 and float(intraday[0].close_price) == 3.5 and intraday[0].volume == 20
