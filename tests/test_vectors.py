@@ -206,3 +206,28 @@ def test_market_summary_rounds_the_exact_mean_half_up(spark):
     row = board_ops.market_summary(stocks, quotes).first()
     assert (row.tracked_symbols, row.live_symbols, row.total_volume) == (2, 3, 12)
     assert row.average_price == 0.13
+
+
+def test_search_treats_wildcards_as_text_and_filters_sector(spark):
+    from marketspark.operators import directory as dir_ops
+
+    # Made-up directory rows for the test.
+    stocks = spark.createDataFrame(
+        [
+            ("AAA", "Alpha 100% Co", "HOSE", "Banking", None),
+            ("BBB", "Beta_Bank", "HNX", "Banking", "Lenders"),
+            ("CCC", "Công ty Gamma", "NASDAQ", "Retail", "Shops"),
+        ],
+        "symbol string, name string, exchange string, sector string, industry string",
+    )
+
+    def found(query, sector=dir_ops.ALL_SECTORS):
+        return sorted(r.symbol for r in dir_ops.search_stocks(stocks, query, sector).collect())
+
+    assert found("  ") == ["AAA", "BBB", "CCC"]
+    assert found("100%") == ["AAA"]
+    assert found("_bank") == ["BBB"]
+    assert found("  LENDERS ") == ["BBB"]
+    assert found("công") == ["CCC"] and found("cong") == []
+    assert found("", "Banking") == ["AAA", "BBB"]
+    assert found("hnx", "Retail") == []
