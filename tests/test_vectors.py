@@ -231,3 +231,26 @@ def test_search_treats_wildcards_as_text_and_filters_sector(spark):
     assert found("công") == ["CCC"] and found("cong") == []
     assert found("", "Banking") == ["AAA", "BBB"]
     assert found("hnx", "Retail") == []
+
+
+def test_lookups_upper_case_requests_and_fill_misses(spark):
+    from marketspark.operators import directory as dir_ops
+
+    stocks = spark.createDataFrame(
+        [("AAA", "Alpha", "HOSE", "Banking", None)],
+        "symbol string, name string, exchange string, sector string, industry string",
+    )
+    quotes = spark.createDataFrame(
+        [("AAA", 1.5, 10, dt.datetime(2026, 6, 15, 2, 30), "feed")],
+        "symbol string, price double, volume long, event_time timestamp, source string",
+    )
+    requested = spark.createDataFrame([("aaa",), ("AAA",), ("zzz",), (" aaa",)], "symbol string")
+    profiles = {r.symbol: r for r in dir_ops.stock_profile(stocks, requested).collect()}
+    assert set(profiles) == {"AAA", "ZZZ", " AAA"}
+    assert profiles["AAA"].found and profiles["AAA"].name == "Alpha"
+    assert not profiles["ZZZ"].found and profiles["ZZZ"].name is None
+    quotes_out = {r.symbol: r for r in board_ops.latest_price(requested, quotes).collect()}
+    assert quotes_out["AAA"].price == 1.5 and quotes_out["AAA"].message is None
+    miss = quotes_out["ZZZ"]
+    assert (miss.price, miss.volume, miss.event_time, miss.source) == (None, None, None, "placeholder")
+    assert miss.message == "No latest price found in ScyllaDB yet."
