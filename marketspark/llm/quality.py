@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.frames import prepare, read, text_slices
@@ -135,17 +135,16 @@ def fit(words: Sparse, numbers: np.ndarray, labels: np.ndarray, buckets: int = B
     return model
 
 
-def _features(docs: DataFrame, id_col: str, text_col: str, metadata: tuple[str, ...]) -> DataFrame:
-    numbers = F.array(*[F.col(c).cast("double") for c in metadata]) if metadata else F.array().cast("array<double>")
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), numbers.alias("numbers"))
+def _numbers(metadata: tuple[str, ...]) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in metadata]) if metadata else F.array().cast("array<double>")
 
 
-def _read_slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, Sparse, np.ndarray]]:
-    """Features of a batch with columns id, text and numbers, a few texts at a time."""
-    for first, texts in text_slices(batch.column("text")):
+def _read_slices(text: pa.Array, numbers: pa.Array) -> Iterator[tuple[Sparse, np.ndarray]]:
+    """Features of a batch of texts with their metadata, a few texts at a time."""
+    for first, texts in text_slices(text):
         words, structure = word_features(texts)
-        more = [[np.nan if x is None else x for x in row] for row in batch.column("numbers")[first : first + len(texts)].to_pylist()]
-        yield first, len(texts), words, np.hstack([structure, np.array(more, float).reshape(len(texts), -1)])
+        more = [[np.nan if x is None else x for x in row] for row in numbers[first : first + len(texts)].to_pylist()]
+        yield words, np.hstack([structure, np.array(more, float).reshape(len(texts), -1)])
 
 
 def train(
@@ -172,16 +171,17 @@ def train(
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, n, words, numbers in _read_slices(batch):
-                cut = lambda x: [x[i:j].tobytes() for i, j in zip(words.bounds[:-1], words.bounds[1:])]
-                columns = [cut(words.index.astype(np.int32)), [r.tobytes() for r in numbers]]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.binary()) for c in columns), batch.column("label")[first : first + n]],
-                    ["words", "numbers", "label"],
-                )
-
-    rows = _features(docs, id_col, text_col, metadata).join(chosen, "id").select("text", "numbers", "label")
-    found = rows.mapInArrow(collect, "words binary, numbers binary, label double").toArrow()
+            rows = [], []
+            for words, numbers in _read_slices(batch.column("text"), batch.column("numbers")):
+                rows[0].extend(words.index[i:j].astype(np.int32).tobytes() for i, j in zip(words.bounds[:-1], words.bounds[1:]))
+                rows[1].extend(r.tobytes() for r in numbers)
+            columns = [*(pa.array(r, pa.binary()) for r in rows), batch.column("label")]
+            yield pa.RecordBatch.from_arrays(columns, ["words", "numbers", "label"])
+
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), _numbers(metadata).alias("numbers")
+    ).join(chosen, "id")
+    found = rows.select("text", "numbers", "label").mapInArrow(collect, "words binary, numbers binary, label double").toArrow()
     width = _CLASSES.shape[0] + 4 + len(metadata)
     if not found.num_rows:
         return Model(np.zeros((width, BINS - 1)), 0.0, *(np.zeros((BUCKETS + width * (BINS + 1), *k)) for k in ((), (FACTORS,))))
@@ -193,44 +193,30 @@ def train(
     return fit(sparse, numbers, found.column("label").to_numpy())
 
 
-def score(
-    docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = METADATA
-) -> DataFrame:
-    """``id_col`` and ``score`` (0 to 1) of every document.
+def score(model: Model, text: Column, metadata: tuple[str, ...] = METADATA) -> Column:
+    """A column with the score of each document, 0 to 1.
 
     Whole texts count. Null and empty texts are scored by their structure and
-    metadata; null metadata is a value of its own. Repeated rows get equal
-    scores. Other columns are left aside.
+    metadata; null metadata is a value of its own. Equal rows get equal scores.
     """
-    prepare(docs.sparkSession)
-    docs_id = docs.schema[id_col].dataType.simpleString()
 
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, n, words, numbers in _read_slices(batch):
-                scores = model.score(model.features(words, numbers))
-                yield pa.RecordBatch.from_arrays([batch.column("id")[first : first + n], pa.array(scores)], ["id", "score"])
+    @F.arrow_udf("double")
+    def compute(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        parts = [model.score(model.features(*x)) for x in _read_slices(texts, numbers)]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
-    return _features(docs, id_col, text_col, metadata).mapInArrow(compute, f"id {docs_id}, score double").withColumnRenamed("id", id_col)
+    return compute(text.cast("binary"), _numbers(metadata))
 
 
-def held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id") -> Column:
     """True for the documents that no model is fitted on, so that they can test it."""
     return F.crc32(F.col(id_col).cast("string")) % HELD_OUT == 0
 
 
-def train_on_labels(spark: SparkSession, data_dir: str) -> Model:
-    """A model of ``labels.quality``, fitted without the held-out documents."""
-    labels = read(spark, data_dir, "labels").where(~held_out())
-    return train(read(spark, data_dir, "documents"), labels)
-
-
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality scores of the ``documents`` table."""
-    scores = score(read(spark, data_dir, "documents"), train_on_labels(spark, data_dir))
-    return scores.select(
-        "doc_id",
-        held_out().alias("held_out"),
-        "score",
-        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    """Quality of the ``documents`` table, learned from ``labels.quality`` without the held-out documents."""
+    docs = read(spark, data_dir, "documents")
+    model = train(docs, read(spark, data_dir, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), score(model, F.col("text")).alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )

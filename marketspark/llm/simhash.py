@@ -145,6 +145,19 @@ def near_duplicates(
     )
 
 
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input's rows with one document of each group of near-duplicates, that with the smallest id.
+
+    A document without an id gets one from a hash of its text. Rows that share
+    an id stay or go together, and of those that share the text too, one stays.
+    """
+    text_hash = F.xxhash64(text_col)
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), text_hash).alias("key"), text_hash.alias("text_hash"))
+    groups = near_duplicates(keyed.select("key", F.col(f"row.{text_col}").alias("text")), "key", "text", **options)
+    kept = groups.where("component_id = key").select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")
+
+
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(read(spark, data_dir, "documents"))
