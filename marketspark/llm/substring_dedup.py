@@ -38,7 +38,8 @@ CHUNK = 2_000_000
 # A packed row has windows by hash, document and position, and a table of its
 # documents; without hashes, it has windows that are already known as found.
 _PACKED = "bucket long, hashes binary, document binary, position binary, places binary, text_hashes binary"
-_FOUND = "place long, text_hash long, positions binary"
+_FOUND = "place long, text_hash long, found binary"
+_SCHEMA = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.binary()) for f in _PACKED.split(", ")])
 
 
 def levels(window: int) -> list[int]:
@@ -118,19 +119,23 @@ def _deal(chunk: list[tuple[np.ndarray, ...]], keys: list[tuple[int, int]], buck
         yield _pack(int(table[document[hit[0]], 1]) % buckets, None, document[hit], position[hit], table)
     first.sort()
     bucket = (hashes[first] % np.uint64(buckets)).astype(np.int64)
+    for number, part in _by_bucket(bucket):
+        part = first[part]
+        yield _pack(number, hashes[part], document[part], position[part], table)
+
+
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of each bucket number, in order."""
     order = np.argsort(bucket, kind="stable")
-    first, bucket = first[order], bucket[order]
-    edges = np.r_[0, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(bucket)] if len(bucket) else [0]
-    for i, j in zip(edges[:-1], edges[1:]):
-        part = first[i:j]
-        yield _pack(int(bucket[i]), hashes[part], document[part], position[part], table)
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    for part in np.split(order, edges[1:]) if len(order) else []:
+        yield int(bucket[part[0]]), part
 
 
 def _look_up(lengths: list[int], level: int, buckets: int):
     """Reads texts with the windows found before, gives packed windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.binary()) for f in _PACKED.split(", ")])
         last = level == len(lengths) - 1
         chunk, keys, held = [], [], 0
         for batch in batches:
@@ -139,47 +144,69 @@ def _look_up(lengths: list[int], level: int, buckets: int):
                 words = split_words(texts)
                 found = np.zeros(len(words.hashes), bool)
                 if level:
-                    for i, parts in enumerate(batch.column("found")[row : row + len(texts)].to_pylist()):
-                        found[words.bounds[i] + np.frombuffer(b"".join(parts or []), np.uint32)] = True
+                    for i, begins in enumerate(batch.column("found")[row : row + len(texts)].to_pylist()):
+                        found[words.bounds[i] + np.frombuffer(begins, np.uint32)] = True
                 begin, hashes = windows_to_look_up(words, lengths, level, found)
                 text = words.text_of_word()[begin]
                 chunk.append((hashes, len(keys) + text, begin - words.bounds[text]))
                 keys += zip(places[row : row + len(texts)], text_hashes[row : row + len(texts)])
                 held += len(begin)
                 if held >= CHUNK:
-                    yield pa.RecordBatch.from_pylist(list(_deal(chunk, keys, buckets, last)), schema)
+                    yield pa.RecordBatch.from_pylist(list(_deal(chunk, keys, buckets, last)), _SCHEMA)
                     chunk, keys, held = [], [], 0
         if held:
-            yield pa.RecordBatch.from_pylist(list(_deal(chunk, keys, buckets, last)), schema)
+            yield pa.RecordBatch.from_pylist(list(_deal(chunk, keys, buckets, last)), _SCHEMA)
 
     return run
 
 
-def _answer(last: bool):
-    """Reads the packed windows of one bucket, gives the repeated ones by document."""
+def _unpack(packed: pa.Table) -> tuple[np.ndarray, ...]:
+    """Place, text hash, position, window hash and whether it is known as found, for each window."""
+    columns = [], [], [], [], []
+    for row in packed.to_pylist():
+        document = np.frombuffer(row["document"], np.uint32)
+        columns[0].append(np.frombuffer(row["places"], np.int64)[document])
+        columns[1].append(np.frombuffer(row["text_hashes"], np.int64)[document])
+        columns[2].append(np.frombuffer(row["position"], np.uint32))
+        columns[3].append(np.frombuffer(row["hashes"] or bytes(8 * len(document)), np.uint64))
+        columns[4].append(np.full(len(document), row["hashes"] is None))
+    return tuple(map(np.concatenate, columns))
+
+
+def _documents(place: np.ndarray, text_hash: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by document, and where in it each document begins."""
+    order = np.lexsort((text_hash, place))
+    place, text_hash = place[order], text_hash[order]
+    new = np.r_[True, (place[1:] != place[:-1]) | (text_hash[1:] != text_hash[:-1])][: len(order)]
+    return order, np.flatnonzero(new)
 
-    def run(table: pa.Table) -> pa.Table:
-        hashes, places, text_hashes, positions, known = [], [], [], [], []
-        for row in table.to_pylist():
-            document = np.frombuffer(row["document"], np.uint32)
-            places.append(np.frombuffer(row["places"], np.int64)[document])
-            text_hashes.append(np.frombuffer(row["text_hashes"], np.int64)[document])
-            positions.append(np.frombuffer(row["position"], np.uint32))
-            known.append(np.full(len(document), row["hashes"] is None))
-            hashes.append(np.frombuffer(row["hashes"] or bytes(8 * len(document)), np.uint64))
-        hashes, place, text_hash, position, known = map(np.concatenate, (hashes, places, text_hashes, positions, known))
+
+def _answer(buckets: int, last: bool):
+    """Reads the windows of one bucket; packs the repeated ones for the buckets of their documents."""
+
+    def run(packed: pa.Table) -> pa.Table:
+        place, text_hash, position, hashes, known = _unpack(packed)
         asked = np.flatnonzero(~known)
         hit = asked[_repeated(hashes[asked], place[asked], position[asked], last)[0]]
         hit = np.concatenate([np.flatnonzero(known), hit])
-        hit = hit[np.lexsort((position[hit], text_hash[hit], place[hit]))]
         place, text_hash, position = place[hit], text_hash[hit], position[hit]
-        new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text_hash[1:] != text_hash[:-1])][: len(hit)])
-        parts = [position[i:j].tobytes() for i, j in zip(new, np.r_[new[1:], len(hit)])]
-        return pa.table([pa.array(place[new]), pa.array(text_hash[new]), pa.array(parts, pa.binary())], ["place", "text_hash", "positions"])
+        order, new = _documents(place, text_hash)
+        table = np.stack([place[order[new]], text_hash[order[new]]], axis=1)
+        document = np.repeat(np.arange(len(new)), np.diff(np.r_[new, len(order)]))
+        rows = [_pack(b, None, document[i], position[order[i]], table) for b, i in _by_bucket(table[document, 1] % buckets)]
+        return pa.Table.from_pylist(rows, _SCHEMA)
 
     return run
 
 
+def _gather(packed: pa.Table) -> pa.Table:
+    """Reads the repeated windows of one bucket of documents, gives their positions by document."""
+    place, text_hash, position, _, _ = _unpack(packed)
+    order, new = _documents(place, text_hash)
+    parts = [position[order[i:j]].tobytes() for i, j in zip(new, np.r_[new[1:], len(order)])]
+    return pa.table([pa.array(place[order[new]]), pa.array(text_hash[order[new]]), pa.array(parts, pa.binary())], ["place", "text_hash", "found"])
+
+
 def cut(text: bytes | None, begins: np.ndarray, window: int) -> tuple[bytes | None, int, list[tuple[int, int]]]:
     """Remove the words of the windows that begin at the given words.
 
@@ -225,8 +252,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     rows = texts
     for level in range(len(lengths)):
         packed = rows.mapInArrow(_look_up(lengths, level, buckets), _PACKED)
-        answers = packed.groupBy("bucket").applyInArrow(_answer(level == len(lengths) - 1), _FOUND)
-        found = answers.groupBy("place", "text_hash").agg(F.collect_list("positions").alias("found"))
+        answers = packed.groupBy("bucket").applyInArrow(_answer(buckets, level == len(lengths) - 1), _PACKED)
+        found = answers.groupBy("bucket").applyInArrow(_gather, _FOUND)
         if level < len(lengths) - 1:
             found = stored(found, "repeated-windows")
             if found.isEmpty():
@@ -236,7 +263,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     @F.arrow_udf("text binary, n_words int, removed array<struct<begin:int,end:int>>")
     def cut_texts(text: pa.Array, found: pa.Array) -> pa.Array:
         parts = [
-            cut(t.as_py(), np.frombuffer(b"".join(f.as_py() or []), np.uint32).astype(np.int64), window)
+            cut(t.as_py(), np.frombuffer(f.as_py() or b"", np.uint32).astype(np.int64), window)
             for t, f in zip(text, found)
         ]
         kept, n, removed = zip(*parts) if parts else ((), (), ())
