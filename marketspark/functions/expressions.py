@@ -48,12 +48,19 @@ def clamp_limit(k: int | None, default: int, upper: int) -> int:
 
 
 def percent_change(close: Column, open_: Column, scale: int = 4) -> Column:
-    """(close - open) / open * 100 in exact decimals, rounded half away from
-    zero; null when either side is null or open is 0."""
-    c = close.cast(DecimalType(18, 6))
-    o = open_.cast(DecimalType(18, 6))
+    """(close - open) / open * 100, rounded half away from zero; null when
+    either side is null or open is 0.
+
+    Prices that a decimal with six places holds exactly are computed in exact
+    decimals, larger or finer ones in double precision.
+    """
+    c, o = close.try_cast(DecimalType(18, 6)), open_.try_cast(DecimalType(18, 6))
+    exact = (c.cast("double") == close.cast("double")) & (o.cast("double") == open_.cast("double"))
     ratio = F.try_divide((c - o) * F.lit(100), o)
-    return F.when(o != 0, F.round(ratio, scale)).cast("double")
+    x, y = close.cast("double"), open_.cast("double")
+    return F.when(F.coalesce(exact, F.lit(False)), F.when(o != 0, F.round(ratio, scale)).cast("double")).otherwise(
+        F.when(y != 0, F.round((x - y) / F.nullif(y, F.lit(0.0)) * 100, scale))
+    )
 
 
 def whole_percent(part: Column, whole: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.operators.directory import display_key
+
 from marketspark.functions.expressions import EXACT, whole_percent
 from marketspark.operators.directory import search_stocks
 
@@ -122,21 +124,26 @@ def market_breadth(stocks: DataFrame, board: DataFrame, query: str = "", sector:
     )
 
 
-def volume_leaders(board: DataFrame, ordered: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The eight LIVE stocks with the largest last-tick volume and their share."""
-    total = quotes.select(F.coalesce(F.sum("volume"), F.lit(0))).scalar()
+def volume_leaders(stocks: DataFrame, live: DataFrame) -> DataFrame:
+    """The eight live stocks with the largest last-tick volume and their share.
+
+    The share is of all quotes, listed or not; equal volumes go by the display
+    order. There is one narrow row per symbol here, so one task ranks them.
+    """
     vol = F.coalesce(F.col("volume"), F.lit(0)).cast("bigint")
-    rank = F.row_number().over(Window.orderBy(vol.desc(), F.col("display_rank")))
+    rank = F.row_number().over(Window.orderBy(F.col("_key").isNull(), vol.desc(), "_key"))
+    listed = stocks.select("symbol", display_key().alias("_key"))
+    quotes = live.select("symbol", "volume").join(listed, "symbol", "left")
+    total = F.coalesce(F.sum("volume").over(Window.partitionBy()), F.lit(0))
     return (
-        board.where(F.col("status") == "LIVE")
-        .join(ordered.select("symbol", "display_rank"), "symbol", "inner")
+        quotes.withColumn("_total", total)
         .withColumn("rank", rank.cast("int"))
-        .where(F.col("rank") <= LEADER_COUNT)
+        .where((F.col("rank") <= LEADER_COUNT) & F.col("_key").isNotNull())
         .select(
             "rank",
             "symbol",
             vol.alias("volume"),
-            (vol / F.greatest(total, F.lit(1))).cast("double").alias("volume_share"),
+            (vol / F.greatest(F.col("_total"), F.lit(1))).cast("double").alias("volume_share"),
         )
     )
 

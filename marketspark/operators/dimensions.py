@@ -53,7 +53,7 @@ def new_sectors(sector_list: DataFrame, existing: DataFrame) -> DataFrame:
 
 def listed_companies(listings: DataFrame, sectors: DataFrame) -> DataFrame:
     """Distinct (company_name, exchange) of listings whose sector resolves exactly."""
-    resolved = listings.join(F.broadcast(sectors.select("sector_name", "sector_id")), "sector_name", "inner")
+    resolved = listings.join(sectors.select("sector_name", "sector_id"), "sector_name", "inner")
     return resolved.groupBy("company_name", "exchange").agg(
         F.min("industry").alias("industry"),
         F.min("sector_id").alias("sector_id"),
@@ -117,9 +117,9 @@ def known_listings(listings: DataFrame, sector_list: DataFrame) -> DataFrame:
     """The listed stocks the dimension loads accept, without surrogate ids.
 
     A listing is known when its sector is a configured sector, compared
-    exactly; sector_list is a fixed ten-row table, so it is broadcast.
+    exactly.
     """
-    configured = F.broadcast(sector_list.select("sector_name").distinct())
+    configured = sector_list.select("sector_name").distinct()
     return listings.join(configured, "sector_name", "left_semi").select(
         "symbol", "company_name", "exchange", "industry", "sector_name"
     ).distinct()

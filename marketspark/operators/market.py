@@ -102,9 +102,16 @@ def session_movers_from_ticks(bars: DataFrame, known: DataFrame, k: int) -> Data
     stocks count, and the newest event_date among them is the session.
     """
     names = known.select("symbol", F.col("company_name").alias("name"))
-    daily = daily_ohlcv(bars).join(names, "symbol", "inner")
-    newest = daily.select(F.max("event_date")).scalar()
-    return top_movers(daily.where(F.col("event_date") == newest), k, gainers=True)
+    daily = _with_change(daily_ohlcv(bars).join(names, "symbol", "inner"))
+    # Newest date first: the leading k rows hold the top k of that date, or
+    # all of it, so the bars are built once.
+    order = Window.orderBy(F.col("event_date").desc(), F.col("change_percent").desc_nulls_last(), F.col("symbol"))
+    leading = daily.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+    return (
+        leading.withColumn("_newest", F.max("event_date").over(Window.partitionBy()))
+        .where(F.col("event_date") == F.col("_newest"))
+        .select(*MOVER_COLUMNS)
+    )
 
 
 def sector_movers(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -35,8 +35,14 @@ _FIELDS = StructType(
     + [StructField(_CORRUPT, StringType())]
 )
 # Full date, 'T', time with optional fraction, optional 'Z' or offset.
-_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# An offset in whole hours, which needs its minutes before it can be cast.
+_HOURS_ONLY = r"(T.*[+-]\d{2})$"
+# Numbers as JSON and numeric strings write them; a cast alone would also take
+# a type suffix as in "1.5d".
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_WHOLE_PART = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
 
 def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
@@ -49,7 +55,10 @@ def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
     """
     if "seq" not in messages.columns:
         messages = messages.withColumnRenamed("offset", "seq")
-    keys = F.json_object_keys("value")
+    # A parser stops at the end of the first object. As the only element of an
+    # array, an object with more text after it isn't valid.
+    alone = (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1) & F.col("value").rlike(r"\}\s*$")
+    keys = F.when(alone, F.json_object_keys("value"))
     fields = F.from_json("value", _FIELDS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
     ingest = F.col("ingest_time") if "ingest_time" in messages.columns else F.lit(None).cast("timestamp")
     # inline() over a one-element array is a Generate node: filters on the
@@ -61,14 +70,19 @@ def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
 
     raw_time = F.col("_f.event_time")
     iso = raw_time.rlike(_ISO_TIME)
-    zoned = F.when(raw_time.rlike(_HAS_ZONE), raw_time).otherwise(F.concat(raw_time, F.lit("Z")))
+    zoned = F.when(raw_time.rlike(_HAS_ZONE), F.regexp_replace(raw_time, _HOURS_ONLY, "$1:00")).otherwise(
+        F.concat(raw_time, F.lit("Z"))
+    )
     event_time = F.when(iso, F.expr("try_cast(_zoned AS TIMESTAMP)"))
     event_date = F.when(iso, F.expr("try_cast(substr(_f.event_time, 1, 10) AS DATE)"))
-    price = F.expr("try_cast(_f.price AS DOUBLE)")
+    price = F.when(F.col("_f.price").rlike(_NUMBER), F.col("_f.price").try_cast("double"))
     vol_text = F.col("_f.volume")
-    volume_value = F.coalesce(
-        F.expr("try_cast(_f.volume AS BIGINT)"),
-        F.expr("try_cast(try_cast(_f.volume AS DOUBLE) AS BIGINT)"),
+    # The digits before the point are exact; a double would round long ones.
+    volume_value = F.when(
+        vol_text.rlike(_NUMBER),
+        F.coalesce(
+            F.regexp_extract(vol_text, _WHOLE_PART, 1).try_cast("bigint"), vol_text.try_cast("double").try_cast("bigint")
+        ),
     )
     has_volume = F.array_contains(F.col("_keys"), "volume")
 
@@ -173,6 +187,19 @@ def merge_latest(snapshot: DataFrame, newer: DataFrame) -> DataFrame:
     return kept.select(*QUOTE_COLUMNS).unionByName(newer.select(*QUOTE_COLUMNS))
 
 
+def merge_latest_at(ticks: DataFrame, cut: int) -> DataFrame:
+    """Quotes of the ticks up to ``cut`` overlaid with those after it, in one pass.
+
+    Each side of the cut gives a symbol one quote; the newer side's wins.
+    """
+    quote = F.struct(*QUOTE_COLUMNS[1:])
+    sides = ticks.groupBy("symbol").agg(
+        F.max_by(quote, F.when(F.col("seq") <= cut, F.col("seq"))).alias("_old"),
+        F.max_by(quote, F.when(F.col("seq") > cut, F.col("seq"))).alias("_new"),
+    )
+    return sides.select("symbol", F.coalesce("_new", "_old").alias("_q")).select("symbol", "_q.*")
+
+
 def raw_tick_rows(ticks: DataFrame) -> DataFrame:
     """One tick per (symbol, event_date, millisecond); the later arrival wins.
 
@@ -234,11 +261,6 @@ def live_state(ticks: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     )
 
 
-def combine_live(quotes: DataFrame, history: DataFrame) -> DataFrame:
-    """live_state from separately computed quotes and histories."""
-    return quotes.select(*QUOTE_COLUMNS).join(history.select("symbol", "prices"), "symbol", "full")
-
-
 def collect_history(rows: DataFrame) -> DataFrame:
     """Fold (symbol, seq, price) rows into the ordered price array per symbol."""
     ordered = F.array_sort(F.collect_list(F.struct("seq", "price")))

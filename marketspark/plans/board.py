@@ -14,6 +14,7 @@ from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, micro_un
 from marketspark.plans.directory import directory
 from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources.tables import MarketData
+from marketspark.sources.warehouse import Warehouse
 
 
 def _live(data: MarketData):
@@ -40,23 +41,32 @@ def market_breadth(spark: SparkSession, data_dir: str, query: str = "", sector:
 
 def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     stocks, live = _live(inputs(spark, data_dir))
-    board = board_ops.live_board(stocks, live)
-    return board_ops.volume_leaders(board, dir_ops.display_order(stocks), live)
+    return board_ops.volume_leaders(stocks, live)
 
 
-def latest_price(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def _quotes(data: MarketData, store: str | None) -> DataFrame:
+    """Current quotes: the table that the stream maintains in ``store``, else built from the log."""
+    maintained = Warehouse(data.spark, store) if store else None
+    if maintained and maintained.exists("stock_latest_prices"):
+        return maintained.read("stock_latest_prices").select(*tick_ops.QUOTE_COLUMNS)
+    return tick_ops.latest_prices(decoded(data))
+
+
+def latest_price(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, store: str | None = None
+) -> DataFrame:
     """Quotes of requested symbols; by default every directory symbol."""
     data = inputs(spark, data_dir)
     if symbols is None:
         requested = directory(data).select("symbol")
     else:
         requested = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    return board_ops.latest_price(requested, tick_ops.latest_prices(decoded(data)))
+    return board_ops.latest_price(requested, _quotes(data, store))
 
 
-def list_latest(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
+def list_latest(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
     data = inputs(spark, data_dir)
-    return board_ops.list_latest(tick_ops.latest_prices(decoded(data)), clamp_limit(k, 200, 500))
+    return board_ops.list_latest(_quotes(data, store), clamp_limit(k, 200, 500))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from marketspark.operators import dimensions, ticks
 from marketspark.session import configure, run_dir
 from marketspark.sources.tables import MarketData
-from marketspark.sources.warehouse import Warehouse
+from marketspark.sources.warehouse import MaintainedData, Warehouse
 
 
-def inputs(spark: SparkSession, data_dir: str) -> MarketData:
+def inputs(spark: SparkSession, data_dir: str, store: str | None = None) -> MarketData:
+    """The input tables; with ``store``, those that the loads maintain are read from there."""
     configure(spark)
-    return MarketData(spark, data_dir)
+    return MaintainedData(spark, data_dir, Warehouse(spark, store)) if store else MarketData(spark, data_dir)
 
 
 def warehouse(spark: SparkSession, root: str | None, job: str) -> Warehouse:
@@ -53,21 +54,8 @@ def run_time(day: dt.date | None, value=None) -> dt.datetime:
     return dt.datetime.combine(base + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy input over all cores when its files give fewer
-    splits than the cluster has task slots.
-
-    Large inputs already have many more splits than slots and are left
-    as they are, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def decoded(data: MarketData) -> DataFrame:
-    return ticks.decode_ticks(spread(data.tick_log()))
+    return ticks.decode_ticks(data.tick_log())
 
 
 def known(data: MarketData) -> DataFrame:

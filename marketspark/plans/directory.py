@@ -142,7 +142,7 @@ def search_stocks(spark: SparkSession, data_dir: str, query: str = "", sector: s
 
 
 def list_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dir_ops.list_sectors(dir_ops.display_order(directory(inputs(spark, data_dir))))
+    return dir_ops.list_sectors(directory(inputs(spark, data_dir)))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

@@ -37,29 +37,30 @@ def _upper(symbols: Sequence[str] | None) -> list[str] | None:
     return None if symbols is None else [s.upper() for s in symbols]
 
 
-def recent_closes(spark: SparkSession, data_dir: str, as_of=None, n: int | None = None) -> DataFrame:
-    data = inputs(spark, data_dir)
+def recent_closes(spark: SparkSession, data_dir: str, as_of=None, n: int | None = None, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
     return fc.recent_closes(data.daily_prices(), known(data), _as_of(data, as_of), n)
 
 
-def forecast_close(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    data = inputs(spark, data_dir)
+def forecast_close(spark: SparkSession, data_dir: str, as_of=None, n: int | None = None, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
     a = _as_of(data, as_of)
-    return fc.forecast_close(fc.recent_closes(data.daily_prices(), known(data), a), a)
+    return fc.forecast_close(fc.recent_closes(data.daily_prices(), known(data), a, n), a)
 
 
-def forecast_confidence(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    data = inputs(spark, data_dir)
+def forecast_confidence(spark: SparkSession, data_dir: str, as_of=None, n: int | None = None, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
     a = _as_of(data, as_of)
-    return fc.forecast_confidence(fc.recent_closes(data.daily_prices(), known(data), a))
+    return fc.forecast_confidence(fc.recent_closes(data.daily_prices(), known(data), a, n))
 
 
 def _save(data: MarketData, wh: Warehouse, rows: DataFrame, created_at) -> None:
+    """Upsert forecasts; a new table starts from those saved before the warehouse."""
     wh.upsert("fact_stock_predictions", fc.prediction_rows(rows, created_at), PREDICTION_MERGE, data.predictions())
 
 
-def _run_forecasts(data: MarketData, a, symbols) -> DataFrame:
-    closes = fc.recent_closes(data.daily_prices(), known(data), a, symbols=_upper(symbols))
+def _run_forecasts(data: MarketData, a, symbols, n) -> DataFrame:
+    closes = fc.recent_closes(data.daily_prices(), known(data), a, n, _upper(symbols))
     return fc.forecasts(closes, a)
 
 
@@ -70,12 +71,13 @@ def predict_all(
     created_at=None,
     symbols: Sequence[str] | None = None,
     store: str | None = None,
+    n: int | None = None,
 ) -> DataFrame:
     """Forecast every (or each listed) known stock and upsert the forecasts."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     a = _as_of(data, as_of)
     wh = warehouse(spark, store, "predictions")
-    rows = _run_forecasts(data, a, symbols)
+    rows = _run_forecasts(data, a, symbols, n)
     _save(data, wh, rows, run_time(a, created_at))
     saved = wh.read("fact_stock_predictions").where(F.col("prediction_date") == F.lit(a))
     keys = rows.select(*fc.PREDICTION_KEY)
@@ -101,13 +103,13 @@ def predict_symbol(
 
 
 def save_predictions(
-    spark: SparkSession, data_dir: str, as_of=None, created_at=None, store: str | None = None
+    spark: SparkSession, data_dir: str, as_of=None, created_at=None, store: str | None = None, n: int | None = None
 ) -> DataFrame:
     """Upsert the forecasts of ``as_of``; return the whole prediction table."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     a = _as_of(data, as_of)
     wh = warehouse(spark, store, "predictions")
-    _save(data, wh, _run_forecasts(data, a, None), run_time(a, created_at))
+    _save(data, wh, _run_forecasts(data, a, None, n), run_time(a, created_at))
     return wh.read("fact_stock_predictions")
 
 
@@ -119,27 +121,32 @@ def forecast_backfill(
     save: bool = False,
     created_at=None,
     store: str | None = None,
+    n: int | None = None,
 ) -> DataFrame:
     """Forecasts as of every day of [first, last] (default: the whole span of
     daily facts), each from closes up to that day only."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     a1 = as_date(first) if first is not None else oldest(data.daily_prices(), "price_date")
     a2 = as_date(last) if last is not None else newest(data.daily_prices(), "price_date")
-    rows = fc.forecast_backfill(data.daily_prices(), known(data), a1, a2)
+    rows = fc.forecast_backfill(data.daily_prices(), known(data), a1, a2, n)
     if save:
         _save(data, warehouse(spark, store, "predictions"), rows, run_time(a2, created_at))
     return rows
 
 
 def prediction_history(
-    spark: SparkSession, data_dir: str, k: int | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int | None = None,
+    symbols: Sequence[str] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     return fc.prediction_history(data.predictions(), known(data), clamp_limit(k, 10, 100), _upper(symbols))
 
 
-def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = inputs(spark, data_dir)
+def latest_prediction(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
     return fc.prediction_history(data.predictions(), known(data), 1).drop("rank")
 
 

@@ -29,6 +29,7 @@ from marketspark.plans.common import (
     warehouse,
 )
 from marketspark.plans.ticks import DECODED_MESSAGES_SQL
+from marketspark.session import shared_dir
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse, intraday_rows
@@ -138,7 +139,9 @@ def _price_load(data: MarketData, wh: Warehouse, first, last, created_at, symbol
     )
     wh.append("dim_date", dim.new_dates(days, wh.read("dim_date")))
 
-    bars = _known_bars(data, first, last, symbols)
+    # Facts of both kinds and the counts come from the same bars, filtered once.
+    shared_dir(data.spark)
+    bars = _known_bars(data, first, last, symbols).checkpoint()
     wh.upsert("fact_stock_intraday_prices", _intraday_source(bars, created_at), _INTRADAY_MERGE)
     wh.upsert("fact_stock_daily_prices", _daily_source(bars, created_at), _DAILY_MERGE, data.daily_prices())
 
@@ -213,8 +216,8 @@ def load_daily_facts(
 # Session analytics -----------------------------------------------------------
 
 
-def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.daily_change(inputs(spark, data_dir).daily_prices())
+def daily_change(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return market.daily_change(inputs(spark, data_dir, store).daily_prices())
 
 
 def _session_rows(data: MarketData) -> DataFrame:
@@ -223,37 +226,41 @@ def _session_rows(data: MarketData) -> DataFrame:
     return market.latest_session(daily, known(data), newest(daily, "price_date"))
 
 
-def latest_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _session_rows(inputs(spark, data_dir))
+def latest_session(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _session_rows(inputs(spark, data_dir, store))
 
 
-def top_gainers(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    rows = _session_rows(inputs(spark, data_dir))
+def top_gainers(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
+    rows = _session_rows(inputs(spark, data_dir, store))
     return market.top_movers(rows, clamp_limit(k, 5, 20), gainers=True)
 
 
-def top_losers(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    rows = _session_rows(inputs(spark, data_dir))
+def top_losers(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
+    rows = _session_rows(inputs(spark, data_dir, store))
     return market.top_movers(rows, clamp_limit(k, 5, 20), gainers=False)
 
 
-def high_volume(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
-    rows = _session_rows(inputs(spark, data_dir))
+def high_volume(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
+    rows = _session_rows(inputs(spark, data_dir, store))
     return market.high_volume(rows, clamp_limit(k, 5, 20))
 
 
 def daily_history(
-    spark: SparkSession, data_dir: str, k: int | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int | None = None,
+    symbols: Sequence[str] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     wanted = None if symbols is None else [s.upper() for s in symbols]
     return market.daily_history(data.daily_prices(), known(data), clamp_limit(k, 30, 365), wanted)
 
 
 
-def sector_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_movers(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per sector on the newest session: stocks, mean change, best and worst stock."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     return market.sector_movers(_session_rows(data), known(data))
 
 # Reference SQL (DuckDB) over the input tables, used by the tests. Dates

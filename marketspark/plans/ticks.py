@@ -15,7 +15,6 @@ from marketspark.plans.common import (
     known,
     percent_change_sql,
     scalar,
-    spread,
     warehouse,
 )
 from marketspark.sources import writers
@@ -89,13 +88,10 @@ def merge_latest(spark: SparkSession, data_dir: str, cut: int | None = None) ->
 
     The default cut is the midpoint between the smallest and largest offset.
     """
-    ticks = decoded(inputs(spark, data_dir))
+    data = inputs(spark, data_dir)
     if cut is None:
-        cut = scalar(ticks.select(F.floor((F.min("seq") + F.max("seq")) / 2)))
-    cut = -1 if cut is None else int(cut)
-    snapshot = tick_ops.latest_prices(ticks.where(F.col("seq") <= cut))
-    newer = tick_ops.latest_prices(ticks.where(F.col("seq") > cut))
-    return tick_ops.merge_latest(snapshot, newer)
+        cut = scalar(data.tick_log().select(F.floor((F.min("offset") + F.max("offset")) / 2)))
+    return tick_ops.merge_latest_at(decoded(data), -1 if cut is None else int(cut))
 
 
 def session_movers_from_ticks(spark: SparkSession, data_dir: str, k: int | None = None) -> DataFrame:
@@ -111,7 +107,7 @@ def tick_lateness(spark: SparkSession, data_dir: str, bound_seconds: int = tick_
     """Per symbol, how late ticks reach the log and how many a watermark of
     ``bound_seconds`` would drop."""
     data = inputs(spark, data_dir)
-    return tick_ops.tick_lateness(tick_ops.parse_messages(spread(data.tick_log())), bound_seconds)
+    return tick_ops.tick_lateness(tick_ops.parse_messages(data.tick_log()), bound_seconds)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +118,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages per ingest date and reason."""
     data = inputs(spark, data_dir)
-    return tick_ops.reject_summary(tick_ops.parse_messages(spread(data.tick_log())))
+    return tick_ops.reject_summary(tick_ops.parse_messages(data.tick_log()))
 
 # Reference SQL (DuckDB) over the input tables, used by the tests to check the
 # jobs above. Times are compared as naive UTC timestamps.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,12 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local session, a fresh local folder is
-    made and registered as the checkpoint folder.
+    If neither is set, a local session gets a fresh local folder. On a cluster
+    that is an error: executors would each write to a disk of their own.
     """
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="marketspark-")
         sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir() or folder

@@ -60,11 +60,12 @@ class MarketData:
         return self._read("news_facts")
 
 
-def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+def read_jdbc_table(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], column: str, low: int, high: int, parts: int
+) -> DataFrame:
     """Read a table of an existing SQL warehouse (needs its JDBC driver jar).
 
-    Reads are split on nothing by default; pass ``partitionColumn``,
-    ``lowerBound``, ``upperBound`` and ``numPartitions`` in ``properties`` to
-    read a large table in parallel.
+    ``parts`` tasks read ranges of an integer ``column``, which should spread
+    the rows evenly between ``low`` and ``high``.
     """
-    return spark.read.jdbc(url=url, table=table, properties=properties)
+    return spark.read.jdbc(url, table, column, low, high, parts, properties=properties)

@@ -8,6 +8,7 @@ Online tables, maintained from the tick log:
     tick_rejects          undecodable messages with a reason, by ingest_date
     price_history_rows    the last forty (seq, price) rows per symbol, by symbol bucket
     quote_feed            changed quotes of a watchlist, by batch_id
+    quote_feed_state      what the feed last emitted per symbol, for the two newest batches
     raw_news              crawled articles, one per key, by crawl_date
 
 Dimensions are unpartitioned and insert-only. Facts are partitioned by date
@@ -31,6 +32,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Struc
 
 from marketspark import schemas
 from marketspark.sources import writers
+from marketspark.sources.tables import MarketData
 
 
 def _with(schema: StructType, *fields: StructField) -> StructType:
@@ -81,6 +83,8 @@ QUOTE_FEED_SCHEMA = StructType(
     [f for f in LATEST_SCHEMA.fields if f.name != "bucket"] + [StructField("batch_id", LongType())]
 )
 
+QUOTE_FEED_STATE_SCHEMA = _with(QUOTE_FEED_SCHEMA, StructField("slot", IntegerType()))
+
 RAW_NEWS_SCHEMA = StructType([f for f in schemas.NEWS_RAW.fields if f.name != "fetched_at"])
 
 TABLES = {
@@ -91,6 +95,7 @@ TABLES = {
     "tick_rejects": (REJECTS_SCHEMA, ("ingest_date",)),
     "price_history_rows": (HISTORY_ROWS_SCHEMA, ("bucket",)),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
+    "quote_feed_state": (QUOTE_FEED_STATE_SCHEMA, ("slot",)),
     "dim_sector": (schemas.DIM_SECTOR, ()),
     "dim_company": (schemas.DIM_COMPANY, ()),
     "dim_stock": (schemas.DIM_STOCK, ()),
@@ -123,7 +128,7 @@ class Warehouse:
         return writers.read_or_empty(self.spark, self.path(name), self.schema(name))
 
     def exists(self, name: str) -> bool:
-        return writers.table_exists(self.spark, self.path(name), self.schema(name))
+        return writers.table_exists(self.spark, self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
         writers.append_rows(rows.select(*self.schema(name).fieldNames()), self.path(name), self.partitions(name))
@@ -134,12 +139,43 @@ class Warehouse:
             self.spark, rows, self.path(name), self.schema(name), merge, self.partitions(name), initial
         )
 
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has; creates a missing table."""
+        if not self.exists(name):
+            self.seed(name, self.spark.createDataFrame([], self.schema(name)))
+        writers.overwrite_partitions(rows, self.path(name), self.schema(name), self.partitions(name))
+
     def seed(self, name: str, rows: DataFrame) -> None:
         """Create a table from existing rows when the warehouse does not have it."""
         if not self.exists(name):
             writers.overwrite(rows.select(*self.schema(name).fieldNames()), self.path(name), self.partitions(name))
 
 
+class MaintainedData(MarketData):
+    """Input tables, but with facts as the loads have left them in a warehouse.
+
+    A fact table that no load has written yet is read from the inputs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse):
+        super().__init__(spark, data_dir)
+        self.warehouse = warehouse
+
+    def _facts(self, table: str, name: str) -> DataFrame:
+        if not self.warehouse.exists(table):
+            return self._read(name)
+        return self.warehouse.read(table).select(*schemas.INPUT_TABLES[name].fieldNames())
+
+    def daily_prices(self) -> DataFrame:
+        return self._facts("fact_stock_daily_prices", "daily_prices")
+
+    def predictions(self) -> DataFrame:
+        return self._facts("fact_stock_predictions", "predictions")
+
+    def news_facts(self) -> DataFrame:
+        return self._facts("fact_stock_news", "news_facts")
+
+
 def news_fact_rows(facts: DataFrame) -> DataFrame:
     """Stored news facts with their partition column, the UTC publish date."""
     if "fact_date" in facts.columns:

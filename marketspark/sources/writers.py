@@ -20,7 +20,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,19 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a written table, or an empty frame of ``schema`` if none exists."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table's first write has ended.
+
+    Spark leaves a marker when a write succeeds. Without it, the folder is what
+    a killed first write left behind, and the next write starts afresh.
+    """
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def table_exists(spark: SparkSession, path: str, schema: StructType) -> bool:
-    return path_exists(spark, path)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a written table, or an empty frame of ``schema`` if there is none yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -61,7 +61,7 @@ def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = _rebalanced(df, partition_by).write.mode("overwrite")
+    writer = _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -127,6 +127,20 @@ def replace_keeping(keys: Sequence[str], keep: Sequence[str] = ()) -> Merge:
     return merge
 
 
+def _in_partitions_of(old: DataFrame, new: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Old rows in the partitions that new rows touch, however many these are.
+
+    The range of the first partition column prunes the scan; a join with the
+    touched partitions does the rest.
+    """
+    lead = F.col(partition_by[0])
+    low, high = new.agg(F.min(lead), F.max(lead)).first()
+    touched = new.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_by]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in partition_by]
+    near = lead.isNull() if low is None else lead.between(F.lit(low), F.lit(high)) | lead.isNull()
+    return old.where(near).join(touched, same, "left_semi")
+
+
 def upsert(
     spark: SparkSession,
     new: DataFrame,
@@ -142,33 +156,25 @@ def upsert(
     the table starts from, default none) merged with ``new``, in one write
     with no staging.
     """
-    if not table_exists(spark, path, schema):
-        start = spark.createDataFrame([], schema) if initial is None else initial.select(*schema.fieldNames())
-        overwrite(merge(start, new.select(*schema.fieldNames())).select(*schema.fieldNames()), path, partition_by)
+    names = schema.fieldNames()
+    if not table_exists(spark, path):
+        # Without rows to start from, there is nothing to merge with, and the
+        # new rows are computed once.
+        first = new.select(*names) if initial is None else merge(initial.select(*names), new.select(*names))
+        overwrite(first.select(*names), path, partition_by)
         return
     base, _, name = path.rstrip("/").rpartition("/")
     run = f"{base}/_staging/{name}-{uuid.uuid4().hex}"
     staged_path = f"{run}/new"
-    overwrite(new.select(*schema.fieldNames()), staged_path)
+    overwrite(new.select(*names), staged_path)
     staged = spark.read.schema(schema).parquet(staged_path)
+    if staged.isEmpty():
+        _remove_tree(spark, run)
+        return
 
     old = read_or_empty(spark, path, schema)
     if partition_by:
-        # The touched partition values of one load are few (dates of a run),
-        # so they are listed here and become static partition filters.
-        touched = staged.select(*partition_by).distinct().collect()
-        if not touched:
-            _remove_tree(spark, run)
-            return
-        cond = None
-        for row in touched:
-            term = None
-            for col in partition_by:
-                value = row[col]
-                piece = F.col(col).isNull() if value is None else F.col(col) == F.lit(value)
-                term = piece if term is None else term & piece
-            cond = term if cond is None else cond | term
-        old = old.where(cond)
+        old = _in_partitions_of(old, staged, partition_by)
 
     merged_path = f"{run}/merged"
     overwrite(merge(old, staged).select(*schema.fieldNames()), merged_path, partition_by)

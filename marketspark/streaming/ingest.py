@@ -155,23 +155,31 @@ def start_history(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQ
 
 
 def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    """Emit, per batch, the new quote of each watched symbol whose quote changed."""
+    """Emit, per batch, the new quote of each watched symbol whose quote changed.
+
+    The feed compares with what it emitted itself, so other streams may keep
+    their tables in the same store. What it has emitted up to each of the two
+    newest batches is kept, so a replayed batch compares with the one before it
+    and emits the same rows again.
+    """
     watched = watchlist.select(F.upper("symbol").alias("symbol")).distinct()
     ticks = _decoded(stream).join(watched, "symbol", "left_semi")
+    quote = F.struct(*tick_ops.QUOTE_COLUMNS[1:])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        fresh = tick_ops.latest_with_seq(batch)
-        stored = wh.read("stock_latest_prices").select("symbol", F.col("seq").alias("_old"))
-        changed = (
-            fresh.join(stored, "symbol", "left")
-            .where(F.col("_old").isNull() | (F.col("seq") > F.col("_old")))
-            .drop("_old")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        before = wh.read("quote_feed_state").where(
+            (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)
         )
-        # The feed partition of this batch is written before the quotes, so a
-        # replay recomputes and rewrites the same partition.
-        writers.overwrite_partitions(changed, wh.path("quote_feed"), wh.schema("quote_feed"), ["batch_id"])
-        apply_quotes(wh, batch)
+        fresh = tick_ops.latest_with_seq(batch).select("symbol", "seq", quote.alias("new"))
+        both = fresh.join(before.select("symbol", F.col("seq").alias("old_seq"), quote.alias("old")), "symbol", "full")
+        columns = ["symbol", "seq", "quote.*", F.lit(batch_id).cast("long").alias("batch_id")]
+        changed = both.where(F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old")))
+        wh.replace_partitions("quote_feed", changed.withColumnRenamed("new", "quote").select(*columns))
+        state = both.select(
+            "symbol", F.coalesce("seq", "old_seq").alias("seq"), F.coalesce("new", "old").alias("quote")
+        ).select(*columns, F.lit(batch_id % 2).alias("slot"))
+        # Spark can't overwrite a table that it reads, though in another partition.
+        wh.replace_partitions("quote_feed_state", state.checkpoint())
 
     return _start(ticks, wh, "quote-feed", emit, "append", trigger)
 

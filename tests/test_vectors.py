@@ -132,7 +132,7 @@ def _board(spark, quotes, history, stocks):
         "symbol string, name string, exchange string, sector string, industry string",
     )
     q = q.withColumn("event_time", F.lit(None).cast("timestamp")).withColumn("source", F.lit("s"))
-    return s, q, tick_ops.combine_live(q, h)
+    return s, q, q.join(h, "symbol", "full")
 
 
 def test_live_board_vector(spark):
