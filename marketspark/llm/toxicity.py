@@ -26,6 +26,9 @@ BEGINNINGS = (4, 5, 6)
 TRAINING_ROWS = 12_000
 FEATURES = 4096
 LEAST_DOCUMENTS = 3
+# Features whose share of toxic documents may as well be chance are left out:
+# the least chi-squared statistic, with one degree of freedom.
+LEAST_SURPRISE = 10
 # Grades of toxic documents: 1 to this number.
 GRADES = 3
 
@@ -68,10 +71,11 @@ def choose_features(text: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) ->
     total = np.bincount(place, minlength=len(found))
     bad, good = toxic.sum(), (1 - toxic).sum()
     odds = np.log((with_toxic + 0.1) / (bad + 0.2)) - np.log((total - with_toxic + 0.1) / (good + 0.2))
-    surprise = (with_toxic - total * bad / max(bad + good, 1)) ** 2 / np.maximum(total, 1)
-    surprise[total < LEAST_DOCUMENTS] = -1
+    rate = bad / max(bad + good, 1)
+    surprise = (with_toxic - total * rate) ** 2 / np.maximum(total * rate * (1 - rate), 1e-9)
+    surprise[total < LEAST_DOCUMENTS] = 0
     best = np.argsort(-surprise, kind="stable")[:FEATURES]
-    best = np.sort(best[surprise[best] > 0])
+    best = np.sort(best[surprise[best] >= LEAST_SURPRISE])
     return found[best], odds[best]
 
 
