@@ -23,7 +23,7 @@ from marketspark.llm.words import split_words
 # Beginnings of words that count as features, in bytes.
 BEGINNINGS = (4, 5, 6)
 # Labelled documents that a model is fitted on at most; chosen by a hash of their id.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 6000
 FEATURES = 4096
 LEAST_DOCUMENTS = 3
 # Features whose share of toxic documents may as well be chance are left out:
