@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marketspark.plans import board, directory, forecast, news, prices, ticks
+from marketspark.plans import board, directory, forecast, news, prices, refresh, review, ticks
 from marketspark.streaming import ingest
 
-MODULES = (ticks, directory, prices, news, forecast, board, ingest)
+MODULES = (ticks, directory, prices, news, forecast, board, review, refresh, ingest)
 
 
 def jobs() -> dict:

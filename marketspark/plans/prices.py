@@ -132,19 +132,26 @@ _INTRADAY_MERGE = writers.replace_keeping(["symbol", "event_time"], keep=["creat
 _DAILY_MERGE = writers.replace_keeping(["symbol", "price_date"], keep=["created_at"])
 
 
-def _price_load(data: MarketData, wh: Warehouse, first, last, created_at, symbols) -> DataFrame:
-    """Upsert intraday and daily facts for bar dates [first, last]; return per-date counts."""
-    days = data.spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("d")
-    )
-    wh.append("dim_date", dim.new_dates(days, wh.read("dim_date")))
+def load_bars(data: MarketData, wh: Warehouse, bars: DataFrame, days: DataFrame, created_at) -> DataFrame:
+    """Upsert the intraday and daily facts of ``bars`` and the calendar rows of ``days``.
 
-    # Facts of both kinds and the counts come from the same bars, filtered once.
+    Returns the bars as loaded: facts of both kinds and any counts come from
+    the same rows, computed once.
+    """
+    wh.append("dim_date", dim.new_dates(days, wh.read("dim_date")))
     shared_dir(data.spark)
-    bars = _known_bars(data, first, last, symbols).checkpoint()
+    bars = bars.checkpoint()
     wh.upsert("fact_stock_intraday_prices", _intraday_source(bars, created_at), _INTRADAY_MERGE)
     wh.upsert("fact_stock_daily_prices", _daily_source(bars, created_at), _DAILY_MERGE, data.daily_prices())
+    return bars
+
 
+def _price_load(data: MarketData, wh: Warehouse, first, last, created_at, symbols) -> DataFrame:
+    """Load the bar dates [first, last]; return per-date counts."""
+    days = data.spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("d")
+    )
+    bars = load_bars(data, wh, _known_bars(data, first, last, symbols), days, created_at)
     counts = bars.groupBy("event_date").agg(
         F.countDistinct("symbol").alias("symbols"), F.count("*").alias("intraday_rows")
     )

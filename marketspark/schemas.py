@@ -166,6 +166,13 @@ DIM_NEWS_SOURCE = _schema(
     ("source_url", StringType()),
 )
 
+TECHNICAL_INDICATORS = _schema(
+    ("symbol", StringType()),
+    ("price_date", DateType()),
+    ("indicator_name", StringType()),
+    ("indicator_value", DoubleType()),
+)
+
 INTRADAY_FACTS = _schema(
     ("symbol", StringType()),
     ("event_time", TimestampType()),

@@ -5,6 +5,7 @@ Online tables, maintained from the tick log:
     stock_prices_raw      one tick per (symbol, event_date, millisecond), by event_date and hour
     stock_latest_prices   one quote per symbol, by symbol bucket
     stock_ohlcv_1m        one-minute bars, by event_date and hour of window_start
+    continued_ohlcv_1m    stored bars continued by later ticks, partitioned alike
     tick_rejects          undecodable messages with a reason, by ingest_date
     price_history_rows    the last forty (seq, price) rows per symbol, by symbol bucket
     quote_feed            changed quotes of a watchlist, by batch_id
@@ -19,6 +20,7 @@ so an upsert rewrites only the dates it touches:
     fact_stock_intraday_prices     partitioned by event_day (UTC date of event_time)
     fact_stock_news                partitioned by fact_date
     fact_stock_predictions         partitioned by prediction_date
+    fact_technical_indicators      partitioned by price_date
 
 Dimension and fact tables carry symbols and names rather than joining ids at
 read time; the surrogate ids stay stable in the dimensions.
@@ -92,6 +94,7 @@ TABLES = {
     "stock_prices_raw": (RAW_TICKS_SCHEMA, ("event_date", "event_hour")),
     "stock_latest_prices": (LATEST_SCHEMA, ("bucket",)),
     "stock_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
+    "continued_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
     "tick_rejects": (REJECTS_SCHEMA, ("ingest_date",)),
     "price_history_rows": (HISTORY_ROWS_SCHEMA, ("bucket",)),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
@@ -105,6 +108,7 @@ TABLES = {
     "fact_stock_intraday_prices": (INTRADAY_SCHEMA, ("event_day",)),
     "fact_stock_news": (NEWS_FACT_SCHEMA, ("fact_date",)),
     "fact_stock_predictions": (schemas.PREDICTIONS, ("prediction_date",)),
+    "fact_technical_indicators": (schemas.TECHNICAL_INDICATORS, ("price_date",)),
 }
 
 

@@ -95,6 +95,26 @@ def apply_history(wh: Warehouse, ticks: DataFrame, length: int = tick_ops.HISTOR
     wh.upsert("price_history_rows", with_symbol_bucket(tick_ops.history_rows(ticks, length)), merge)
 
 
+def apply_continued_bars(wh: Warehouse, changed: DataFrame, stored: DataFrame) -> None:
+    """Upsert changed bars, each continuing the stored bar of its minute, if any.
+
+    ``changed`` holds a bar's full values over all ticks so far and ``stored``
+    never changes, so replaying a batch gives the same rows.
+    """
+    key = ["symbol", "event_date", "window_start"]
+    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
+    before = stored.select(*key, F.struct(*values).alias("before"), F.lit(True).alias("known"))
+    rows = changed.join(before, key, "left").withColumns(
+        {
+            "open_price": F.when(F.col("known"), F.col("before.open_price")).otherwise(F.col("open_price")),
+            "high_price": F.greatest("high_price", "before.high_price"),
+            "low_price": F.least("low_price", "before.low_price"),
+            "volume": F.coalesce("volume", F.lit(0)) + F.coalesce("before.volume", F.lit(0)),
+        }
+    )
+    wh.upsert("continued_ohlcv_1m", bar_table_rows(rows.select(*tick_ops.BAR_COLUMNS)), writers.replace_keeping(key))
+
+
 def apply_bars(wh: Warehouse, changed: DataFrame) -> None:
     rows = bar_table_rows(changed.select(*tick_ops.BAR_COLUMNS))
     wh.upsert("stock_ohlcv_1m", rows, writers.replace_keeping(BAR_KEY))
@@ -146,6 +166,15 @@ def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str |
     return _start(bars, wh, name, lambda b, _id: apply_bars(wh, b), "update", trigger)
 
 
+def start_continued_bars(stream: DataFrame, stored: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
+    """One-minute bars that start from ``stored`` ones and take in the ticks that follow."""
+    wh.seed("continued_ohlcv_1m", bar_table_rows(stored))
+    bars = tick_ops.ohlcv_1m(_decoded(stream))
+    return _start(
+        bars, wh, "continued-bars", lambda b, _id: apply_continued_bars(wh, b, stored), "update", trigger
+    )
+
+
 def start_quotes(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
     return _start(_decoded(stream), wh, "quotes", lambda b, _id: apply_quotes(wh, b), "append", trigger)
 
@@ -231,6 +260,20 @@ def stream_ingest(
     return wh.read("stock_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
 
 
+def continue_bars(
+    spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Continue the stored one-minute bars with the tick log; keep raw ticks,
+    rejects, quotes and histories current too. Returns all bars."""
+    wh, log = _open(spark, data_dir, store, "continued-bars")
+    stored = inputs(spark, data_dir).minute_bars()
+    _run(
+        start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
+        start_continued_bars(read_tick_stream(spark, log, max_files_per_trigger), stored, wh, _ALL),
+    )
+    return wh.read("continued_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
+
+
 def stream_ohlcv_1m(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
