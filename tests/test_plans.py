@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from marketspark.plans import board, forecast, news, prices, ticks
+from marketspark.plans import board, forecast, news, prices, review, ticks
 
 JOBS = {
     "decode_ticks": ticks.decode_ticks,
@@ -47,6 +49,19 @@ def test_last_n_rankings_are_limited_map_side(spark, sf01, capsys):
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_the_tick_log_is_scanned_once(spark, sf01, capsys):
+    jobs = (ticks.session_movers_from_ticks, ticks.merge_latest, board.volume_leaders, board.live_board)
+    for job in jobs:
+        plan = _plan(job(spark, sf01), capsys)
+        assert len(re.findall(r"Location: .*tick_log", plan)) == 1, job.__name__
+
+
+def test_closes_are_looked_up_without_pairing_rows(spark, sf01, capsys):
+    for job in (review.forecast_accuracy, review.news_price_reaction, review.forecast_backtest):
+        plan = _plan(job(spark, sf01), capsys)
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+
+
 def test_bars_use_hash_aggregation(spark, sf01, capsys):
     plan = _plan(ticks.ohlcv_1m(spark, sf01), capsys)
     assert "HashAggregate" in plan and "SortAggregate" not in plan
