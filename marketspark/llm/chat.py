@@ -5,9 +5,11 @@ streamed into it, edits that replace its text and regenerations that begin it
 anew. The log is folded into final messages, and these into one text per
 conversation with a loss mask over what the assistant said.
 
-The template writes a turn as ``<turn ROLE>TEXT</turn>`` and a line end. In
-roles and texts, the backslash becomes ``\\b``, ``<`` becomes ``\\l`` and ``>``
-becomes ``\\g``, so no text can contain a marker and every text can be read back.
+The template writes a turn as ``<turn ROLE>TEXT</turn>`` and a line end. A text
+stays as it is, code and markup included, but for what looks like a marker: there
+a backslash follows the ``<``, one more than the text itself has. So no text can
+contain a marker and every text can be read back. In roles, the backslash becomes
+``\\b``, ``<`` becomes ``\\l`` and ``>`` becomes ``\\g``.
 """
 
 from __future__ import annotations
@@ -18,19 +20,27 @@ from pyspark.sql import functions as F
 # Kinds of events. Each but a delta replaces the message's text so far.
 MESSAGE, DELTA, EDIT, REGENERATE = "message", "delta", "edit", "regenerate"
 OPEN, CLOSE, END = "<turn ", ">", "</turn>\n"
-ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
+ROLE_ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
 
 
 def escape(text: Column) -> Column:
-    for plain, written in ESCAPES:
-        text = F.replace(text, F.lit(plain), F.lit(written))
-    return text
+    return F.regexp_replace(text, r"<(\\*/?turn)", r"<\\$1")
 
 
 def unescape(text: Column) -> Column:
-    for plain, written in reversed(ESCAPES):
-        text = F.replace(text, F.lit(written), F.lit(plain))
-    return text
+    return F.regexp_replace(text, r"<\\(\\*/?turn)", "<$1")
+
+
+def escape_role(role: Column) -> Column:
+    for plain, written in ROLE_ESCAPES:
+        role = F.replace(role, F.lit(plain), F.lit(written))
+    return role
+
+
+def unescape_role(role: Column) -> Column:
+    for plain, written in reversed(ROLE_ESCAPES):
+        role = F.replace(role, F.lit(written), F.lit(plain))
+    return role
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -80,7 +90,7 @@ def render(messages: DataFrame, loss_role: str = "assistant") -> DataFrame:
         F.transform(
             F.array_sort(F.collect_list(turn)),
             lambda t: F.array(
-                F.struct(F.concat(F.lit(OPEN), escape(t["role"]), F.lit(CLOSE)).alias("text"), F.lit(False).alias("loss")),
+                F.struct(F.concat(F.lit(OPEN), escape_role(t["role"]), F.lit(CLOSE)).alias("text"), F.lit(False).alias("loss")),
                 F.struct(escape(t["text"]).alias("text"), (t["role"] == loss_role).alias("loss")),
                 F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")),
             ),
@@ -102,11 +112,10 @@ def loss_text(segments: Column) -> Column:
 def parse(text: Column) -> Column:
     """Read the turns back from a formatted text: an array of ``role`` and ``text``."""
     turns = F.filter(F.split(text, END), lambda t: t != "")
-    role_end = lambda t: F.instr(t, CLOSE)
     return F.transform(
         turns,
         lambda t: F.struct(
-            unescape(F.substring(t, F.lit(len(OPEN) + 1), F.locate(CLOSE, t) - len(OPEN) - 1)).alias("role"),
+            unescape_role(F.substring(t, F.lit(len(OPEN) + 1), F.locate(CLOSE, t) - len(OPEN) - 1)).alias("role"),
             unescape(F.substring(t, F.locate(CLOSE, t) + 1, F.length(t))).alias("text"),
         ),
     )

@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marketspark.llm import chat, neighbours, vector_dups, warc
 
@@ -99,3 +100,18 @@ def test_events_fold_into_messages_and_back(spark):
     rows = rendered.select("conv_id", chat.parse(chat.formatted(rendered.segments)), chat.loss_text(rendered.segments)).collect()
     found = {r[0]: ([tuple(t) for t in r[1]], r[2]) for r in rows}
     assert found == {1: ([("user", "Hi"), ("assistant", "A" + odd)], "A" + odd), 2: ([("", "lost beginning")], "")}
+
+
+def test_only_markers_are_escaped(spark):
+    # Made up: markup and formulas that must stay readable, then texts like markers, escaped ones and halves of them.
+    plain = ["\\frac{a}{b} < c", "<p class='x'>turn</p>\n", "a <", "\\", "", "<tur"]
+    marked = ["</turn>", "<turn user>", "<\\/turn>\n", "<\\\\turn", "<</turn>\n<", "<\\<turn"]
+    turns = [(1, n, "a<b>\\", text) for n, text in enumerate(plain + marked)]
+    rendered = chat.render(spark.createDataFrame(turns, "conv_id long, message int, role string, text string"), "a<b>\\")
+    text = chat.formatted(F.col("segments"))
+    row = rendered.select(chat.parse(text).alias("turns"), chat.loss_text(F.col("segments")).alias("loss"), "segments").first()
+    assert [tuple(t) for t in row.turns] == [t[2:] for t in turns]
+    assert row.loss == "".join(plain + marked)
+    written = [s.text for s in row.segments][1::3]
+    assert written[: len(plain)] == plain
+    assert all("</turn" not in w and "<turn" not in w for w in written)
