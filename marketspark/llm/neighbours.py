@@ -23,7 +23,8 @@ from marketspark.llm.vectors import common_size, matrix, usable
 
 NEAREST = 10
 QUERY_SHARE = 100
-QUERY_BLOCK = 1024
+# Blocks of equal size copy the fewest vectors to tiles.
+QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 8192
 # Products of so many 8-bit components add up exactly in single precision.
 _EXACT_SUM = 1024
