@@ -143,21 +143,27 @@ def _bars(ticks: DataFrame, first: Column, last: Column) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max_by("price", last).alias("close_price"),
             F.sum("volume").alias("volume"),
+            F.count("*").alias("n_ticks"),
         )
         .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 MINUTE"))
-        .select(*BAR_COLUMNS)
+        .select(*BAR_COLUMNS, "n_ticks")
     )
 
 
 def ohlcv_1m(ticks: DataFrame) -> DataFrame:
     """One-minute bars per symbol; open and close follow arrival order."""
+    return counted_ohlcv_1m(ticks).select(*BAR_COLUMNS)
+
+
+def counted_ohlcv_1m(ticks: DataFrame) -> DataFrame:
+    """The bars of ohlcv_1m with ``n_ticks``, which grows whenever a bar changes."""
     return _bars(ticks, F.col("seq"), F.col("seq"))
 
 
 def ohlcv_1m_event_time(ticks: DataFrame) -> DataFrame:
     """One-minute bars whose open and close follow event time, then arrival."""
     order = F.struct("event_time", "seq")
-    return _bars(ticks, order, order)
+    return _bars(ticks, order, order).select(*BAR_COLUMNS)
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ Online tables, maintained from the tick log:
     quote_feed_state      what the feed last emitted per symbol, for the two newest batches
     raw_news              crawled articles, one per key, by crawl_date
 
+Streams add micro-batches to a table's changes, in ``_changes/<table>`` by
+batch_id, which are merged into the table now and then. ``Warehouse.read`` gives
+both together.
+
 Dimensions are unpartitioned and insert-only. Facts are partitioned by date
 so an upsert rewrites only the dates it touches:
 
@@ -33,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from marketspark import schemas
+from marketspark.operators.ticks import HISTORY_LENGTH
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
 
@@ -60,7 +65,8 @@ RAW_TICKS_SCHEMA = StructType(
     [f for f in schemas.TICK.fields if f.name != "seq"]
     + [StructField("seq", LongType()), StructField("event_hour", IntegerType())]
 )
-BARS_SCHEMA = _with(schemas.MINUTE_BARS, StructField("window_hour", IntegerType()))
+# n_ticks counts the ticks a bar was built from; it is null for bars stored from elsewhere.
+BARS_SCHEMA = _with(schemas.MINUTE_BARS, StructField("window_hour", IntegerType()), StructField("n_ticks", LongType()))
 LATEST_SCHEMA = StructType(
     [
         StructField("symbol", schemas.StringType()),
@@ -111,6 +117,20 @@ TABLES = {
     "fact_technical_indicators": (schemas.TECHNICAL_INDICATORS, ("price_date",)),
 }
 
+# Tables that streams keep current, and how rows that arrive merge into them.
+# Merging the same rows again, or older ones, changes nothing. A bar that has
+# taken in more ticks is the newer one.
+STREAMED = {
+    "stock_prices_raw": writers.newest_wins(["symbol", "event_date", "event_time"], "seq"),
+    "stock_latest_prices": writers.newest_wins(["symbol"], "seq"),
+    "stock_ohlcv_1m": writers.newest_wins(["symbol", "window_start"], "n_ticks"),
+    "continued_ohlcv_1m": writers.newest_wins(["symbol", "event_date", "window_start"], "n_ticks"),
+    "tick_rejects": writers.newest_wins(["seq"], "seq"),
+    "price_history_rows": writers.newest_wins(["symbol"], "seq", HISTORY_LENGTH),
+}
+# Micro-batches after which a stream merges a table's changes into the table.
+MERGE_EVERY = 32
+
 
 class Warehouse:
     """Read and write the warehouse tables under ``root``."""
@@ -129,7 +149,17 @@ class Warehouse:
         return TABLES[name][1]
 
     def read(self, name: str) -> DataFrame:
-        return writers.read_or_empty(self.spark, self.path(name), self.schema(name))
+        """A table with the changes that streams have added to it."""
+        table = writers.read_or_empty(self.spark, self.path(name), self.schema(name))
+        changes = self._changes(name)
+        return STREAMED[name](table, changes) if changes else table
+
+    def _changes(self, name: str) -> DataFrame | None:
+        path = self.path(f"_changes/{name}")
+        if name not in STREAMED or not writers.table_exists(self.spark, path):
+            return None
+        changes = self.spark.read.schema(self.schema(name)).parquet(path).select(*self.schema(name).fieldNames())
+        return changes if changes.inputFiles() else None
 
     def exists(self, name: str) -> bool:
         return writers.table_exists(self.spark, self.path(name))
@@ -143,6 +173,38 @@ class Warehouse:
             self.spark, rows, self.path(name), self.schema(name), merge, self.partitions(name), initial
         )
 
+    def add_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add a stream's micro-batch to a table, writing no more than the batch's own rows.
+
+        The first batch creates the table; a replayed one replaces its own
+        changes. One stream at a time may add to a table.
+        """
+        rows = rows.select(*self.schema(name).fieldNames())
+        if not self.exists(name):
+            writers.overwrite(rows, self.path(name), self.partitions(name))
+            return
+        path = self.path(f"_changes/{name}")
+        schema = _with(self.schema(name), StructField("batch_id", LongType()))
+        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if writers.table_exists(self.spark, path):
+            writers.overwrite_partitions(rows, path, schema, ["batch_id"])
+        else:
+            writers.overwrite(rows, path, ["batch_id"])
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            self.merge_changes(name)
+
+    def merge_changes(self, *names: str) -> None:
+        """Merge what streams have added into the tables themselves.
+
+        Changes are emptied only after the merge; if that fails, merging them again is harmless.
+        """
+        for name in names:
+            changes = self._changes(name)
+            if changes:
+                self.upsert(name, changes, STREAMED[name])
+                empty = self.spark.createDataFrame([], _with(self.schema(name), StructField("batch_id", LongType())))
+                writers.overwrite(empty, self.path(f"_changes/{name}"), ["batch_id"])
+
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has; creates a missing table."""
         if not self.exists(name):
@@ -198,11 +260,13 @@ def raw_tick_table_rows(rows: DataFrame) -> DataFrame:
 
 def bar_table_rows(bars: DataFrame) -> DataFrame:
     """Bar rows with their hour partition (the hour of window_start)."""
+    if "n_ticks" not in bars.columns:
+        bars = bars.withColumn("n_ticks", F.lit(None).cast("long"))
     return bars.withColumn("window_hour", F.hour("window_start"))
 
 
-# Per-symbol online tables are split into this many hash buckets, so a
-# micro-batch rewrites only the buckets of the symbols it saw.
+# Per-symbol online tables are split into this many hash buckets, so a merge
+# rewrites only the buckets of the symbols it has.
 SYMBOL_BUCKETS = 64
 
 

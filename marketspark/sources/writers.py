@@ -94,13 +94,18 @@ def _remove_tree(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def newest_wins(keys: Sequence[str], order_col: str) -> Merge:
-    """Merge where, per key, the row with the largest ``order_col`` survives."""
+def newest_wins(keys: Sequence[str], order_col: str, count: int = 1) -> Merge:
+    """Merge where, per key, the ``count`` rows with the largest ``order_col`` survive.
+
+    Rows equal in key and order are copies of one row and count once.
+    """
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
         both = old.unionByName(new)
+        if count > 1:
+            both = both.dropDuplicates([*keys, order_col])
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(order_col).desc()))
-        return both.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        return both.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
     return merge
 

@@ -7,9 +7,11 @@ were after its first attempt.
 
 * Bars come from a stateful streaming aggregation in update mode (no
   watermark unless asked for, so late ticks always update their bar); each
-  batch upserts the bars it changed with their full current values.
+  batch adds the bars it changed with their full current values.
 * Raw ticks, quotes and histories merge on the arrival order ``seq``, so
   re-applying a batch changes nothing.
+* A batch writes its own rows alone, as changes of a table. They are merged into
+  the table every so many batches, when a stream starts and when a job ends.
 
 ``start_*`` functions start a query and return it; the ``(spark, data_dir)``
 jobs run the whole tick log with ``availableNow`` and return the result table.
@@ -17,7 +19,7 @@ jobs run the whole tick log with ``availableNow`` and return the result table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,13 @@ from marketspark.operators import ticks as tick_ops
 from marketspark.operators.directory import directory
 from marketspark.operators.dimensions import known_listings
 from marketspark.plans.common import inputs, warehouse
-from marketspark.sources import writers
 from marketspark.sources.tables import table_path
 from marketspark.sources.tick_stream import read_tick_stream
 from marketspark.sources.warehouse import Warehouse, bar_table_rows, raw_tick_table_rows, with_symbol_bucket
 
-BAR_KEY = ["symbol", "window_start"]
-RAW_KEY = ["symbol", "event_date", "event_time"]
+REJECTS, RAW_TICKS, QUOTES, HISTORY = "tick_rejects", "stock_prices_raw", "stock_latest_prices", "price_history_rows"
+TICK_TABLES = (REJECTS, RAW_TICKS, QUOTES, HISTORY)
+BARS, CONTINUED_BARS = "stock_ohlcv_1m", "continued_ohlcv_1m"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,7 +52,12 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/_checkpoints/{name}"
 
 
-def _start(stream: DataFrame, wh: Warehouse, name: str, fn: Callable, mode: str, trigger: dict) -> StreamingQuery:
+def _start(
+    stream: DataFrame, wh: Warehouse, name: str, fn: Callable, mode: str, trigger: dict, tables: Sequence[str] = ()
+) -> StreamingQuery:
+    """Start a query that adds to ``tables``. What an earlier run has added is
+    merged first, as a new checkpoint would number its batches from 0 again."""
+    wh.merge_changes(*tables)
     return (
         stream.writeStream.queryName(f"{name}-{abs(hash(wh.root)) % 10**8}")
         .outputMode(mode)
@@ -64,39 +71,29 @@ def _start(stream: DataFrame, wh: Warehouse, name: str, fn: Callable, mode: str,
 # Batch sinks ---------------------------------------------------------------
 
 
-def apply_ticks(wh: Warehouse, parsed: DataFrame) -> None:
-    """Merge one batch of parsed messages into raw ticks, rejects, quotes, history."""
+def apply_ticks(wh: Warehouse, parsed: DataFrame, batch_id: int) -> None:
+    """Add one batch of parsed messages to raw ticks, rejects, quotes, history."""
     parsed = parsed.persist()
     try:
         good = parsed.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
-        wh.upsert("tick_rejects", tick_ops.reject_rows(parsed), writers.replace_keeping(["seq"]))
-        wh.upsert(
-            "stock_prices_raw", raw_tick_table_rows(tick_ops.raw_tick_rows(good)), writers.newest_wins(RAW_KEY, "seq")
-        )
-        apply_quotes(wh, good)
-        apply_history(wh, good)
+        wh.add_batch(REJECTS, tick_ops.reject_rows(parsed), batch_id)
+        wh.add_batch(RAW_TICKS, raw_tick_table_rows(tick_ops.raw_tick_rows(good)), batch_id)
+        apply_quotes(wh, good, batch_id)
+        apply_history(wh, good, batch_id)
     finally:
         parsed.unpersist()
 
 
-def apply_quotes(wh: Warehouse, ticks: DataFrame) -> None:
-    quotes = with_symbol_bucket(tick_ops.latest_with_seq(ticks))
-    wh.upsert("stock_latest_prices", quotes, writers.newest_wins(["symbol"], "seq"))
-
-
-def apply_history(wh: Warehouse, ticks: DataFrame, length: int = tick_ops.HISTORY_LENGTH) -> None:
-    """Keep the newest ``length`` (seq, price) rows per symbol; rows are
-    deduplicated on (symbol, seq) so a replayed batch adds nothing."""
+def apply_quotes(wh: Warehouse, ticks: DataFrame, batch_id: int) -> None:
+    wh.add_batch(QUOTES, with_symbol_bucket(tick_ops.latest_with_seq(ticks)), batch_id)
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        both = old.unionByName(new).dropDuplicates(["symbol", "seq"])
-        return tick_ops.history_rows(both, length, columns=("price", "bucket"))
 
-    wh.upsert("price_history_rows", with_symbol_bucket(tick_ops.history_rows(ticks, length)), merge)
+def apply_history(wh: Warehouse, ticks: DataFrame, batch_id: int) -> None:
+    wh.add_batch(HISTORY, with_symbol_bucket(tick_ops.history_rows(ticks)), batch_id)
 
 
-def apply_continued_bars(wh: Warehouse, changed: DataFrame, stored: DataFrame) -> None:
-    """Upsert changed bars, each continuing the stored bar of its minute, if any.
+def apply_continued_bars(wh: Warehouse, changed: DataFrame, stored: DataFrame, batch_id: int) -> None:
+    """Add changed bars, each continuing the stored bar of its minute, if any.
 
     ``changed`` holds a bar's full values over all ticks so far and ``stored``
     never changes, so replaying a batch gives the same rows.
@@ -112,12 +109,11 @@ def apply_continued_bars(wh: Warehouse, changed: DataFrame, stored: DataFrame) -
             "volume": F.coalesce("volume", F.lit(0)) + F.coalesce("before.volume", F.lit(0)),
         }
     )
-    wh.upsert("continued_ohlcv_1m", bar_table_rows(rows.select(*tick_ops.BAR_COLUMNS)), writers.replace_keeping(key))
+    wh.add_batch(CONTINUED_BARS, bar_table_rows(rows.drop("before", "known")), batch_id)
 
 
-def apply_bars(wh: Warehouse, changed: DataFrame) -> None:
-    rows = bar_table_rows(changed.select(*tick_ops.BAR_COLUMNS))
-    wh.upsert("stock_ohlcv_1m", rows, writers.replace_keeping(BAR_KEY))
+def apply_bars(wh: Warehouse, changed: DataFrame, batch_id: int) -> None:
+    wh.add_batch(BARS, bar_table_rows(changed), batch_id)
 
 
 # Queries -------------------------------------------------------------------
@@ -129,9 +125,8 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 def start_tick_tables(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
     """Raw ticks, rejects, quotes and histories from the message stream."""
-    return _start(
-        tick_ops.parse_messages(stream), wh, "tick-tables", lambda b, _id: apply_ticks(wh, b), "append", trigger
-    )
+    add = lambda batch, batch_id: apply_ticks(wh, batch, batch_id)
+    return _start(tick_ops.parse_messages(stream), wh, "tick-tables", add, "append", trigger, TICK_TABLES)
 
 
 def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str | None = None) -> StreamingQuery:
@@ -147,6 +142,7 @@ def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str |
             F.min("price").alias("low_price"),
             F.max_by("price", "seq").alias("close_price"),
             F.sum("volume").alias("volume"),
+            F.count("*").alias("n_ticks"),
         )
         bars = agg.select(
             "symbol",
@@ -158,29 +154,31 @@ def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str |
             "low_price",
             "close_price",
             "volume",
+            "n_ticks",
         )
         name = "bars-watermark"
     else:
-        bars = tick_ops.ohlcv_1m(ticks)
+        bars = tick_ops.counted_ohlcv_1m(ticks)
         name = "bars"
-    return _start(bars, wh, name, lambda b, _id: apply_bars(wh, b), "update", trigger)
+    return _start(bars, wh, name, lambda b, i: apply_bars(wh, b, i), "update", trigger, [BARS])
 
 
 def start_continued_bars(stream: DataFrame, stored: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
     """One-minute bars that start from ``stored`` ones and take in the ticks that follow."""
-    wh.seed("continued_ohlcv_1m", bar_table_rows(stored))
-    bars = tick_ops.ohlcv_1m(_decoded(stream))
-    return _start(
-        bars, wh, "continued-bars", lambda b, _id: apply_continued_bars(wh, b, stored), "update", trigger
-    )
+    wh.seed(CONTINUED_BARS, bar_table_rows(stored))
+    bars = tick_ops.counted_ohlcv_1m(_decoded(stream))
+    add = lambda batch, batch_id: apply_continued_bars(wh, batch, stored, batch_id)
+    return _start(bars, wh, "continued-bars", add, "update", trigger, [CONTINUED_BARS])
 
 
 def start_quotes(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    return _start(_decoded(stream), wh, "quotes", lambda b, _id: apply_quotes(wh, b), "append", trigger)
+    add = lambda batch, batch_id: apply_quotes(wh, batch, batch_id)
+    return _start(_decoded(stream), wh, "quotes", add, "append", trigger, [QUOTES])
 
 
 def start_history(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    return _start(_decoded(stream), wh, "history", lambda b, _id: apply_history(wh, b), "append", trigger)
+    add = lambda batch, batch_id: apply_history(wh, batch, batch_id)
+    return _start(_decoded(stream), wh, "history", add, "append", trigger, [HISTORY])
 
 
 def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
@@ -218,9 +216,11 @@ def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, tri
 _ALL = {"availableNow": True}
 
 
-def _run(*queries: StreamingQuery) -> None:
+def _run(wh: Warehouse, tables: Sequence[str], *queries: StreamingQuery) -> None:
+    """Wait for the queries to end, then merge what they have added into their tables."""
     for q in queries:
         q.awaitTermination()
+    wh.merge_changes(*tables)
 
 
 def _open(spark: SparkSession, data_dir: str, store: str | None, name: str) -> tuple[Warehouse, str]:
@@ -244,7 +244,7 @@ def read_tick_stream_job(
         .trigger(availableNow=True)
         .start()
     )
-    _run(q)
+    _run(wh, [], q)
     return spark.read.parquet(sink).select("seq", "partition", "key", "value", "ingest_time")
 
 
@@ -254,10 +254,12 @@ def stream_ingest(
     """Keep raw ticks, rejects, quotes, histories and bars current; return the bars."""
     wh, log = _open(spark, data_dir, store, "ingest")
     _run(
+        wh,
+        [*TICK_TABLES, BARS],
         start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
         start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
     )
-    return wh.read("stock_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
+    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
 
 
 def continue_bars(
@@ -268,18 +270,20 @@ def continue_bars(
     wh, log = _open(spark, data_dir, store, "continued-bars")
     stored = inputs(spark, data_dir).minute_bars()
     _run(
+        wh,
+        [*TICK_TABLES, CONTINUED_BARS],
         start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
         start_continued_bars(read_tick_stream(spark, log, max_files_per_trigger), stored, wh, _ALL),
     )
-    return wh.read("continued_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
+    return wh.read(CONTINUED_BARS).select(*tick_ops.BAR_COLUMNS)
 
 
 def stream_ohlcv_1m(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "bars")
-    _run(start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return wh.read("stock_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
+    _run(wh, [BARS], start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
+    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
 
 
 def stream_ohlcv_1m_watermark(
@@ -290,24 +294,24 @@ def stream_ohlcv_1m_watermark(
     watermark: str = "10 minutes",
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "bars-watermark")
-    _run(start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL, watermark))
-    return wh.read("stock_ohlcv_1m").select(*tick_ops.BAR_COLUMNS)
+    _run(wh, [BARS], start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL, watermark))
+    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
 
 
 def stream_latest_prices(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "quotes")
-    _run(start_quotes(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return wh.read("stock_latest_prices").select(*tick_ops.QUOTE_COLUMNS)
+    _run(wh, [QUOTES], start_quotes(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
+    return wh.read(QUOTES).select(*tick_ops.QUOTE_COLUMNS)
 
 
 def stream_price_history(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "history")
-    _run(start_history(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return tick_ops.collect_history(wh.read("price_history_rows").drop("bucket"))
+    _run(wh, [HISTORY], start_history(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
+    return tick_ops.collect_history(wh.read(HISTORY).drop("bucket"))
 
 
 def stream_quote_feed(
@@ -325,7 +329,7 @@ def stream_quote_feed(
         watched = directory(known_listings(data.listings(), data.sector_list())).select("symbol")
     else:
         watched = spark.createDataFrame([(s,) for s in watchlist], "symbol string")
-    _run(start_quote_feed(read_tick_stream(spark, log, max_files_per_trigger), watched, wh, _ALL))
+    _run(wh, [], start_quote_feed(read_tick_stream(spark, log, max_files_per_trigger), watched, wh, _ALL))
     feed = wh.read("quote_feed")
     last = feed.groupBy("symbol").agg(
         F.max_by(F.struct(*tick_ops.QUOTE_COLUMNS[1:]), "seq").alias("_q")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
 import time
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import ticks as tick_ops
 from marketspark.plans import ticks as jobs
-from marketspark.sources.warehouse import Warehouse
+from marketspark.sources.warehouse import MERGE_EVERY, Warehouse, with_symbol_bucket
 from marketspark.streaming import ingest
 
 
@@ -64,16 +66,48 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     store = tempfile.mkdtemp(prefix="run-")
     wh = Warehouse(spark, store)
     parsed = tick_ops.parse_messages(jobs.inputs(spark, sf001).tick_log())
-    ingest.apply_ticks(wh, parsed)
+    ingest.apply_ticks(wh, parsed, 0)
     snapshot = {
         name: wh.read(name).collect()
         for name in ("stock_prices_raw", "stock_latest_prices", "tick_rejects", "price_history_rows")
     }
-    ingest.apply_ticks(wh, parsed)
+    ingest.apply_ticks(wh, parsed, 0)
     for name, rows in snapshot.items():
         assert sorted(wh.read(name).collect()) == sorted(rows), name
 
 
+def test_batch_writes_only_its_own_rows(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    columns = "symbol string, seq long, price double, volume long, event_time timestamp, source string"
+    at = dt.datetime(2026, 6, 8, 9)
+
+    def add(batch_id: int, *rows: tuple[str, int]) -> None:
+        quotes = spark.createDataFrame([(s, seq, float(seq), 1, at, "x") for s, seq in rows], columns)
+        wh.add_batch("stock_latest_prices", with_symbol_bucket(quotes), batch_id)
+
+    def quotes() -> dict[str, int]:
+        return {r.symbol: r.seq for r in wh.read("stock_latest_prices").collect()}
+
+    def files(folder: str) -> set[str]:
+        return {str(p) for p in Path(scratch_dir, folder).rglob("*.parquet")}
+
+    add(0, *[(f"S{i}", i) for i in range(100)])
+    table = files("stock_latest_prices")
+    add(1, ("S1", 200), ("new", 201))
+    add(2, ("S1", 300))
+    add(2, ("S1", 300))  # replayed
+    add(3, ("S2", 1))  # older than what the table has
+    assert files("stock_latest_prices") == table
+    changes = spark.read.parquet(wh.path("_changes/stock_latest_prices"))
+    assert sorted((r.batch_id, r.seq) for r in changes.collect()) == [(1, 200), (1, 201), (2, 300), (3, 1)]
+    expected = {f"S{i}": i for i in range(100)} | {"S1": 300, "new": 201}
+    assert quotes() == expected
+    wh.merge_changes("stock_latest_prices")
+    assert not files("_changes") and quotes() == expected
+    add(MERGE_EVERY - 1, ("S3", 400))
+    assert not files("_changes") and quotes() == expected | {"S3": 400}
+
+
 def _vector_log(spark, data_dir: str) -> None:
     # Made-up ticks for the test: one symbol, the fifth arrives 25 s early
     # for a bar that the watermark has already passed.
