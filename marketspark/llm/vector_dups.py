@@ -1,7 +1,10 @@
 """Near-duplicate embeddings by learned binary codes.
 
 Iterative quantisation learns a rotation under which the signs of a vector's
-components are a balanced binary code that keeps close vectors close. Codes are
+components are a balanced binary code that keeps close vectors close. Signs tell
+the sides of planes through the origin, so a code depends on the direction of a
+vector alone, and how often close ones are parted on their angle, not on what all
+vectors have in common; a common part only makes codes less balanced. Codes are
 cut into short substrings, with one hash table each (multi-index hashing). Two
 vectors that agree in a whole substring meet in its table, where their cosine is
 computed from the original vectors.
@@ -29,21 +32,27 @@ CODE_BITS = 63
 TABLE_BITS = 7
 # Vectors that the rotation is learned on at most; chosen by a hash of their id.
 TRAINING_ROWS = 10_000
+# With fewer components, or fewer vectors for each, learned rotations would all be much the same.
+LEAST_COMPONENTS = 8
+LEAST_VECTORS = 10
 # Vectors of one table entry that a task compares at a time.
 BLOCK = 4096
 
 
-def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """The mean of the vectors, and ``bits`` directions whose signs code a vector.
+def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40) -> np.ndarray:
+    """``bits`` directions whose signs code a vector, learned from vectors of any length.
 
     Starting from a random turn of the principal directions, each round finds the
     rotation that brings the vectors closest to their own signs. Short vectors
-    need several rotations for so many bits.
+    need several rotations for so many bits. Where there is too little to learn
+    from, the random turns are used as they are.
     """
     random = np.random.default_rng(3)
     size = vectors.shape[1]
-    mean = vectors.mean(axis=0)
-    centred = vectors - mean
+    if size < LEAST_COMPONENTS or len(vectors) < LEAST_VECTORS * size:
+        return np.hstack([np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-bits // size))])[:, :bits]
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    centred = vectors - vectors.mean(axis=0)
     principal = np.linalg.svd(centred.T @ centred)[0]
     directions = []
     for _ in range(-(-bits // size)):
@@ -53,12 +62,12 @@ def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40)
             left, _, right = np.linalg.svd(np.where(turned >= 0, 1.0, -1.0).T @ (centred @ principal))
             turn = (left @ right).T
         directions.append(principal @ turn)
-    return mean, np.hstack(directions)[:, :bits]
+    return np.hstack(directions)[:, :bits]
 
 
-def substrings(vectors: np.ndarray, mean: np.ndarray, directions: np.ndarray) -> np.ndarray:
+def substrings(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """The code of each vector, as one small number per table."""
-    bits = (vectors - mean) @ directions >= 0
+    bits = vectors @ directions >= 0
     powers = 1 << np.arange(TABLE_BITS)
     return np.stack([b @ powers[: b.shape[1]] for b in np.split(bits, range(TABLE_BITS, bits.shape[1], TABLE_BITS), axis=1)], axis=1)
 
@@ -126,11 +135,11 @@ def near_duplicates(
     sample = rows.where("same IS NOT NULL").select("id", "vector").orderBy(F.xxhash64("id")).limit(TRAINING_ROWS).toArrow()
     if not sample.num_rows:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    mean, directions = learn_rotation(matrix(sample.column("vector"), size))
+    directions = learn_rotation(matrix(sample.column("vector"), size))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = substrings(matrix(batch.column("vector"), size), mean, directions).astype(np.int32)
+            codes = substrings(matrix(batch.column("vector"), size), directions).astype(np.int32)
             yield batch.append_column("code", pa.array(codes.tolist(), pa.list_(pa.int32())))
 
     kind = rows.schema["vector"].dataType.simpleString()

@@ -62,6 +62,22 @@ def test_close_vectors_are_linked(spark):
     assert vector_dups.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_links_depend_on_directions_alone(spark):
+    # Made up: vectors with a common part, and close ones of other lengths; then two close vectors by themselves.
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(400, 64)) + 0.5
+    scaled = (centres + random.normal(scale=0.1, size=centres.shape)) * np.exp(random.normal(size=(400, 1)))
+    vectors = np.concatenate([centres, centres * 0.1, scaled]).astype(np.float32)
+    for part in (vectors, vectors[[0, 800]]):
+        rows = [(i, v, 0) for i, v in enumerate(part.tolist())]
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+        unit = part / np.linalg.norm(part.astype(float), axis=1, keepdims=True)
+        links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+        found = {r.vec_id: r.n_links for r in vector_dups.near_duplicates(frame).collect()}
+        assert sum(found.values()) == links.sum() > 0
+        assert found == dict(enumerate(links))
+
+
 def test_nearest_vectors(spark):
     frame, rows = _vectors(spark)
     good = _usable(rows)
