@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.frames import prepare, read
-from marketspark.llm.vectors import common_size, matrix, usable
+from marketspark.llm.vectors import by_size, usable
 
 NEAREST = 10
 QUERY_SHARE = 100
@@ -101,16 +101,15 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, id_col:
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the distance
     in double precision; ties go to the smaller id. A query doesn't find rows
-    with its own id. With fewer candidates than k, all are returned. Vectors that
-    are null or zero, hold null or non-finite components, or differ in length
-    from most candidates take no part; nor do rows without an id.
+    with its own id, nor vectors with another number of components. With fewer
+    candidates than k, all are returned. Vectors that are null or zero, or hold
+    null or non-finite components, take no part; nor do rows without an id.
     """
     prepare(candidates.sparkSession)
-    size = common_size(candidates, vector_col)
 
     def usable_rows(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-        return rows.where(usable(F.col("vector"), size) & F.col("id").isNotNull())
+        return rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
 
     queries, candidates = usable_rows(queries), usable_rows(candidates)
     across = 1 + queries.count() // QUERY_BLOCK
@@ -124,9 +123,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, id_col:
     def compare(here: pa.Table, there: pa.Table) -> pa.Table:
         columns = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if here.num_rows and there.num_rows:
-            ids = [t.column("id").to_numpy() for t in (here, there)]
-            vectors = [matrix(t.column("vector"), size) for t in (here, there)]
-            columns += nearest_in_tile(ids[0], vectors[0], ids[1], vectors[1], k)
+            query_ids, ids = (t.column("id").to_numpy() for t in (here, there))
+            others = by_size(there.column("vector"))
+            for size, (rows, vectors) in by_size(here.column("vector")).items():
+                if size in others:
+                    candidate_rows, candidate_vectors = others[size]
+                    columns += nearest_in_tile(query_ids[rows], vectors, ids[candidate_rows], candidate_vectors, k)
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*columns)], ["query_id", "vec_id", "score"])
 
     found = left.groupBy("tile").cogroup(right.groupBy("tile")).applyInArrow(compare, _FOUND)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketspark.llm.components import connected_components
 from marketspark.llm.frames import prepare, read, stored
 from marketspark.llm.groups import runs, spanning_links, tiles
-from marketspark.llm.vectors import common_size, matrix, usable
+from marketspark.llm.vectors import by_size, usable
 
 COSINE = 0.98
 CODE_BITS = 63
@@ -72,24 +72,27 @@ def substrings(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
     return np.stack([b @ powers[: b.shape[1]] for b in np.split(bits, range(TABLE_BITS, bits.shape[1], TABLE_BITS), axis=1)], axis=1)
 
 
-def _compare(size: int, cosine: float):
+def _compare(cosine: float):
     """Reads tiles of vectors; gives each one's number of links, and links that join all that are close."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, begins, ends in runs(batches):
             nodes, copies, side, number = (table.column(c).to_numpy() for c in ("node", "copies", "side", "table"))
-            codes = matrix(table.column("code"), table.column("code")[0].as_py().__len__())
-            vectors = matrix(table.column("vector"), size)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            [(_, codes)] = by_size(table.column("code")).values()
+            sizes, place, matrices = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64), {}
+            for size, (rows, vectors) in by_size(table.column("vector")).items():
+                vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+                sizes[rows], place[rows], matrices[size] = size, np.arange(len(rows)), vectors
             out = [[], [], []]
             for i, j in zip(begins, ends):
                 across = side[i:j].any()
                 here = i + (np.flatnonzero(side[i:j] == 0) if across else np.arange(j - i))
                 there = i + np.flatnonzero(side[i:j] == 1) if across else here
                 earlier = codes[:, : number[i]]
+                vectors = matrices[sizes[i]]
                 found = [], []
                 for k in range(0, len(here), 1024):
-                    a, b = np.nonzero(vectors[here[k : k + 1024]] @ vectors[there].T >= cosine)
+                    a, b = np.nonzero(vectors[place[here[k : k + 1024]]] @ vectors[place[there]].T >= cosine)
                     a, b = here[k + a], there[b]
                     new = (a != b) & ~(earlier[a] == earlier[b]).any(axis=1)  # else an earlier table has counted it
                     found[0].append(a[new])
@@ -117,15 +120,14 @@ def near_duplicates(
     Returns ``id_col``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is
     the vector's own). Equal vectors are compared once and counted as often as
-    they occur. Vectors link with nothing if their label is null, if they are
-    null or zero, hold null or non-finite components, or differ in length from
-    most others. Ids are integers; rows with a null id aren't linked. Other
+    they occur. Vectors link only with those of as many components, and with
+    nothing if their label is null, if they are null or zero, or hold null or
+    non-finite components. Ids are integers; rows with a null id aren't linked. Other
     columns are left aside.
     """
     spark = prepare(rows.sparkSession)
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
-    size = common_size(rows, "vector")
-    linked = usable(F.col("vector"), size) & F.col("label").isNotNull() & F.col("id").isNotNull()
+    linked = usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull()
     rows = rows.withColumn("same", F.when(linked, F.xxhash64("label", "vector")))
     classes = (
         rows.where("same IS NOT NULL")
@@ -135,11 +137,15 @@ def near_duplicates(
     sample = rows.where("same IS NOT NULL").select("id", "vector").orderBy(F.xxhash64("id")).limit(TRAINING_ROWS).toArrow()
     if not sample.num_rows:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    directions = learn_rotation(matrix(sample.column("vector"), size))
+    rotations = {size: learn_rotation(vectors) for size, (_, vectors) in by_size(sample.column("vector")).items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = substrings(matrix(batch.column("vector"), size), directions).astype(np.int32)
+            codes = np.zeros((batch.num_rows, -(-CODE_BITS // TABLE_BITS)), np.int32)
+            for size, (rows, vectors) in by_size(batch.column("vector")).items():
+                if size not in rotations:  # too rare for the sample; every task makes the same random turns
+                    rotations[size] = learn_rotation(vectors[:0])
+                codes[rows] = substrings(vectors, rotations[size])
             yield batch.append_column("code", pa.array(codes.tolist(), pa.list_(pa.int32())))
 
     kind = rows.schema["vector"].dataType.simpleString()
@@ -148,12 +154,12 @@ def near_duplicates(
         classes.mapInArrow(encode, f"same long, node long, copies long, vector {kind}, label {label}, code array<int>"), "vector-codes"
     )
     postings = coded.select("node", "copies", "vector", "label", "code", F.posexplode("code").alias("table", "bits")).select(
-        "node", "copies", "vector", "code", "table", F.xxhash64("label", "table", "bits").alias("entry")
+        "node", "copies", "vector", "code", "table", F.xxhash64("label", F.size("vector"), "table", "bits").alias("entry")
     )
     compared = stored(
         tiles(postings, "entry", "node", BLOCK)
         .select("tile", "side", "node", "copies", "table", "code", "vector")
-        .mapInArrow(_compare(size, cosine), "node long, joined long, links long"),
+        .mapInArrow(_compare(cosine), "node long, joined long, links long"),
         "vector-links",
     )
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))

@@ -4,29 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def usable(vector: Column, size: int | None = None) -> Column:
-    """True for a vector that has a direction: all components finite, not all zero.
-
-    With ``size``, vectors of another length aren't usable.
-    """
+def usable(vector: Column) -> Column:
+    """True for a vector that has a direction: all components finite, not all zero."""
     number = lambda x: x.cast("double")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) != float("inf")))
-    fits = finite & F.exists(vector, lambda x: x != 0)
-    return F.coalesce(fits & (F.size(vector) == size) if size is not None else fits, F.lit(False))
-
-
-def common_size(vectors: DataFrame, column: str) -> int:
-    """The most frequent length of the vectors; of equals the greatest. 0 if there are none."""
-    sizes = vectors.where(usable(F.col(column))).groupBy(F.size(column).alias("size")).count()
-    row = sizes.orderBy(F.desc("count"), F.desc("size")).first()
-    return row["size"] if row else 0
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
-    """A column of vectors of equal length as a matrix in double precision."""
+def by_size(column: pa.ChunkedArray | pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each number of components, the rows that have it and their vectors as a matrix in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), size)
+    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    found = {}
+    for size in np.unique(sizes).tolist():
+        rows = np.flatnonzero(sizes == size)
+        part = column if len(rows) == len(column) else column.take(pa.array(rows))
+        found[size] = rows, part.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), size)
+    return found

@@ -93,6 +93,26 @@ def test_nearest_vectors(spark):
         assert np.allclose([x[2] for x in got[i]], [s for s, _ in best])
 
 
+def test_vectors_of_every_size_are_compared(spark):
+    # Made up: vectors of three sizes, each of them twice.
+    random = np.random.default_rng(5)
+    vectors = [v for size, n in ((16, 30), (24, 20), (5, 3)) for v in np.repeat(random.normal(size=(n, size)), 2, axis=0)]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(3)
+    links, nearest = {}, {}
+    for i, v in enumerate(vectors):
+        others = [(j, w) for j, w in enumerate(vectors) if j != i and len(w) == len(v)]
+        links[i] = sum(v @ w >= 0.98 * np.linalg.norm(v) * np.linalg.norm(w) for _, w in others)
+        nearest[i] = [j for _, j in sorted((float(np.sqrt(((v - w) ** 2).sum())), j) for j, w in others)[:7]]
+    found = {}
+    for r in neighbours.nearest(frame, frame, k=7).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    linked = {r.vec_id: r.n_links for r in vector_dups.near_duplicates(frame).collect()}
+    assert (sum(linked.values()), len(found)) == (sum(links.values()), len(vectors))
+    assert linked == links
+    assert found == nearest
+
+
 def test_products_of_rounded_vectors_are_within_their_bounds():
     random = np.random.default_rng(1)
     a, b = random.normal(size=(20, 1500)), random.normal(size=(30, 1500))
