@@ -12,7 +12,8 @@ equal short ones, so a long window is repeated only if its short one is.
 Hashes are dealt to buckets, with the hashes of many documents packed in one row.
 A task that meets a window twice answers for the later one itself and sends only
 the first one on, so a passage that is in every third document weighs no more than
-the number of tasks.
+the number of tasks. Only texts that share an id, with the passage at the same
+position, are all sent on.
 """
 
 from __future__ import annotations
@@ -117,6 +118,12 @@ def _deal(chunk: list[tuple[np.ndarray, ...]], keys: list[tuple[int, int]], buck
     if len(hit):
         hit.sort()
         yield _pack(int(table[document[hit[0]], 1]) % buckets, None, document[hit], position[hit], table)
+    if last:  # Other texts may share the first one's id and position; each has to be answered.
+        tied = np.ones(len(hashes), bool)
+        tied[hit] = tied[first] = False
+        tied = np.flatnonzero(tied)
+        order, new = _documents(hashes[tied], table[document[tied], 1])
+        first = np.concatenate([first, tied[order[new]]])
     first.sort()
     bucket = (hashes[first] % np.uint64(buckets)).astype(np.int64)
     for number, part in _by_bucket(bucket):

@@ -89,6 +89,16 @@ def test_repeated_passages_are_cut(spark, window):
     assert all(r.text == texts[r[0]] for r in rows if not r.removed)
 
 
+def test_repeats_in_texts_without_id_are_cut_in_every_partition(spark):
+    # Made up: a passage of nine words that a document with an id has first.
+    passage = " ".join(f"p{i}" for i in range(9))
+    rows = [(1, f"{passage} first"), *((i, f"filler{i}") for i in range(2, 5)), *((None, f"{passage} end{i}") for i in range(4))]
+    for partitions in (1, 2, 8):
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), "doc_id long, text string")
+        kept = [r.text for r in substring_dedup.remove_repeats(docs, 9).where("row.doc_id IS NULL").collect()]
+        assert sorted(kept) == [f"end{i}" for i in range(4)], partitions
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": 900, "b": 100, None: 50}
     rows = [(f"{s}{i}", "word " * 10, s) for s, n in sizes.items() for i in range(n)]
