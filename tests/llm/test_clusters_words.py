@@ -75,7 +75,7 @@ TEXTS += ["\x00\x01 \x7f", "word " * 3000, "x" * 50_000, " " * 5000, "rare words
 def test_token_counts_equal_those_of_whole_texts(spark, frequent):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL)
     numbers = random.Random(6)
-    texts = TEXTS + ["".join(numbers.choices("ab ▁\n.é1", k=60)) for _ in range(100)]
+    texts = TEXTS + ["".join(numbers.choices("ab ▁\n.é1²'", k=60)) for _ in range(100)]
     rows = [(i % 90 or None, t, i) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, n_tokens int").repartition(3)
     whole = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -85,6 +85,15 @@ def test_token_counts_equal_those_of_whole_texts(spark, frequent):
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
+def test_pieces_are_the_same_for_any_split():
+    encoder, finest = token_counts.model(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL))
+    assert finest is token_counts.SPLITS[0]
+    for text in filter(None, TEXTS):
+        for split in token_counts.SPLITS:
+            found = token_counts.pre_tokens(text.encode(), split)
+            assert sum(token_counts.count_pieces(t, encoder) for t in found) == len(encoder.encode(text))
+
+
 def test_words_of_texts(spark):
     texts = [None, "", "Éclair éclair ECLAIRS eclairs1eclairs", "short Eclairs ×÷×÷×÷", "x" * 70_000]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
