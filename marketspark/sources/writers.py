@@ -24,6 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# An empty file in the folder of a table whose first write has ended.
+WRITTEN = "_WRITTEN"
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -37,10 +40,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table's first write has ended.
 
-    Spark leaves a marker when a write succeeds. Without it, the folder is what
-    a killed first write left behind, and the next write starts afresh.
+    ``overwrite`` leaves a marker when a write succeeds; Spark's own may be
+    switched off on a cluster. Without one, the folder is what a killed first
+    write left behind, and the next write starts afresh.
     """
-    return path_exists(spark, f"{path}/_SUCCESS")
+    return path_exists(spark, f"{path}/{WRITTEN}") or path_exists(spark, f"{path}/_SUCCESS")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -65,6 +69,9 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark = df.sparkSession
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{WRITTEN}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition_by: Sequence[str]) -> None:
@@ -79,7 +86,13 @@ def overwrite_partitions(df: DataFrame, path: str, schema: StructType, partition
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows; insert-only dimension loads pass only absent rows here."""
+    """Append rows; insert-only dimension loads pass only absent rows here.
+
+    A table that doesn't exist yet is written afresh, without what a killed first write may have left.
+    """
+    if not table_exists(df.sparkSession, path):
+        overwrite(df, path, partition_by)
+        return
     writer = _rebalanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -184,8 +197,8 @@ def upsert(
     merged_path = f"{run}/merged"
     overwrite(merge(old, staged).select(*schema.fieldNames()), merged_path, partition_by)
     merged = spark.read.schema(schema).parquet(merged_path).select(*schema.fieldNames())
-    writer = _rebalanced(merged, partition_by).write.mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+        overwrite_partitions(merged, path, schema, partition_by)
+    else:
+        overwrite(merged, path)
     _remove_tree(spark, run)

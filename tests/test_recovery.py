@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from marketspark import session
 from marketspark.operators import market
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans import board, forecast, news, prices
+from marketspark.plans import board, directory, forecast, news, prices
 from marketspark.sources import writers
 from marketspark.sources.warehouse import Warehouse
 from marketspark.streaming import ingest
@@ -33,6 +34,42 @@ def test_retry_after_a_killed_first_write(spark, sf001, scratch_dir, job, table)
     assert retried == spark_rows(job(spark, sf001, store=f"{scratch_dir}/clean"))
 
 
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (directory.load_sectors, "dim_sector"),
+        (directory.load_companies, "dim_company"),
+        (directory.load_stocks, "dim_stock"),
+        (directory.load_dates, "dim_date"),
+        (directory.load_news_sources, "dim_news_source"),
+    ],
+)
+def test_dimension_rows_of_a_killed_first_write_are_replaced(spark, sf001, scratch_dir, job, table):
+    clean = spark_rows(job(spark, sf001, store=f"{scratch_dir}/clean"))
+    # What a killed write leaves: some of its files, and no marker.
+    os.makedirs(f"{scratch_dir}/retried/{table}/_temporary/0")
+    for name in os.listdir(f"{scratch_dir}/clean/{table}"):
+        if name.startswith("part-"):
+            shutil.copy(f"{scratch_dir}/clean/{table}/{name}", f"{scratch_dir}/retried/{table}/{name}")
+    for _ in range(2):
+        assert spark_rows(job(spark, sf001, store=f"{scratch_dir}/retried")) == clean
+
+
+def test_loads_without_success_markers(spark, sf001, scratch_dir):
+    expected = spark_rows(prices.load_daily_facts(spark, sf001, store=f"{scratch_dir}/marked"))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        assert spark_rows(prices.load_daily_facts(spark, sf001, store=f"{scratch_dir}/unmarked")) == expected
+        rows, path = spark.range(10), f"{scratch_dir}/numbers"
+        merge = writers.replace_keeping(["id"])
+        for part in (rows, rows.select(F.col("id") + 10)):
+            writers.upsert(spark, part.toDF("id"), path, rows.schema, merge)
+        assert writers.read_or_empty(spark, path, rows.schema).count() == 20
+    finally:
+        hadoop.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
 def test_unreadable_table_is_an_error(spark, sf001, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     os.makedirs(wh.path("dim_sector"))
@@ -122,8 +159,6 @@ def test_cluster_needs_a_shared_folder():
 
 
 def test_dimension_loads_keep_their_ids(spark, sf001, scratch_dir):
-    from marketspark.plans import directory
-
     for job in (directory.load_companies, directory.load_news_sources, directory.resolve_stock_ids):
         first = spark_rows(job(spark, sf001, store=scratch_dir))
         assert first and spark_rows(job(spark, sf001, store=scratch_dir)) == first
