@@ -133,3 +133,54 @@ def sector_movers(rows: DataFrame, known: DataFrame) -> DataFrame:
         F.min_by("symbol", best_key).alias("best_symbol"),
         F.min_by("symbol", worst_key).alias("worst_symbol"),
     )
+
+
+def market_rollup(daily: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per date, how the market, each exchange and each sector did, in one pass over the facts.
+
+    ``stocks`` has symbol, exchange and sector of the stocks that count.
+    """
+    rows = daily.join(stocks.select("symbol", "exchange", "sector"), "symbol")
+    rows = rows.withColumn("change", percent_change(F.col("close_price"), F.col("open_price")))
+    date, exchange, sector = (F.col(c) for c in ("price_date", "exchange", "sector"))
+    level = (
+        F.when(F.grouping("exchange") == 0, "exchange").when(F.grouping("sector") == 0, "sector").otherwise("market")
+    )
+    grouped = rows.groupingSets([[date], [date, exchange], [date, sector]], date, exchange, sector).agg(
+        level.alias("level"),
+        F.count("*").alias("stocks"),
+        F.count_if(F.col("change") > 0).alias("rising"),
+        F.count_if(F.col("change") < 0).alias("falling"),
+        F.avg("change").alias("mean_change_percent"),
+        F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+    )
+    figures = ("stocks", "rising", "falling", "mean_change_percent", "volume")
+    return grouped.select("price_date", "level", F.coalesce("exchange", "sector", F.lit("all")).alias("group_name"), *figures)
+
+
+def trading_gaps(daily: DataFrame, known: DataFrame) -> DataFrame:
+    """The runs of market dates on which a known stock that has traded before has no facts.
+
+    Market dates are numbered once; a stock misses as many as lie between the
+    numbers of two of its dates, so no stock is paired with dates it lacks. The
+    numbering passes one row per market date through a task.
+    """
+    calendar = Window.orderBy("price_date")
+    dates = daily.select("price_date").distinct().select(
+        "price_date",
+        F.row_number().over(calendar).alias("number"),
+        F.lag("price_date").over(calendar).alias("date_before"),
+        F.lead("price_date").over(calendar).alias("date_after"),
+    )
+    last = dates.agg(F.max(F.struct("number", "price_date")).alias("last")).select("last.*")
+    newest, newest_number = last.select("price_date").scalar(), last.select("number").scalar()
+    traded = daily.join(known.select("symbol"), "symbol", "left_semi").select("symbol", "price_date").distinct()
+    own = Window.partitionBy("symbol").orderBy("price_date")
+    rows = traded.join(dates, "price_date").select(
+        "symbol",
+        F.col("date_after").alias("first_missed"),
+        F.coalesce(F.lead("date_before").over(own), newest).alias("last_missed"),
+        (F.coalesce(F.lead("number").over(own), newest_number + 1) - F.col("number") - 1).cast("long").alias("missed_dates"),
+        F.lead("price_date").over(own).alias("resumed_on"),
+    )
+    return rows.where("missed_dates > 0")

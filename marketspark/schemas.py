@@ -108,6 +108,13 @@ NEWS_FACTS = _schema(
     ("created_at", TimestampType()),
 )
 
+COMPANY_REPORTS = _schema(
+    ("report_id", LongType()),
+    ("published_at", TimestampType()),
+    ("title", StringType()),
+    ("body", StringType()),
+)
+
 INPUT_TABLES = {
     "tick_log": TICK_LOG,
     "minute_bars": MINUTE_BARS,
@@ -118,6 +125,7 @@ INPUT_TABLES = {
     "daily_prices": DAILY_PRICES,
     "predictions": PREDICTIONS,
     "news_facts": NEWS_FACTS,
+    "company_reports": COMPANY_REPORTS,
 }
 
 # Typed ticks after decoding; seq is the log offset (arrival order).

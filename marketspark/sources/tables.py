@@ -59,6 +59,9 @@ class MarketData:
     def news_facts(self) -> DataFrame:
         return self._read("news_facts")
 
+    def company_reports(self) -> DataFrame:
+        return self._read("company_reports")
+
 
 def read_jdbc_table(
     spark: SparkSession, url: str, table: str, properties: dict[str, str], column: str, low: int, high: int, parts: int

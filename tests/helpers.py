@@ -19,6 +19,7 @@ TABLES = (
     "daily_prices",
     "predictions",
     "news_facts",
+    "company_reports",
 )
 
 
