@@ -124,28 +124,19 @@ def market_breadth(stocks: DataFrame, board: DataFrame, query: str = "", sector:
     )
 
 
-def volume_leaders(stocks: DataFrame, live: DataFrame) -> DataFrame:
+def volume_leaders(stocks: DataFrame, quotes: DataFrame) -> DataFrame:
     """The eight live stocks with the largest last-tick volume and their share.
 
     The share is of all quotes, listed or not; equal volumes go by the display
-    order. There is one narrow row per symbol here, so one task ranks them.
+    order. ``quotes`` is read twice: each task passes on a partial sum, and its
+    own eight largest.
     """
     vol = F.coalesce(F.col("volume"), F.lit(0)).cast("bigint")
-    rank = F.row_number().over(Window.orderBy(F.col("_key").isNull(), vol.desc(), "_key"))
-    listed = stocks.select("symbol", display_key().alias("_key"))
-    quotes = live.select("symbol", "volume").join(listed, "symbol", "left")
-    total = F.coalesce(F.sum("volume").over(Window.partitionBy()), F.lit(0))
-    return (
-        quotes.withColumn("_total", total)
-        .withColumn("rank", rank.cast("int"))
-        .where((F.col("rank") <= LEADER_COUNT) & F.col("_key").isNotNull())
-        .select(
-            "rank",
-            "symbol",
-            vol.alias("volume"),
-            (vol / F.greatest(F.col("_total"), F.lit(1))).cast("double").alias("volume_share"),
-        )
-    )
+    total = quotes.select(F.greatest(F.coalesce(F.sum("volume"), F.lit(0)), F.lit(1))).scalar()
+    rank = F.row_number().over(Window.orderBy(vol.desc(), "_key"))
+    listed = quotes.join(stocks.select("symbol", display_key().alias("_key")), "symbol")
+    leaders = listed.withColumn("rank", rank.cast("int")).where(F.col("rank") <= LEADER_COUNT)
+    return leaders.select("rank", "symbol", vol.alias("volume"), (vol / total).cast("double").alias("volume_share"))
 
 
 def latest_price(requested: DataFrame, quotes: DataFrame) -> DataFrame:

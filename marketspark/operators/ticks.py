@@ -7,6 +7,8 @@ bar and the symbol's quote), never an unordered first/last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -132,7 +134,7 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _bars(ticks: DataFrame, first: Column, last: Column) -> DataFrame:
+def _bars(ticks: DataFrame, first: Column, last: Column, *more: Column) -> DataFrame:
     start = F.date_trunc("minute", F.col("event_time"))
     return (
         ticks.groupBy("symbol", start.alias("window_start"))
@@ -143,21 +145,64 @@ def _bars(ticks: DataFrame, first: Column, last: Column) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max_by("price", last).alias("close_price"),
             F.sum("volume").alias("volume"),
-            F.count("*").alias("n_ticks"),
+            *more,
         )
         .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 MINUTE"))
-        .select(*BAR_COLUMNS, "n_ticks")
     )
 
 
 def ohlcv_1m(ticks: DataFrame) -> DataFrame:
     """One-minute bars per symbol; open and close follow arrival order."""
-    return counted_ohlcv_1m(ticks).select(*BAR_COLUMNS)
+    return _bars(ticks, F.col("seq"), F.col("seq")).select(*BAR_COLUMNS)
+
+
+PARTIAL_BAR_COLUMNS = (*BAR_COLUMNS, "first_seq", "last_seq", "n_ticks")
+
+
+def partial_bars(ticks: DataFrame) -> DataFrame:
+    """Bars of some of the ticks, with what it takes to merge them with the bars of others."""
+    more = (F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("n_ticks"))
+    return _bars(ticks, F.col("seq"), F.col("seq"), *more).select(*PARTIAL_BAR_COLUMNS)
+
+
+def merge_bars(parts: DataFrame) -> DataFrame:
+    """Whole bars from the partial bars of one or more streams (column ``stream``).
+
+    Each stream has read the log on its own, so of their bars for a minute, the
+    one with the most ticks counts.
+    """
+    values = BAR_COLUMNS[1:2] + BAR_COLUMNS[3:]
+    by_stream = parts.groupBy("stream", "symbol", "window_start").agg(
+        F.min_by("event_date", "first_seq").alias("event_date"),
+        F.max("window_end").alias("window_end"),
+        F.min_by("open_price", "first_seq").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "last_seq").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_ticks").alias("n_ticks"),
+    )
+    whole = by_stream.groupBy("symbol", "window_start").agg(F.max_by(F.struct(*values), "n_ticks").alias("_bar"))
+    return whole.select("symbol", "window_start", "_bar.*").select(*BAR_COLUMNS)
 
 
-def counted_ohlcv_1m(ticks: DataFrame) -> DataFrame:
-    """The bars of ohlcv_1m with ``n_ticks``, which grows whenever a bar changes."""
-    return _bars(ticks, F.col("seq"), F.col("seq"))
+def continue_bars(stored: DataFrame, later: DataFrame) -> DataFrame:
+    """Stored bars that go on with the bars of later ticks. A missing volume of either counts as 0."""
+    part = lambda bars, order: bars.select(*BAR_COLUMNS).withColumn("_order", F.lit(order))
+    return (
+        part(stored, 0)
+        .unionByName(part(later, 1))
+        .groupBy("symbol", "event_date", "window_start")
+        .agg(
+            F.max("window_end").alias("window_end"),
+            F.min_by("open_price", "_order").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "_order").alias("close_price"),
+            F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        )
+        .select(*BAR_COLUMNS)
+    )
 
 
 def ohlcv_1m_event_time(ticks: DataFrame) -> DataFrame:
@@ -176,6 +221,12 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
     )
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """Per key, the row with the largest ``order``."""
+    others = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_row")).select(*keys, "_row.*")
+
+
 def latest_with_seq(ticks: DataFrame) -> DataFrame:
     """latest_prices plus the winning seq, for merges across batches."""
     return ticks.groupBy("symbol").agg(

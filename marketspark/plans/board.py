@@ -10,63 +10,70 @@ from marketspark.functions.expressions import clamp_limit
 from marketspark.operators import board as board_ops
 from marketspark.operators import directory as dir_ops
 from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, micro_units_sql, rounded_ratio_sql
+from marketspark.plans.common import (
+    KNOWN_STOCKS_SQL,
+    current_quotes,
+    decoded,
+    inputs,
+    maintained,
+    micro_units_sql,
+    rounded_ratio_sql,
+    written,
+)
 from marketspark.plans.directory import directory
 from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources.tables import MarketData
-from marketspark.sources.warehouse import Warehouse
 
 
-def _live(data: MarketData):
+def _live(data: MarketData) -> tuple[DataFrame, DataFrame]:
+    """The directory, and each symbol's quote with its last prices."""
+    wh = maintained(data, "stock_latest_prices", "price_history_rows")
+    if wh:
+        history = tick_ops.collect_history(wh.read("price_history_rows")).select("symbol", "prices")
+        return directory(data), current_quotes(data).join(history, "symbol")
     return directory(data), tick_ops.live_state(decoded(data))
 
 
-def live_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return board_ops.live_board(*_live(inputs(spark, data_dir)))
+def live_board(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return board_ops.live_board(*_live(inputs(spark, data_dir, store)))
 
 
-def history_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return board_ops.history_change(*_live(inputs(spark, data_dir)))
+def history_change(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return board_ops.history_change(*_live(inputs(spark, data_dir, store)))
 
 
-def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = inputs(spark, data_dir)
-    return board_ops.market_summary(directory(data), tick_ops.latest_prices(decoded(data)))
+def market_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
+    return board_ops.market_summary(directory(data), current_quotes(data))
 
 
-def market_breadth(spark: SparkSession, data_dir: str, query: str = "", sector: str = dir_ops.ALL_SECTORS) -> DataFrame:
-    stocks, live = _live(inputs(spark, data_dir))
+def market_breadth(
+    spark: SparkSession, data_dir: str, query: str = "", sector: str = dir_ops.ALL_SECTORS, store: str | None = None
+) -> DataFrame:
+    stocks, live = _live(inputs(spark, data_dir, store))
     return board_ops.market_breadth(stocks, board_ops.live_board(stocks, live), query, sector)
 
 
-def volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    stocks, live = _live(inputs(spark, data_dir))
-    return board_ops.volume_leaders(stocks, live)
-
-
-def _quotes(data: MarketData, store: str | None) -> DataFrame:
-    """Current quotes: the table that the stream maintains in ``store``, else built from the log."""
-    maintained = Warehouse(data.spark, store) if store else None
-    if maintained and maintained.exists("stock_latest_prices"):
-        return maintained.read("stock_latest_prices").select(*tick_ops.QUOTE_COLUMNS)
-    return tick_ops.latest_prices(decoded(data))
+def volume_leaders(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    data = inputs(spark, data_dir, store)
+    quotes = written(current_quotes(data).select("symbol", "volume"), "quotes")
+    return board_ops.volume_leaders(directory(data), quotes)
 
 
 def latest_price(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, store: str | None = None
 ) -> DataFrame:
     """Quotes of requested symbols; by default every directory symbol."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     if symbols is None:
         requested = directory(data).select("symbol")
     else:
         requested = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    return board_ops.latest_price(requested, _quotes(data, store))
+    return board_ops.latest_price(requested, current_quotes(data))
 
 
 def list_latest(spark: SparkSession, data_dir: str, k: int | None = None, store: str | None = None) -> DataFrame:
-    data = inputs(spark, data_dir)
-    return board_ops.list_latest(_quotes(data, store), clamp_limit(k, 200, 500))
+    return board_ops.list_latest(current_quotes(inputs(spark, data_dir, store)), clamp_limit(k, 200, 500))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

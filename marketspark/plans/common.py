@@ -11,6 +11,7 @@ from marketspark.operators import dimensions, ticks
 from marketspark.session import configure, run_dir
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import MaintainedData, Warehouse
+from marketspark.sources.writers import overwrite
 
 
 def inputs(spark: SparkSession, data_dir: str, store: str | None = None) -> MarketData:
@@ -23,6 +24,13 @@ def warehouse(spark: SparkSession, root: str | None, job: str) -> Warehouse:
     return Warehouse(spark, root or run_dir(spark, job))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that are read more than once to the shared folder, so they are worked out once."""
+    path = run_dir(df.sparkSession, name)
+    overwrite(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scalar(df: DataFrame):
     """Collect the single value of a one-row, one-column aggregate."""
     row = df.first()
@@ -58,6 +66,20 @@ def decoded(data: MarketData) -> DataFrame:
     return ticks.decode_ticks(data.tick_log())
 
 
+def maintained(data: MarketData, *tables: str) -> Warehouse | None:
+    """The store that the inputs are read from, if a stream keeps these tables there."""
+    wh = data.warehouse if isinstance(data, MaintainedData) else None
+    return wh if wh and all(map(wh.exists, tables)) else None
+
+
+def current_quotes(data: MarketData) -> DataFrame:
+    """Current quotes: the table that a stream maintains, else built from the log."""
+    wh = maintained(data, "stock_latest_prices")
+    if wh:
+        return wh.read("stock_latest_prices").select(*ticks.QUOTE_COLUMNS)
+    return ticks.latest_prices(decoded(data))
+
+
 def known(data: MarketData) -> DataFrame:
     """Listed stocks whose sector resolves: the warehouse's known stocks."""
     return dimensions.known_listings(data.listings(), data.sector_list())

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import dimensions as dim
 from marketspark.operators import directory as dir_ops
-from marketspark.operators import ticks as tick_ops
-from marketspark.plans.common import KNOWN_STOCKS_SQL, decoded, inputs, known, newest, run_time, warehouse
+from marketspark.plans.common import KNOWN_STOCKS_SQL, current_quotes, inputs, known, newest, run_time, warehouse
 from marketspark.plans.ticks import DECODED_MESSAGES_SQL
 from marketspark.sources.tables import MarketData
 from marketspark.sources.warehouse import Warehouse
@@ -119,30 +118,34 @@ def directory(data: MarketData) -> DataFrame:
     return dir_ops.directory(known(data))
 
 
-def list_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dir_ops.list_stocks(directory(inputs(spark, data_dir)))
+def list_stocks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return dir_ops.list_stocks(directory(inputs(spark, data_dir, store)))
 
 
-def stock_profile(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
+def stock_profile(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None, store: str | None = None
+) -> DataFrame:
     """Profiles of requested symbols; by default every symbol seen in ticks."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     if symbols is None:
-        requested = tick_ops.latest_prices(decoded(data)).select("symbol")
+        requested = current_quotes(data).select("symbol")
     else:
         requested = data.spark.createDataFrame([(s,) for s in symbols], "symbol string")
     return dir_ops.stock_profile(directory(data), requested)
 
 
-def display_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dir_ops.display_order(directory(inputs(spark, data_dir)))
+def display_order(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return dir_ops.display_order(directory(inputs(spark, data_dir, store)))
 
 
-def search_stocks(spark: SparkSession, data_dir: str, query: str = "", sector: str = dir_ops.ALL_SECTORS) -> DataFrame:
-    return dir_ops.search_stocks(directory(inputs(spark, data_dir)), query, sector)
+def search_stocks(
+    spark: SparkSession, data_dir: str, query: str = "", sector: str = dir_ops.ALL_SECTORS, store: str | None = None
+) -> DataFrame:
+    return dir_ops.search_stocks(directory(inputs(spark, data_dir, store)), query, sector)
 
 
-def list_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dir_ops.list_sectors(directory(inputs(spark, data_dir)))
+def list_sectors(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return dir_ops.list_sectors(directory(inputs(spark, data_dir, store)))
 
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.

@@ -13,11 +13,10 @@ from marketspark.functions.expressions import clamp_limit, parse_list
 from marketspark.operators import bars as bar_ops
 from marketspark.operators import dimensions as dim
 from marketspark.operators import market
-from marketspark.operators import ticks as tick_ops
 from marketspark.plans.common import (
     KNOWN_STOCKS_SQL,
     as_date,
-    decoded,
+    current_quotes,
     inputs,
     known,
     newest,
@@ -42,28 +41,37 @@ def _bar_date(data: MarketData, day) -> dt.date | None:
     return as_date(day) if day is not None else newest(data.minute_bars(), "event_date")
 
 
-def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bar_ops.daily_ohlcv(inputs(spark, data_dir).minute_bars())
+def daily_ohlcv(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return bar_ops.daily_ohlcv(inputs(spark, data_dir, store).minute_bars())
 
 
-def scan_day_bars(spark: SparkSession, data_dir: str, day=None, symbols: str | None = None) -> DataFrame:
+def scan_day_bars(
+    spark: SparkSession, data_dir: str, day=None, symbols: str | None = None, store: str | None = None
+) -> DataFrame:
     """Every stored bar of bar date ``day`` (default: the newest), oldest first."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     universe = None if symbols is None else parse_list(symbols)
     return bar_ops.scan_day_bars(data.minute_bars(), _bar_date(data, day), universe)
 
 
 def intraday_bars(
-    spark: SparkSession, data_dir: str, day=None, k: int | None = None, symbols: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day=None,
+    k: int | None = None,
+    symbols: Sequence[str] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     wanted = None if symbols is None else [s.upper() for s in symbols]
     return bar_ops.intraday_bars(data.minute_bars(), _bar_date(data, day), clamp_limit(k, 120, 500), wanted)
 
 
-def restrict_universe(spark: SparkSession, data_dir: str, symbols: str = " kxq, ZVB,,abcd ") -> DataFrame:
+def restrict_universe(
+    spark: SparkSession, data_dir: str, symbols: str = " kxq, ZVB,,abcd ", store: str | None = None
+) -> DataFrame:
     """Stored bars of a configured symbol list given as settings text."""
-    data = inputs(spark, data_dir)
+    data = inputs(spark, data_dir, store)
     return bar_ops.restrict_symbols(data.minute_bars(), parse_list(symbols))
 
 
@@ -72,21 +80,20 @@ def _live_inputs(data: MarketData, day, stamp):
     d = _bar_date(data, day)
     if stamp is None:
         stamp = scalar(bars.where(F.col("event_date") == F.lit(d)).select(F.max("window_end")))
-    quotes = tick_ops.latest_prices(decoded(data))
-    return bars, quotes, d, stamp
+    return bars, current_quotes(data), d, stamp
 
 
-def append_live_bar(spark: SparkSession, data_dir: str, day=None, stamp=None) -> DataFrame:
+def append_live_bar(spark: SparkSession, data_dir: str, day=None, stamp=None, store: str | None = None) -> DataFrame:
     """Bar series of ``day`` plus live bars stamped ``stamp``.
 
     Defaults: the newest bar date, stamped at the end of its last bar.
     """
-    bars, quotes, d, t = _live_inputs(inputs(spark, data_dir), day, stamp)
+    bars, quotes, d, t = _live_inputs(inputs(spark, data_dir, store), day, stamp)
     return bar_ops.append_live_bar(bars, quotes, d, t)
 
 
-def intraday_trend(spark: SparkSession, data_dir: str, day=None, stamp=None) -> DataFrame:
-    bars, quotes, d, t = _live_inputs(inputs(spark, data_dir), day, stamp)
+def intraday_trend(spark: SparkSession, data_dir: str, day=None, stamp=None, store: str | None = None) -> DataFrame:
+    bars, quotes, d, t = _live_inputs(inputs(spark, data_dir, store), day, stamp)
     return bar_ops.intraday_trend(bar_ops.append_live_bar(bars, quotes, d, t))
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from marketspark.operators import market
 from marketspark.operators.directory import directory
 from marketspark.plans import forecast, news, prices
-from marketspark.plans.common import KNOWN_STOCKS_SQL, inputs, known, newest, run_time
+from marketspark.plans.common import KNOWN_STOCKS_SQL, inputs, known, newest, run_time, written
 from marketspark.plans.directory import seed_listings
 from marketspark.plans.ticks import MINUTE_BARS_FROM_TICKS_SQL
 from marketspark.session import run_dir
 from marketspark.sources.warehouse import Warehouse
-from marketspark.streaming.ingest import continue_bars
+from marketspark.streaming.ingest import stream_ingest
 
 DAILY_COLUMNS = ("symbol", "price_date", *market.PRICE_COLUMNS, "volume")
 
@@ -36,7 +36,8 @@ def ticks_to_warehouse(
     carry midnight after the newest bar date.
     """
     root = store or run_dir(spark, "ticks-to-warehouse")
-    bars = continue_bars(spark, data_dir, root, max_files_per_trigger)
+    stream_ingest(spark, data_dir, root, max_files_per_trigger)
+    bars = written(inputs(spark, data_dir, root).minute_bars(), "continued-bars")
     data, wh = inputs(spark, data_dir), Warehouse(spark, root)
     days = bars.select(F.col("event_date").alias("d")).distinct()
     listed = bars.join(known(data).select("symbol"), "symbol", "left_semi")

@@ -13,14 +13,15 @@ from marketspark.plans.common import (
     decoded,
     inputs,
     known,
+    newest,
     percent_change_sql,
     scalar,
     warehouse,
 )
-from marketspark.sources import writers
 from marketspark.sources.messages import write_kafka, write_message_folder
 from marketspark.session import run_dir
-from marketspark.sources.warehouse import raw_tick_table_rows
+from marketspark.sources.tables import MarketData
+from marketspark.sources.warehouse import Warehouse
 
 
 def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +29,17 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(inputs(spark, data_dir))
 
 
+def _add_load(data: MarketData, wh: Warehouse, table: str, rows: DataFrame) -> None:
+    """Add the rows of a whole log as one batch, numbered by its newest message, so that a rerun replaces it."""
+    wh.add_batch(table, rows, "whole-log", newest(data.tick_log(), "offset") or 0)
+
+
 def tick_rejects(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """File undecodable messages in the quarantine table and return them."""
     data = inputs(spark, data_dir)
     wh = warehouse(spark, store, "tick-rejects")
     parsed = tick_ops.parse_messages(data.tick_log())
-    wh.upsert("tick_rejects", tick_ops.reject_rows(parsed), writers.replace_keeping(["seq"]))
+    _add_load(data, wh, "tick_rejects", tick_ops.reject_rows(parsed))
     return wh.read("tick_rejects").select("seq", "value", "reason")
 
 
@@ -50,11 +56,10 @@ def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_raw_ticks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Upsert the raw tick table (later arrival wins per millisecond key)."""
+    """Add the log to the raw tick table (later arrival wins per millisecond key)."""
     data = inputs(spark, data_dir)
     wh = warehouse(spark, store, "raw-ticks")
-    rows = raw_tick_table_rows(tick_ops.raw_tick_rows(decoded(data)))
-    wh.upsert("stock_prices_raw", rows, writers.newest_wins(["symbol", "event_date", "event_time"], "seq"))
+    _add_load(data, wh, "stock_prices_raw", tick_ops.raw_tick_rows(decoded(data)))
     return wh.read("stock_prices_raw").select("symbol", "event_date", "event_time", "price", "volume", "source")
 
 

@@ -1,21 +1,22 @@
 """The online tables and the star-schema warehouse, as Parquet folders under one root.
 
-Online tables, maintained from the tick log:
-
-    stock_prices_raw      one tick per (symbol, event_date, millisecond), by event_date and hour
-    stock_latest_prices   one quote per symbol, by symbol bucket
-    stock_ohlcv_1m        one-minute bars, by event_date and hour of window_start
-    continued_ohlcv_1m    stored bars continued by later ticks, partitioned alike
-    tick_rejects          undecodable messages with a reason, by ingest_date
-    price_history_rows    the last forty (seq, price) rows per symbol, by symbol bucket
+Online tables, maintained from the tick log. Each micro-batch of a stream is a
+plain Parquet folder, ``stream=<name>/batch_id=<n>``, with the batch's own rows
+alone; ``Warehouse.read`` gives a table's current rows by one aggregation per key:
+
+    stock_prices_raw      one tick per (symbol, event_date, millisecond)
+    stock_latest_prices   one quote per symbol
+    stock_ohlcv_1m        one-minute bars, merged from those of each batch
+    bounded_ohlcv_1m      one-minute bars without ticks later than a watermark
+    tick_rejects          undecodable messages with a reason
+    price_history_rows    the last forty (seq, price) rows per symbol
+
+Other online tables:
+
     quote_feed            changed quotes of a watchlist, by batch_id
     quote_feed_state      what the feed last emitted per symbol, for the two newest batches
     raw_news              crawled articles, one per key, by crawl_date
 
-Streams add micro-batches to a table's changes, in ``_changes/<table>`` by
-batch_id, which are merged into the table now and then. ``Warehouse.read`` gives
-both together.
-
 Dimensions are unpartitioned and insert-only. Facts are partitioned by date
 so an upsert rewrites only the dates it touches:
 
@@ -37,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from marketspark import schemas
-from marketspark.operators.ticks import HISTORY_LENGTH
+from marketspark.operators import ticks
+from marketspark.operators.dimensions import stock_directory_from_dims
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
 
@@ -61,12 +63,9 @@ NEWS_FACT_SCHEMA = StructType(
 )
 INTRADAY_SCHEMA = _with(schemas.INTRADAY_FACTS, StructField("event_day", DateType()))
 
-RAW_TICKS_SCHEMA = StructType(
-    [f for f in schemas.TICK.fields if f.name != "seq"]
-    + [StructField("seq", LongType()), StructField("event_hour", IntegerType())]
-)
-# n_ticks counts the ticks a bar was built from; it is null for bars stored from elsewhere.
-BARS_SCHEMA = _with(schemas.MINUTE_BARS, StructField("window_hour", IntegerType()), StructField("n_ticks", LongType()))
+RAW_TICKS_SCHEMA = StructType([f for f in schemas.TICK.fields if f.name != "seq"] + [StructField("seq", LongType())])
+PARTIAL_BARS_SCHEMA = _with(schemas.MINUTE_BARS, *[StructField(n, LongType()) for n in ("first_seq", "last_seq", "n_ticks")])
+BOUNDED_BARS_SCHEMA = _with(schemas.MINUTE_BARS, StructField("n_ticks", LongType()))
 LATEST_SCHEMA = StructType(
     [
         StructField("symbol", schemas.StringType()),
@@ -75,34 +74,22 @@ LATEST_SCHEMA = StructType(
         StructField("event_time", schemas.TimestampType()),
         StructField("source", schemas.StringType()),
         StructField("seq", LongType()),
-        StructField("bucket", IntegerType()),
     ]
 )
 REJECTS_SCHEMA = _with(schemas.TICK_REJECT, StructField("ingest_date", DateType()))
 HISTORY_ROWS_SCHEMA = StructType(
-    [
-        StructField("symbol", schemas.StringType()),
-        StructField("seq", LongType()),
-        StructField("price", DoubleType()),
-        StructField("bucket", IntegerType()),
-    ]
-)
-QUOTE_FEED_SCHEMA = StructType(
-    [f for f in LATEST_SCHEMA.fields if f.name != "bucket"] + [StructField("batch_id", LongType())]
+    [StructField("symbol", schemas.StringType()), StructField("seq", LongType()), StructField("price", DoubleType())]
 )
-
+QUOTE_FEED_SCHEMA = _with(LATEST_SCHEMA, StructField("batch_id", LongType()))
 QUOTE_FEED_STATE_SCHEMA = _with(QUOTE_FEED_SCHEMA, StructField("slot", IntegerType()))
 
 RAW_NEWS_SCHEMA = StructType([f for f in schemas.NEWS_RAW.fields if f.name != "fetched_at"])
 
+# Names the folders of a stream's micro-batches.
+_STREAM = StructField("stream", schemas.StringType())
+
 TABLES = {
     "raw_news": (RAW_NEWS_SCHEMA, ("crawl_date",)),
-    "stock_prices_raw": (RAW_TICKS_SCHEMA, ("event_date", "event_hour")),
-    "stock_latest_prices": (LATEST_SCHEMA, ("bucket",)),
-    "stock_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
-    "continued_ohlcv_1m": (BARS_SCHEMA, ("event_date", "window_hour")),
-    "tick_rejects": (REJECTS_SCHEMA, ("ingest_date",)),
-    "price_history_rows": (HISTORY_ROWS_SCHEMA, ("bucket",)),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
     "quote_feed_state": (QUOTE_FEED_STATE_SCHEMA, ("slot",)),
     "dim_sector": (schemas.DIM_SECTOR, ()),
@@ -117,19 +104,16 @@ TABLES = {
     "fact_technical_indicators": (schemas.TECHNICAL_INDICATORS, ("price_date",)),
 }
 
-# Tables that streams keep current, and how rows that arrive merge into them.
-# Merging the same rows again, or older ones, changes nothing. A bar that has
-# taken in more ticks is the newer one.
+# Tables that streams add micro-batches to, and how the rows of all batches give
+# the current ones. Rows that a batch or another stream repeats change nothing.
 STREAMED = {
-    "stock_prices_raw": writers.newest_wins(["symbol", "event_date", "event_time"], "seq"),
-    "stock_latest_prices": writers.newest_wins(["symbol"], "seq"),
-    "stock_ohlcv_1m": writers.newest_wins(["symbol", "window_start"], "n_ticks"),
-    "continued_ohlcv_1m": writers.newest_wins(["symbol", "event_date", "window_start"], "n_ticks"),
-    "tick_rejects": writers.newest_wins(["seq"], "seq"),
-    "price_history_rows": writers.newest_wins(["symbol"], "seq", HISTORY_LENGTH),
+    "stock_prices_raw": (RAW_TICKS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["symbol", "event_date", "event_time"])),
+    "stock_latest_prices": (LATEST_SCHEMA, lambda rows: ticks.newest_rows(rows, ["symbol"])),
+    "stock_ohlcv_1m": (PARTIAL_BARS_SCHEMA, ticks.merge_bars),
+    "bounded_ohlcv_1m": (BOUNDED_BARS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["symbol", "window_start"], "n_ticks")),
+    "tick_rejects": (REJECTS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["seq"])),
+    "price_history_rows": (HISTORY_ROWS_SCHEMA, lambda rows: ticks.history_rows(rows.dropDuplicates(["symbol", "seq"]))),
 }
-# Micro-batches after which a stream merges a table's changes into the table.
-MERGE_EVERY = 32
 
 
 class Warehouse:
@@ -149,19 +133,18 @@ class Warehouse:
         return TABLES[name][1]
 
     def read(self, name: str) -> DataFrame:
-        """A table with the changes that streams have added to it."""
-        table = writers.read_or_empty(self.spark, self.path(name), self.schema(name))
-        changes = self._changes(name)
-        return STREAMED[name](table, changes) if changes else table
-
-    def _changes(self, name: str) -> DataFrame | None:
-        path = self.path(f"_changes/{name}")
-        if name not in STREAMED or not writers.table_exists(self.spark, path):
-            return None
-        changes = self.spark.read.schema(self.schema(name)).parquet(path).select(*self.schema(name).fieldNames())
-        return changes if changes.inputFiles() else None
+        """A table's rows; of a table that streams add to, the current ones."""
+        if name not in STREAMED:
+            return writers.read_or_empty(self.spark, self.path(name), self.schema(name))
+        schema, current = STREAMED[name]
+        if not self.exists(name):
+            return current(self.spark.createDataFrame([], _with(schema, _STREAM))).drop(_STREAM.name)
+        rows = self.spark.read.schema(_with(schema, _STREAM)).parquet(self.path(name))
+        return current(rows.select(*schema.fieldNames(), _STREAM.name)).drop(_STREAM.name)
 
     def exists(self, name: str) -> bool:
+        if name in STREAMED:
+            return writers.path_exists(self.spark, self.path(name))
         return writers.table_exists(self.spark, self.path(name))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -173,37 +156,10 @@ class Warehouse:
             self.spark, rows, self.path(name), self.schema(name), merge, self.partitions(name), initial
         )
 
-    def add_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Add a stream's micro-batch to a table, writing no more than the batch's own rows.
-
-        The first batch creates the table; a replayed one replaces its own
-        changes. One stream at a time may add to a table.
-        """
-        rows = rows.select(*self.schema(name).fieldNames())
-        if not self.exists(name):
-            writers.overwrite(rows, self.path(name), self.partitions(name))
-            return
-        path = self.path(f"_changes/{name}")
-        schema = _with(self.schema(name), StructField("batch_id", LongType()))
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if writers.table_exists(self.spark, path):
-            writers.overwrite_partitions(rows, path, schema, ["batch_id"])
-        else:
-            writers.overwrite(rows, path, ["batch_id"])
-        if (batch_id + 1) % MERGE_EVERY == 0:
-            self.merge_changes(name)
-
-    def merge_changes(self, *names: str) -> None:
-        """Merge what streams have added into the tables themselves.
-
-        Changes are emptied only after the merge; if that fails, merging them again is harmless.
-        """
-        for name in names:
-            changes = self._changes(name)
-            if changes:
-                self.upsert(name, changes, STREAMED[name])
-                empty = self.spark.createDataFrame([], _with(self.schema(name), StructField("batch_id", LongType())))
-                writers.overwrite(empty, self.path(f"_changes/{name}"), ["batch_id"])
+    def add_batch(self, name: str, rows: DataFrame, stream: str, batch_id: int) -> None:
+        """Add a stream's micro-batch to a table. A replayed batch replaces its own folder."""
+        folder = f"{self.path(name)}/{_STREAM.name}={stream}/batch_id={batch_id}"
+        rows.select(*STREAMED[name][0].fieldNames()).write.mode("overwrite").parquet(folder)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has; creates a missing table."""
@@ -218,28 +174,48 @@ class Warehouse:
 
 
 class MaintainedData(MarketData):
-    """Input tables, but with facts as the loads have left them in a warehouse.
+    """Input tables, but as the loads and streams have left them in a warehouse.
 
-    A fact table that no load has written yet is read from the inputs.
+    A table that none has written yet is read from the inputs. Bars of the inputs
+    go on with those that a stream has built since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse):
         super().__init__(spark, data_dir)
         self.warehouse = warehouse
 
-    def _facts(self, table: str, name: str) -> DataFrame:
+    def _kept(self, table: str, name: str) -> DataFrame:
         if not self.warehouse.exists(table):
             return self._read(name)
         return self.warehouse.read(table).select(*schemas.INPUT_TABLES[name].fieldNames())
 
     def daily_prices(self) -> DataFrame:
-        return self._facts("fact_stock_daily_prices", "daily_prices")
+        return self._kept("fact_stock_daily_prices", "daily_prices")
 
     def predictions(self) -> DataFrame:
-        return self._facts("fact_stock_predictions", "predictions")
+        return self._kept("fact_stock_predictions", "predictions")
 
     def news_facts(self) -> DataFrame:
-        return self._facts("fact_stock_news", "news_facts")
+        return self._kept("fact_stock_news", "news_facts")
+
+    def minute_bars(self) -> DataFrame:
+        stored = self._read("minute_bars")
+        if not self.warehouse.exists("stock_ohlcv_1m"):
+            return stored
+        return ticks.continue_bars(stored, self.warehouse.read("stock_ohlcv_1m"))
+
+    def listings(self) -> DataFrame:
+        names = ("dim_stock", "dim_company", "dim_sector")
+        if not all(map(self.warehouse.exists, names)):
+            return self._read("listings")
+        stocks = stock_directory_from_dims(*map(self.warehouse.read, names))
+        return stocks.select(*schemas.LISTINGS.fieldNames())
+
+    def news_raw(self) -> DataFrame:
+        if not self.warehouse.exists("raw_news"):
+            return self._read("news_raw")
+        # One row is kept for each article, so any time of fetching does.
+        return self.warehouse.read("raw_news").withColumn("fetched_at", F.col("published_at"))
 
 
 def news_fact_rows(facts: DataFrame) -> DataFrame:
@@ -251,24 +227,3 @@ def news_fact_rows(facts: DataFrame) -> DataFrame:
 
 def intraday_rows(facts: DataFrame) -> DataFrame:
     return facts.withColumn("event_day", F.to_date("event_time"))
-
-
-def raw_tick_table_rows(rows: DataFrame) -> DataFrame:
-    """Raw tick rows with their hour partition; a key always maps to one hour."""
-    return rows.withColumn("event_hour", F.hour("event_time"))
-
-
-def bar_table_rows(bars: DataFrame) -> DataFrame:
-    """Bar rows with their hour partition (the hour of window_start)."""
-    if "n_ticks" not in bars.columns:
-        bars = bars.withColumn("n_ticks", F.lit(None).cast("long"))
-    return bars.withColumn("window_hour", F.hour("window_start"))
-
-
-# Per-symbol online tables are split into this many hash buckets, so a merge
-# rewrites only the buckets of the symbols it has.
-SYMBOL_BUCKETS = 64
-
-
-def with_symbol_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int"))

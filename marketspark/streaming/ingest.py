@@ -2,16 +2,14 @@
 
 Each job reads the tick stream with a declared schema, keeps its progress in a
 checkpoint folder and writes through ``foreachBatch`` sinks that are
-idempotent: replaying a micro-batch after a failure leaves the tables as they
-were after its first attempt.
+idempotent: a replayed micro-batch replaces the Parquet folder of its first attempt.
 
-* Bars come from a stateful streaming aggregation in update mode (no
-  watermark unless asked for, so late ticks always update their bar); each
-  batch adds the bars it changed with their full current values.
-* Raw ticks, quotes and histories merge on the arrival order ``seq``, so
-  re-applying a batch changes nothing.
-* A batch writes its own rows alone, as changes of a table. They are merged into
-  the table every so many batches, when a stream starts and when a job ends.
+* A batch is parsed once and adds only rows of its own: its raw ticks, rejects,
+  quotes, last prices and the bars of its ticks.
+* Readers merge the batches by arrival order ``seq``. Bars of several batches add
+  up, however late a tick is, so the stream keeps no state for them.
+* Only bars with a watermark come from a stateful aggregation in update mode,
+  which drops what is later and lets go of finished bars.
 
 ``start_*`` functions start a query and return it; the ``(spark, data_dir)``
 jobs run the whole tick log with ``availableNow`` and return the result table.
@@ -19,7 +17,7 @@ jobs run the whole tick log with ``availableNow`` and return the result table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +30,10 @@ from marketspark.operators.dimensions import known_listings
 from marketspark.plans.common import inputs, warehouse
 from marketspark.sources.tables import table_path
 from marketspark.sources.tick_stream import read_tick_stream
-from marketspark.sources.warehouse import Warehouse, bar_table_rows, raw_tick_table_rows, with_symbol_bucket
+from marketspark.sources.warehouse import Warehouse
 
 REJECTS, RAW_TICKS, QUOTES, HISTORY = "tick_rejects", "stock_prices_raw", "stock_latest_prices", "price_history_rows"
-TICK_TABLES = (REJECTS, RAW_TICKS, QUOTES, HISTORY)
-BARS, CONTINUED_BARS = "stock_ohlcv_1m", "continued_ohlcv_1m"
+BARS, BOUNDED_BARS = "stock_ohlcv_1m", "bounded_ohlcv_1m"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -52,12 +49,7 @@ def _checkpoint(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/_checkpoints/{name}"
 
 
-def _start(
-    stream: DataFrame, wh: Warehouse, name: str, fn: Callable, mode: str, trigger: dict, tables: Sequence[str] = ()
-) -> StreamingQuery:
-    """Start a query that adds to ``tables``. What an earlier run has added is
-    merged first, as a new checkpoint would number its batches from 0 again."""
-    wh.merge_changes(*tables)
+def _start(stream: DataFrame, wh: Warehouse, name: str, fn: Callable, mode: str, trigger: dict) -> StreamingQuery:
     return (
         stream.writeStream.queryName(f"{name}-{abs(hash(wh.root)) % 10**8}")
         .outputMode(mode)
@@ -68,54 +60,20 @@ def _start(
     )
 
 
-# Batch sinks ---------------------------------------------------------------
-
-
-def apply_ticks(wh: Warehouse, parsed: DataFrame, batch_id: int) -> None:
-    """Add one batch of parsed messages to raw ticks, rejects, quotes, history."""
+def add_ticks(wh: Warehouse, parsed: DataFrame, stream: str, batch_id: int) -> None:
+    """Add one batch of parsed messages to rejects, raw ticks, quotes, histories and bars."""
     parsed = parsed.persist()
     try:
         good = parsed.where(F.col("reason").isNull()).select(*tick_ops.TICK_COLUMNS)
-        wh.add_batch(REJECTS, tick_ops.reject_rows(parsed), batch_id)
-        wh.add_batch(RAW_TICKS, raw_tick_table_rows(tick_ops.raw_tick_rows(good)), batch_id)
-        apply_quotes(wh, good, batch_id)
-        apply_history(wh, good, batch_id)
+        wh.add_batch(REJECTS, tick_ops.reject_rows(parsed), stream, batch_id)
+        wh.add_batch(RAW_TICKS, tick_ops.raw_tick_rows(good), stream, batch_id)
+        wh.add_batch(QUOTES, tick_ops.latest_with_seq(good), stream, batch_id)
+        wh.add_batch(HISTORY, tick_ops.history_rows(good), stream, batch_id)
+        wh.add_batch(BARS, tick_ops.partial_bars(good), stream, batch_id)
     finally:
         parsed.unpersist()
 
 
-def apply_quotes(wh: Warehouse, ticks: DataFrame, batch_id: int) -> None:
-    wh.add_batch(QUOTES, with_symbol_bucket(tick_ops.latest_with_seq(ticks)), batch_id)
-
-
-def apply_history(wh: Warehouse, ticks: DataFrame, batch_id: int) -> None:
-    wh.add_batch(HISTORY, with_symbol_bucket(tick_ops.history_rows(ticks)), batch_id)
-
-
-def apply_continued_bars(wh: Warehouse, changed: DataFrame, stored: DataFrame, batch_id: int) -> None:
-    """Add changed bars, each continuing the stored bar of its minute, if any.
-
-    ``changed`` holds a bar's full values over all ticks so far and ``stored``
-    never changes, so replaying a batch gives the same rows.
-    """
-    key = ["symbol", "event_date", "window_start"]
-    values = ["open_price", "high_price", "low_price", "close_price", "volume"]
-    before = stored.select(*key, F.struct(*values).alias("before"), F.lit(True).alias("known"))
-    rows = changed.join(before, key, "left").withColumns(
-        {
-            "open_price": F.when(F.col("known"), F.col("before.open_price")).otherwise(F.col("open_price")),
-            "high_price": F.greatest("high_price", "before.high_price"),
-            "low_price": F.least("low_price", "before.low_price"),
-            "volume": F.coalesce("volume", F.lit(0)) + F.coalesce("before.volume", F.lit(0)),
-        }
-    )
-    wh.add_batch(CONTINUED_BARS, bar_table_rows(rows.drop("before", "known")), batch_id)
-
-
-def apply_bars(wh: Warehouse, changed: DataFrame, batch_id: int) -> None:
-    wh.add_batch(BARS, bar_table_rows(changed), batch_id)
-
-
 # Queries -------------------------------------------------------------------
 
 
@@ -124,61 +82,48 @@ def _decoded(stream: DataFrame) -> DataFrame:
 
 
 def start_tick_tables(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    """Raw ticks, rejects, quotes and histories from the message stream."""
-    add = lambda batch, batch_id: apply_ticks(wh, batch, batch_id)
-    return _start(tick_ops.parse_messages(stream), wh, "tick-tables", add, "append", trigger, TICK_TABLES)
-
-
-def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str | None = None) -> StreamingQuery:
-    """One-minute bars; with ``watermark`` set, ticks older than it are dropped."""
-    ticks = _decoded(stream)
-    if watermark:
-        ticks = ticks.withWatermark("event_time", watermark)
-        key = F.window("event_time", "1 minute")
-        agg = ticks.groupBy("symbol", key.alias("_w")).agg(
-            F.min_by("event_date", "seq").alias("event_date"),
-            F.min_by("price", "seq").alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max_by("price", "seq").alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.count("*").alias("n_ticks"),
-        )
-        bars = agg.select(
-            "symbol",
-            "event_date",
-            F.col("_w.start").alias("window_start"),
-            F.col("_w.end").alias("window_end"),
-            "open_price",
-            "high_price",
-            "low_price",
-            "close_price",
-            "volume",
-            "n_ticks",
-        )
-        name = "bars-watermark"
-    else:
-        bars = tick_ops.counted_ohlcv_1m(ticks)
-        name = "bars"
-    return _start(bars, wh, name, lambda b, i: apply_bars(wh, b, i), "update", trigger, [BARS])
+    """Rejects, raw ticks, quotes, histories and bars from the message stream, parsed once."""
+    name = "tick-tables"
+    add = lambda batch, batch_id: add_ticks(wh, batch, name, batch_id)
+    return _start(tick_ops.parse_messages(stream), wh, name, add, "append", trigger)
 
 
-def start_continued_bars(stream: DataFrame, stored: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    """One-minute bars that start from ``stored`` ones and take in the ticks that follow."""
-    wh.seed(CONTINUED_BARS, bar_table_rows(stored))
-    bars = tick_ops.counted_ohlcv_1m(_decoded(stream))
-    add = lambda batch, batch_id: apply_continued_bars(wh, batch, stored, batch_id)
-    return _start(bars, wh, "continued-bars", add, "update", trigger, [CONTINUED_BARS])
+def _start_table(
+    stream: DataFrame, wh: Warehouse, trigger: dict, name: str, table: str, rows: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Keep one table current with the rows that each batch of decoded ticks gives."""
+    add = lambda batch, batch_id: wh.add_batch(table, rows(batch), name, batch_id)
+    return _start(_decoded(stream), wh, name, add, "append", trigger)
+
+
+def start_bars(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
+    """One-minute bars that take in every tick, however late."""
+    return _start_table(stream, wh, trigger, "bars", BARS, tick_ops.partial_bars)
 
 
 def start_quotes(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    add = lambda batch, batch_id: apply_quotes(wh, batch, batch_id)
-    return _start(_decoded(stream), wh, "quotes", add, "append", trigger, [QUOTES])
+    return _start_table(stream, wh, trigger, "quotes", QUOTES, tick_ops.latest_with_seq)
 
 
 def start_history(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
-    add = lambda batch, batch_id: apply_history(wh, batch, batch_id)
-    return _start(_decoded(stream), wh, "history", add, "append", trigger, [HISTORY])
+    return _start_table(stream, wh, trigger, "history", HISTORY, tick_ops.history_rows)
+
+
+def start_bounded_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str) -> StreamingQuery:
+    """One-minute bars without the ticks that come later than ``watermark``."""
+    ticks = _decoded(stream).withWatermark("event_time", watermark)
+    bars = ticks.groupBy("symbol", F.window("event_time", "1 minute").alias("_w")).agg(
+        F.min_by("event_date", "seq").alias("event_date"),
+        F.min_by("price", "seq").alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", "seq").alias("close_price"),
+        F.sum("volume").alias("volume"),
+        F.count("*").alias("n_ticks"),
+    )
+    bars = bars.select("*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
+    name = "bounded-bars"
+    return _start(bars, wh, name, lambda b, i: wh.add_batch(BOUNDED_BARS, b, name, i), "update", trigger)
 
 
 def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
@@ -216,13 +161,6 @@ def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, tri
 _ALL = {"availableNow": True}
 
 
-def _run(wh: Warehouse, tables: Sequence[str], *queries: StreamingQuery) -> None:
-    """Wait for the queries to end, then merge what they have added into their tables."""
-    for q in queries:
-        q.awaitTermination()
-    wh.merge_changes(*tables)
-
-
 def _open(spark: SparkSession, data_dir: str, store: str | None, name: str) -> tuple[Warehouse, str]:
     inputs(spark, data_dir)
     _prepare(spark)
@@ -244,7 +182,7 @@ def read_tick_stream_job(
         .trigger(availableNow=True)
         .start()
     )
-    _run(wh, [], q)
+    q.awaitTermination()
     return spark.read.parquet(sink).select("seq", "partition", "key", "value", "ingest_time")
 
 
@@ -253,37 +191,16 @@ def stream_ingest(
 ) -> DataFrame:
     """Keep raw ticks, rejects, quotes, histories and bars current; return the bars."""
     wh, log = _open(spark, data_dir, store, "ingest")
-    _run(
-        wh,
-        [*TICK_TABLES, BARS],
-        start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
-        start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
-    )
-    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
-
-
-def continue_bars(
-    spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Continue the stored one-minute bars with the tick log; keep raw ticks,
-    rejects, quotes and histories current too. Returns all bars."""
-    wh, log = _open(spark, data_dir, store, "continued-bars")
-    stored = inputs(spark, data_dir).minute_bars()
-    _run(
-        wh,
-        [*TICK_TABLES, CONTINUED_BARS],
-        start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL),
-        start_continued_bars(read_tick_stream(spark, log, max_files_per_trigger), stored, wh, _ALL),
-    )
-    return wh.read(CONTINUED_BARS).select(*tick_ops.BAR_COLUMNS)
+    start_tick_tables(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL).awaitTermination()
+    return wh.read(BARS)
 
 
 def stream_ohlcv_1m(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "bars")
-    _run(wh, [BARS], start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
+    start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL).awaitTermination()
+    return wh.read(BARS)
 
 
 def stream_ohlcv_1m_watermark(
@@ -294,15 +211,15 @@ def stream_ohlcv_1m_watermark(
     watermark: str = "10 minutes",
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "bars-watermark")
-    _run(wh, [BARS], start_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL, watermark))
-    return wh.read(BARS).select(*tick_ops.BAR_COLUMNS)
+    start_bounded_bars(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL, watermark).awaitTermination()
+    return wh.read(BOUNDED_BARS).select(*tick_ops.BAR_COLUMNS)
 
 
 def stream_latest_prices(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "quotes")
-    _run(wh, [QUOTES], start_quotes(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
+    start_quotes(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL).awaitTermination()
     return wh.read(QUOTES).select(*tick_ops.QUOTE_COLUMNS)
 
 
@@ -310,8 +227,8 @@ def stream_price_history(
     spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     wh, log = _open(spark, data_dir, store, "history")
-    _run(wh, [HISTORY], start_history(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL))
-    return tick_ops.collect_history(wh.read(HISTORY).drop("bucket"))
+    start_history(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL).awaitTermination()
+    return tick_ops.collect_history(wh.read(HISTORY))
 
 
 def stream_quote_feed(
@@ -329,7 +246,7 @@ def stream_quote_feed(
         watched = directory(known_listings(data.listings(), data.sector_list())).select("symbol")
     else:
         watched = spark.createDataFrame([(s,) for s in watchlist], "symbol string")
-    _run(wh, [], start_quote_feed(read_tick_stream(spark, log, max_files_per_trigger), watched, wh, _ALL))
+    start_quote_feed(read_tick_stream(spark, log, max_files_per_trigger), watched, wh, _ALL).awaitTermination()
     feed = wh.read("quote_feed")
     last = feed.groupBy("symbol").agg(
         F.max_by(F.struct(*tick_ops.QUOTE_COLUMNS[1:]), "seq").alias("_q")

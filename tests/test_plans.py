@@ -50,12 +50,19 @@ def test_last_n_rankings_are_limited_map_side(spark, sf01, capsys):
 
 
 def test_the_tick_log_is_scanned_once(spark, sf01, capsys):
-    jobs = (ticks.session_movers_from_ticks, ticks.merge_latest, board.volume_leaders, board.live_board)
+    jobs = (ticks.session_movers_from_ticks, ticks.merge_latest, board.live_board)
     for job in jobs:
         plan = _plan(job(spark, sf01), capsys)
         assert len(re.findall(r"Location: .*tick_log", plan)) == 1, job.__name__
 
 
+def test_volume_leaders_are_limited_before_one_task_ranks_them(spark, sf01, capsys):
+    plan = _plan(board.volume_leaders(spark, sf01), capsys)
+    # The job has reduced the log to quotes before.
+    assert "tick_log" not in plan
+    assert "TakeOrderedAndProject" in plan and "partial_sum" in plan
+
+
 def test_closes_are_looked_up_without_pairing_rows(spark, sf01, capsys):
     for job in (review.forecast_accuracy, review.news_price_reaction, review.forecast_backtest):
         plan = _plan(job(spark, sf01), capsys)

@@ -103,6 +103,35 @@ def test_queries_read_what_loads_wrote(spark, sf001, scratch_dir):
     assert spark_rows(board.list_latest(spark, sf001, store=scratch_dir)) == spark_rows(board.list_latest(spark, sf001))
 
 
+def test_views_read_what_streams_and_loads_keep(spark, sf001, scratch_dir):
+    """With a store, every view reads its tables there; the inputs lack the log and the news."""
+    inputs = f"{scratch_dir}/inputs"
+    os.mkdir(inputs)
+    for name in os.listdir(sf001):
+        os.symlink(f"{sf001}/{name}", f"{inputs}/{name}")
+    store = f"{scratch_dir}/store"
+    bars = ingest.stream_ingest(spark, inputs, store=store)
+    directory.seed_listings(spark, inputs, store=store)
+    news.store_raw_news(spark, inputs, store=store)
+    same = [board.live_board, board.history_change, board.market_summary, board.market_breadth, board.volume_leaders]
+    same += [board.list_latest, directory.list_stocks, directory.stock_profile, directory.display_order]
+    same += [news.scan_crawl_news, news.score_sentiment, news.link_news_to_stocks]
+    expected = [spark_rows(job(spark, sf001)) for job in same]
+    for name in ("tick_log", "news_raw", "listings"):
+        os.unlink(f"{inputs}/{name}.parquet")
+    for job, rows in zip(same, expected):
+        assert spark_rows(job(spark, inputs, store=store)) == rows, job.__name__
+
+    # The newest stored bar date lies before the ticks, so bars of the newest date are those of the stream.
+    day = bars.select(F.max("event_date")).first()[0]
+    scanned = prices.scan_day_bars(spark, inputs, store=store)
+    assert spark_rows(scanned.select("symbol", "window_start", "close_price")) == spark_rows(
+        bars.where(F.col("event_date") == day).select("symbol", "window_start", "close_price")
+    )
+    for job in (prices.intraday_bars, prices.append_live_bar, prices.intraday_trend, prices.daily_ohlcv):
+        assert job(spark, inputs, store=store).count() > 0, job.__name__
+
+
 def test_forecast_window(spark, sf001):
     sizes = {n: forecast.forecast_close(spark, sf001, n=n).select(F.max("n_closes")).first()[0] for n in (None, 3)}
     assert sizes == {None: 5, 3: 3}

@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 import time
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.operators import ticks as tick_ops
 from marketspark.plans import ticks as jobs
-from marketspark.sources.warehouse import MERGE_EVERY, Warehouse, with_symbol_bucket
+from marketspark.sources.warehouse import Warehouse
 from marketspark.streaming import ingest
 
 
@@ -66,12 +65,10 @@ def test_replayed_batch_changes_nothing(spark, sf001):
     store = tempfile.mkdtemp(prefix="run-")
     wh = Warehouse(spark, store)
     parsed = tick_ops.parse_messages(jobs.inputs(spark, sf001).tick_log())
-    ingest.apply_ticks(wh, parsed, 0)
-    snapshot = {
-        name: wh.read(name).collect()
-        for name in ("stock_prices_raw", "stock_latest_prices", "tick_rejects", "price_history_rows")
-    }
-    ingest.apply_ticks(wh, parsed, 0)
+    ingest.add_ticks(wh, parsed, "ticks", 0)
+    tables = ("stock_prices_raw", "stock_latest_prices", "tick_rejects", "price_history_rows", "stock_ohlcv_1m")
+    snapshot = {name: wh.read(name).collect() for name in tables}
+    ingest.add_ticks(wh, parsed, "ticks", 0)
     for name, rows in snapshot.items():
         assert sorted(wh.read(name).collect()) == sorted(rows), name
 
@@ -81,31 +78,31 @@ def test_batch_writes_only_its_own_rows(spark, scratch_dir):
     columns = "symbol string, seq long, price double, volume long, event_time timestamp, source string"
     at = dt.datetime(2026, 6, 8, 9)
 
-    def add(batch_id: int, *rows: tuple[str, int]) -> None:
+    def add(stream: str, batch_id: int, *rows: tuple[str, int]) -> None:
         quotes = spark.createDataFrame([(s, seq, float(seq), 1, at, "x") for s, seq in rows], columns)
-        wh.add_batch("stock_latest_prices", with_symbol_bucket(quotes), batch_id)
-
-    def quotes() -> dict[str, int]:
-        return {r.symbol: r.seq for r in wh.read("stock_latest_prices").collect()}
-
-    def files(folder: str) -> set[str]:
-        return {str(p) for p in Path(scratch_dir, folder).rglob("*.parquet")}
-
-    add(0, *[(f"S{i}", i) for i in range(100)])
-    table = files("stock_latest_prices")
-    add(1, ("S1", 200), ("new", 201))
-    add(2, ("S1", 300))
-    add(2, ("S1", 300))  # replayed
-    add(3, ("S2", 1))  # older than what the table has
-    assert files("stock_latest_prices") == table
-    changes = spark.read.parquet(wh.path("_changes/stock_latest_prices"))
-    assert sorted((r.batch_id, r.seq) for r in changes.collect()) == [(1, 200), (1, 201), (2, 300), (3, 1)]
+        wh.add_batch("stock_latest_prices", quotes, stream, batch_id)
+
+    assert wh.read("stock_latest_prices").count() == 0
+    add("a", 0, *[(f"S{i}", i) for i in range(100)])
+    add("a", 1, ("S1", 200), ("new", 201))
+    add("a", 2, ("S1", 300))
+    add("a", 2, ("S1", 300))  # replayed
+    add("b", 2, ("S2", 1))  # another stream, with an older quote than the table has
+    add("b", 3)
+    # What a killed write leaves counts as nothing.
+    os.makedirs(f"{wh.path('stock_latest_prices')}/stream=b/batch_id=4/_temporary/0")
+    rows = spark.read.parquet(wh.path("stock_latest_prices")).where("batch_id > 0")
+    assert sorted((r.stream, r.batch_id, r.seq) for r in rows.collect()) == [("a", 1, 200), ("a", 1, 201), ("a", 2, 300), ("b", 2, 1)]
     expected = {f"S{i}": i for i in range(100)} | {"S1": 300, "new": 201}
-    assert quotes() == expected
-    wh.merge_changes("stock_latest_prices")
-    assert not files("_changes") and quotes() == expected
-    add(MERGE_EVERY - 1, ("S3", 400))
-    assert not files("_changes") and quotes() == expected | {"S3": 400}
+    assert {r.symbol: r.seq for r in wh.read("stock_latest_prices").collect()} == expected
+
+
+def test_streams_in_one_store_do_not_add_up(spark, sf001, scratch_dir):
+    ingest.stream_ohlcv_1m(spark, sf001, store=scratch_dir)
+    assert _same(ingest.stream_ingest(spark, sf001, store=scratch_dir), jobs.ohlcv_1m(spark, sf001))
+    history = tick_ops.collect_history(Warehouse(spark, scratch_dir).read("price_history_rows"))
+    ingest.stream_price_history(spark, sf001, store=scratch_dir)
+    assert _same(ingest.stream_price_history(spark, sf001, store=scratch_dir), history)
 
 
 def _vector_log(spark, data_dir: str) -> None:
