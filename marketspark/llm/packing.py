@@ -30,6 +30,8 @@ END_ID = 1
 # Windows a task keeps open; beyond that it fills them up by cutting pieces.
 MOST_OPEN = 8192
 RANKS = "byte_bpe_50k.tiktoken"
+# The text that stands for a token of its own, as the vocabulary's usual tokenizer reads it.
+SPECIAL = {"<|endoftext|>": 50256}
 # How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECE_SCHEMA = "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
@@ -40,7 +42,7 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE whose ranks are listed in a file, one token and rank per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def encode(text: str, encoding: tiktoken.Encoding, limit: int = 1 << 17) -> np.ndarray:
@@ -57,7 +59,7 @@ def encode(text: str, encoding: tiktoken.Encoding, limit: int = 1 << 17) -> np.n
         parts.append(text[begin:cut])
         begin = cut
     parts.append(text[begin:])
-    return np.concatenate([encoding.encode_to_numpy(p, disallowed_special=()) for p in parts]).astype("<u4")
+    return np.concatenate([encoding.encode_to_numpy(p, allowed_special="all") for p in parts]).astype("<u4")
 
 
 class Piece(NamedTuple):
@@ -178,7 +180,14 @@ def _take_tokens(window: list[Piece], length: int) -> list[Piece]:
     return taken
 
 
-def pack(docs: DataFrame, ranks: str, size: int = SEQUENCE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame,
+    ranks: str,
+    size: int = SEQUENCE,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    most_open: int = MOST_OPEN,
+) -> DataFrame:
     """Pieces of token sequences that cover every document once.
 
     Each document is tokenised as a whole and ends with id 1; a null text is
@@ -187,8 +196,9 @@ def pack(docs: DataFrame, ranks: str, size: int = SEQUENCE, id_col: str = "doc_i
     where it lies: ``sequence_id`` and ``offset``. Sequences have no gaps.
     Repeated rows are packed each on its own, and null ids stay null.
 
-    Each task packs its own documents. At its end, or when very many windows
-    are open, it fills the fullest windows
+    Each task packs its own documents by the sum-of-squares rule. At its end, and
+    whenever more than ``most_open`` windows are open, which bounds what a task
+    holds, it fills the fullest windows
     with tokens of the emptiest, cutting these pieces, until one window at most
     is partly filled; the last one is cut into sequences whose lengths are powers of
     two, which need no padding. ``ranks`` is the path of the vocabulary file on
@@ -198,7 +208,7 @@ def pack(docs: DataFrame, ranks: str, size: int = SEQUENCE, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(ranks)
-        packer = Packer(size, TaskContext.get().partitionId() << 33)
+        packer = Packer(size, TaskContext.get().partitionId() << 33, most_open)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encode((text.as_py() or b"").decode("utf-8", "replace"), encoding)

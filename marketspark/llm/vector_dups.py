@@ -32,9 +32,10 @@ CODE_BITS = 63
 TABLE_BITS = 7
 # Vectors that the rotation is learned on at most; chosen by a hash of their id.
 TRAINING_ROWS = 10_000
-# With fewer components, or fewer vectors for each, learned rotations would all be much the same.
+# With fewer components, learned rotations would all be much the same, so random ones are used.
 LEAST_COMPONENTS = 8
-LEAST_VECTORS = 10
+# Random vectors for each component that every rotation is learned on too, so that a few vectors don't decide it alone.
+RANDOM_VECTORS = 2
 # Vectors of one table entry that a task compares at a time.
 BLOCK = 4096
 
@@ -44,18 +45,18 @@ def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40)
 
     Starting from a random turn of the principal directions, each round finds the
     rotation that brings the vectors closest to their own signs. Short vectors
-    need several rotations for so many bits. Where there is too little to learn
-    from, the random turns are used as they are.
+    need several rotations for so many bits, each learned from its own random start.
     """
     random = np.random.default_rng(3)
     size = vectors.shape[1]
-    if size < LEAST_COMPONENTS or len(vectors) < LEAST_VECTORS * size:
+    if size < LEAST_COMPONENTS:
         return np.hstack([np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-bits // size))])[:, :bits]
-    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    centred = vectors - vectors.mean(axis=0)
-    principal = np.linalg.svd(centred.T @ centred)[0]
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    vectors = unit(vectors) - (unit(vectors).mean(axis=0) if len(vectors) else 0)
     directions = []
     for _ in range(-(-bits // size)):
+        centred = np.vstack([vectors, unit(random.normal(size=(RANDOM_VECTORS * size, size)))])
+        principal = np.linalg.svd(centred.T @ centred)[0]
         turn = np.linalg.qr(random.normal(size=(size, size)))[0]
         for _ in range(rounds):
             turned = centred @ principal @ turn
@@ -143,7 +144,7 @@ def near_duplicates(
         for batch in batches:
             codes = np.zeros((batch.num_rows, -(-CODE_BITS // TABLE_BITS)), np.int32)
             for size, (rows, vectors) in by_size(batch.column("vector")).items():
-                if size not in rotations:  # too rare for the sample; every task makes the same random turns
+                if size not in rotations:  # too rare for the sample; every task learns the same one from random vectors
                     rotations[size] = learn_rotation(vectors[:0])
                 codes[rows] = substrings(vectors, rotations[size])
             yield batch.append_column("code", pa.array(codes.tolist(), pa.list_(pa.int32())))

@@ -112,12 +112,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_sequences_hold_every_token_once(spark):
+@pytest.mark.parametrize("most_open", [packing.MOST_OPEN, 3])
+def test_sequences_hold_every_token_once(spark, most_open):
     import os
 
     docs, texts = _docs(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS)
-    pieces = packing.pack(docs.repartition(2), ranks, size=256).collect()
+    pieces = packing.pack(docs.repartition(2), ranks, size=256, most_open=most_open).collect()
     encoding = packing.tokenizer(ranks)
     for i, text in enumerate(texts):
         ids = [*encoding.encode_ordinary(text or ""), packing.END_ID] * (1 + (i == 5))
@@ -132,6 +133,24 @@ def test_sequences_hold_every_token_once(spark):
     assert all(n == 256 or n & (n - 1) == 0 for n in filled.values())
 
 
+def test_pieces_go_to_the_level_with_the_smallest_sum_of_squares():
+    numbers = random.Random(4)
+    packer = packing.Packer(32, 0)
+    for i in range(400):
+        length = numbers.randint(1, 31)
+        before = packer.counts[:32].tolist()
+        changes = {}
+        for level in range(32 - length + 1):
+            if level == 0 or before[level]:
+                after = before.copy()
+                after[level] -= level > 0
+                if level + length < 32:
+                    after[level + length] += 1
+                changes[level] = sum(n * n for n in after)
+        packer.add(i, np.zeros(length, "<u4"))
+        assert sum(int(n) ** 2 for n in packer.counts[:32]) == min(changes.values())
+
+
 def test_ids_equal_those_of_the_reference_tokenizer():
     import os
 
@@ -139,7 +158,6 @@ def test_ids_equal_those_of_the_reference_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     encoding = packing.tokenizer(os.path.join(folder, packing.RANKS))
     for text in ["", "It's  a test\n\n of <|endoftext|> 123  ünï ", "a b " * 500, " " * 3000, "word's " * 300]:
         assert packing.encode(text, encoding, limit=100).tolist() == plain.encode(text, add_special_tokens=False).ids

@@ -151,3 +151,17 @@ def test_only_markers_are_escaped(spark):
     written = [s.text for s in row.segments][1::3]
     assert written[: len(plain)] == plain
     assert all("</turn" not in w and "<turn" not in w for w in written)
+
+
+def test_rotations_are_learned_from_few_vectors():
+    numbers = np.random.default_rng(5)
+    for n in (1, 500):
+        a, other = numbers.normal(size=(2, n, 64)) + 0.3
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        other -= (other * a).sum(axis=1, keepdims=True) * a
+        b = 0.98 * a + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        learned = vector_dups.learn_rotation(np.vstack([a, b]))
+        fit = lambda directions: np.abs((a - a.mean(axis=0)) @ directions).sum()
+        at_random = np.linalg.qr(numbers.normal(size=(64, 64)))[0][:, :63]
+        assert n == 1 or fit(learned) > 1.05 * fit(at_random)
+        assert (vector_dups.substrings(a, learned) == vector_dups.substrings(b, learned)).any(axis=1).all()
