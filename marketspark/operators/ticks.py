@@ -403,3 +403,23 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
         .groupBy(F.to_date("ingest_time").alias("ingest_date"), "reason")
         .agg(F.count("*").alias("messages"))
     )
+
+
+# Size of a price summary: ranks are off by about 0.3% at most, however many summaries are merged.
+SKETCH_SIZE = 1000
+PRICE_SHARES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
+
+def price_sketches(ticks: DataFrame) -> DataFrame:
+    """A quantile sketch of the prices of each symbol and date, with the exact number of ticks."""
+    sketch = F.kll_sketch_agg_double("price", SKETCH_SIZE)
+    return ticks.groupBy("symbol", "event_date").agg(F.count("*").alias("ticks"), sketch.alias("sketch"))
+
+
+def price_distribution(sketches: DataFrame) -> DataFrame:
+    """The usual price range per symbol over all dates of the given sketches."""
+    merged = sketches.groupBy("symbol").agg(
+        F.sum("ticks").alias("ticks"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+    )
+    shares = [F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in PRICE_SHARES.items()]
+    return merged.select("symbol", "ticks", *shares)

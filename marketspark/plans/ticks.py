@@ -10,6 +10,7 @@ from marketspark.operators import market
 from marketspark.operators import ticks as tick_ops
 from marketspark.plans.common import (
     KNOWN_STOCKS_SQL,
+    as_date,
     decoded,
     inputs,
     known,
@@ -18,6 +19,7 @@ from marketspark.plans.common import (
     scalar,
     warehouse,
 )
+from marketspark.sources import writers
 from marketspark.sources.messages import write_kafka, write_message_folder
 from marketspark.session import run_dir
 from marketspark.sources.tables import MarketData
@@ -125,6 +127,31 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     data = inputs(spark, data_dir)
     return tick_ops.reject_summary(tick_ops.parse_messages(data.tick_log()))
 
+def price_distribution(
+    spark: SparkSession, data_dir: str, first_date=None, last_date=None, store: str | None = None
+) -> DataFrame:
+    """The usual price range of each symbol from ``first_date`` to ``last_date`` (default: all dates).
+
+    Without a store that has them, the daily summaries are made from the tick log
+    first; the answer comes from the summaries alone.
+    """
+    data = inputs(spark, data_dir)
+    wh = warehouse(spark, store, "price-sketches")
+    if not wh.exists("price_sketches"):
+        store_price_sketches(data, wh)
+    rows = wh.read("price_sketches")
+    if first_date is not None:
+        rows = rows.where(F.col("event_date") >= F.lit(as_date(first_date)))
+    if last_date is not None:
+        rows = rows.where(F.col("event_date") <= F.lit(as_date(last_date)))
+    return tick_ops.price_distribution(rows)
+
+
+def store_price_sketches(data: MarketData, wh: Warehouse) -> None:
+    """Summarise the log's prices per symbol and date; a summary replaces that of an earlier run."""
+    wh.upsert("price_sketches", tick_ops.price_sketches(decoded(data)), writers.replace_keeping(["symbol", "event_date"]))
+
+
 # Reference SQL (DuckDB) over the input tables, used by the tests to check the
 # jobs above. Times are compared as naive UTC timestamps.
 
@@ -276,3 +303,19 @@ WHERE p.reason IS NOT NULL GROUP BY 1, 2
 TICK_MESSAGES_SQL = """
 SELECT "offset" AS seq, "partition", key, value, timezone('UTC', ingest_time) AS ingest_time FROM tick_log
 """
+
+TRADING_BURSTS_SQL = f"""
+WITH {DECODED_MESSAGES_SQL},
+pauses AS (
+    SELECT *, lag(event_time) OVER (PARTITION BY symbol ORDER BY event_time, seq) AS before FROM ticks
+),
+numbered AS (
+    SELECT *, count(*) FILTER (before IS NULL OR event_time > before + INTERVAL 5 MINUTE)
+              OVER (PARTITION BY symbol ORDER BY event_time, seq) AS burst
+    FROM pauses
+)
+SELECT symbol, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS ticks,
+       CAST(sum(volume) AS BIGINT) AS volume, arg_min(price, (event_time, seq)) AS open_price,
+       max(price) AS high_price, min(price) AS low_price, arg_max(price, (event_time, seq)) AS close_price
+FROM numbered GROUP BY symbol, burst
+"""

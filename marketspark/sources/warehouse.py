@@ -10,6 +10,7 @@ alone; ``Warehouse.read`` gives a table's current rows by one aggregation per ke
     bounded_ohlcv_1m      one-minute bars without ticks later than a watermark
     tick_rejects          undecodable messages with a reason
     price_history_rows    the last forty (seq, price) rows per symbol
+    tick_slices           ticks added up by symbol and minute, for bursts of trading
 
 Other online tables:
 
@@ -26,6 +27,7 @@ so an upsert rewrites only the dates it touches:
     fact_stock_news                partitioned by fact_date
     fact_stock_predictions         partitioned by prediction_date
     fact_technical_indicators      partitioned by price_date
+    price_sketches                 one summary of prices per symbol and date, partitioned by event_date
 
 Dimension and fact tables carry symbols and names rather than joining ids at
 read time; the surrogate ids stay stable in the dimensions.
@@ -35,7 +37,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from marketspark import schemas
 from marketspark.operators import ticks
@@ -80,6 +82,28 @@ REJECTS_SCHEMA = _with(schemas.TICK_REJECT, StructField("ingest_date", DateType(
 HISTORY_ROWS_SCHEMA = StructType(
     [StructField("symbol", schemas.StringType()), StructField("seq", LongType()), StructField("price", DoubleType())]
 )
+_SLICE_END = StructType(
+    [StructField("event_time", schemas.TimestampType()), StructField("seq", LongType()), StructField("price", DoubleType())]
+)
+TICK_SLICES_SCHEMA = StructType(
+    [
+        StructField("symbol", schemas.StringType()),
+        StructField("first", _SLICE_END),
+        StructField("last", _SLICE_END),
+        StructField("ticks", LongType()),
+        StructField("volume", LongType()),
+        StructField("high_price", DoubleType()),
+        StructField("low_price", DoubleType()),
+    ]
+)
+PRICE_SKETCHES_SCHEMA = StructType(
+    [
+        StructField("symbol", schemas.StringType()),
+        StructField("event_date", DateType()),
+        StructField("ticks", LongType()),
+        StructField("sketch", BinaryType()),
+    ]
+)
 QUOTE_FEED_SCHEMA = _with(LATEST_SCHEMA, StructField("batch_id", LongType()))
 QUOTE_FEED_STATE_SCHEMA = _with(QUOTE_FEED_SCHEMA, StructField("slot", IntegerType()))
 
@@ -102,6 +126,7 @@ TABLES = {
     "fact_stock_news": (NEWS_FACT_SCHEMA, ("fact_date",)),
     "fact_stock_predictions": (schemas.PREDICTIONS, ("prediction_date",)),
     "fact_technical_indicators": (schemas.TECHNICAL_INDICATORS, ("price_date",)),
+    "price_sketches": (PRICE_SKETCHES_SCHEMA, ("event_date",)),
 }
 
 # Tables that streams add micro-batches to, and how the rows of all batches give
@@ -112,6 +137,7 @@ STREAMED = {
     "stock_ohlcv_1m": (PARTIAL_BARS_SCHEMA, ticks.merge_bars),
     "bounded_ohlcv_1m": (BOUNDED_BARS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["symbol", "window_start"], "n_ticks")),
     "tick_rejects": (REJECTS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["seq"])),
+    "tick_slices": (TICK_SLICES_SCHEMA, lambda rows: rows),
     "price_history_rows": (HISTORY_ROWS_SCHEMA, lambda rows: ticks.history_rows(rows.dropDuplicates(["symbol", "seq"]))),
 }
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators import board as board_ops
+from marketspark.operators import bursts
 from marketspark.operators import ticks as tick_ops
 from marketspark.operators.directory import directory
 from marketspark.operators.dimensions import known_listings
@@ -33,7 +34,7 @@ from marketspark.sources.tick_stream import read_tick_stream
 from marketspark.sources.warehouse import Warehouse
 
 REJECTS, RAW_TICKS, QUOTES, HISTORY = "tick_rejects", "stock_prices_raw", "stock_latest_prices", "price_history_rows"
-BARS, BOUNDED_BARS = "stock_ohlcv_1m", "bounded_ohlcv_1m"
+BARS, BOUNDED_BARS, SLICES = "stock_ohlcv_1m", "bounded_ohlcv_1m", "tick_slices"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -109,6 +110,11 @@ def start_history(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQ
     return _start_table(stream, wh, trigger, "history", HISTORY, tick_ops.history_rows)
 
 
+def start_tick_slices(stream: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
+    """Ticks added up by symbol and minute, from which bursts of trading are joined."""
+    return _start_table(stream, wh, trigger, "slices", SLICES, bursts.tick_slices)
+
+
 def start_bounded_bars(stream: DataFrame, wh: Warehouse, trigger: dict, watermark: str) -> StreamingQuery:
     """One-minute bars without the ticks that come later than ``watermark``."""
     ticks = _decoded(stream).withWatermark("event_time", watermark)
@@ -231,6 +237,19 @@ def stream_price_history(
     return tick_ops.collect_history(wh.read(HISTORY))
 
 
+def trading_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: int = bursts.GAP_SECONDS,
+    store: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Split each symbol's trading into bursts, in which ticks are at most ``gap_seconds`` apart."""
+    wh, log = _open(spark, data_dir, store, "bursts")
+    start_tick_slices(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL).awaitTermination()
+    return bursts.trading_bursts(wh.read(SLICES), gap_seconds)
+
+
 def stream_quote_feed(
     spark: SparkSession,
     data_dir: str,

@@ -182,3 +182,12 @@ def test_standalone_streams_resume_after_restart(spark, sf01):
     assert _same(messages, whole.select("seq", "partition", "key", "value", "ingest_time"))
     assert _same(quotes, jobs.latest_prices(spark, sf01))
     assert _same(history, jobs.price_history(spark, sf01))
+
+
+def test_bursts_do_not_depend_on_the_split(spark, sf001, scratch_dir):
+    data_dir, folder, table, bounds = _split_log(sf001, parts=4, first_run=2)
+    ingest.trading_bursts(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    _write_parts(folder, table, bounds, 2)
+    found = ingest.trading_bursts(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    assert _same(found, ingest.trading_bursts(spark, sf001))
+    assert found.agg(F.sum("ticks")).first()[0] == jobs.decode_ticks(spark, sf001).count()

@@ -173,3 +173,22 @@ def test_published_ticks_decode_to_the_same_ticks(spark, sf01):
     cols = ["seq", "symbol", "event_time", "price", "volume", "source"]
     assert again.count() == ticks.count()
     assert again.select(cols).exceptAll(ticks.select(cols)).count() == 0
+
+
+def test_price_ranges_from_daily_summaries(spark, sf01, scratch_dir):
+    from marketspark.plans import ticks as jobs
+
+    dates = [r[0] for r in jobs.decode_ticks(spark, sf01).select("event_date").distinct().orderBy("event_date").collect()]
+    for first, last in [(None, None), (dates[1], dates[-2]), (dates[-1], dates[-1])]:
+        found = jobs.price_distribution(spark, sf01, first, last, store=scratch_dir).collect()
+        prices: dict[str, list[float]] = {}
+        for r in jobs.decode_ticks(spark, sf01).collect():
+            if (first or dates[0]) <= r.event_date <= (last or dates[-1]):
+                prices.setdefault(r.symbol, []).append(r.price)
+        assert {r.symbol: r.ticks for r in found} == {s: len(p) for s, p in prices.items()}
+        for r in found:
+            own = prices[r.symbol]
+            assert min(own) <= r.p05 <= r.p50 <= r.p95 <= max(own)
+            for share, value in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+                assert sum(p < value for p in own) <= (share + 0.01) * len(own)
+                assert sum(p <= value for p in own) >= (share - 0.01) * len(own)
