@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from marketspark.plans import board, directory, forecast, news, prices, refresh, review, ticks
+from marketspark.plans import board, directory, forecast, insight, news, prices, refresh, review, ticks
 from marketspark.streaming import ingest
 
-MODULES = (ticks, directory, prices, news, forecast, board, review, refresh, ingest)
+MODULES = (ticks, directory, prices, news, forecast, board, review, insight, refresh, ingest)
 
 
 def jobs() -> dict:
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = dict(p.split("=", 1) for p in args.param)
     if args.store and "store" in inspect.signature(fn).parameters:
         kwargs["store"] = args.store
-    for key in ("k", "n", "max_files_per_trigger", "fetch_limit", "cut", "bound_seconds"):
+    for key in ("k", "n", "max_files_per_trigger", "fetch_limit", "cut", "bound_seconds", "gap_seconds", "least_days"):
         if key in kwargs:
             kwargs[key] = int(kwargs[key])
     spark = SparkSession.builder.appName(f"marketspark-{args.job}").getOrCreate()
