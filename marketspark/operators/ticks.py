@@ -36,6 +36,13 @@ _FIELDS = StructType(
     [StructField(n, StringType()) for n in ("symbol", "event_time", "price", "volume", "source")]
     + [StructField(_CORRUPT, StringType())]
 )
+_STRICT = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_ONE_OBJECT = r"^\s*\{[^{}]*\}\s*$"
 # Full date, 'T', time with optional fraction, optional 'Z' or offset.
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
@@ -57,17 +64,19 @@ def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
     """
     if "seq" not in messages.columns:
         messages = messages.withColumnRenamed("offset", "seq")
-    # A parser stops at the end of the first object. As the only element of an
-    # array, an object with more text after it isn't valid.
-    alone = (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1) & F.col("value").rlike(r"\}\s*$")
-    keys = F.when(alone, F.json_object_keys("value"))
-    fields = F.from_json("value", _FIELDS, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # A parser stops at the end of the first object. Nothing can follow it in a
+    # text with one pair of braces. In others, it has to be valid as the only
+    # element of an array, where an object with more text after it isn't.
+    alone = F.when(F.col("value").rlike(_ONE_OBJECT), True).otherwise(
+        (F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))) == 1) & F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*$")
+    )
+    fields = F.from_json("value", _FIELDS, _STRICT)
     ingest = F.col("ingest_time") if "ingest_time" in messages.columns else F.lit(None).cast("timestamp")
     # inline() over a one-element array is a Generate node: filters on the
     # decoded fields stop above it, so each message's JSON is parsed once
     # instead of once per reference in a pushed-down filter.
     parsed = messages.select(
-        "seq", "value", ingest.alias("ingest_time"), F.inline(F.array(F.struct(keys.alias("_keys"), fields.alias("_f"))))
+        "seq", "value", ingest.alias("ingest_time"), F.inline(F.array(F.struct(alone.alias("_alone"), fields.alias("_f"))))
     )
 
     raw_time = F.col("_f.event_time")
@@ -86,29 +95,28 @@ def parse_messages(messages: DataFrame, keep_message: bool = True) -> DataFrame:
             F.regexp_extract(vol_text, _WHOLE_PART, 1).try_cast("bigint"), vol_text.try_cast("double").try_cast("bigint")
         ),
     )
-    has_volume = F.array_contains(F.col("_keys"), "volume")
+    # Only a message without a volume is searched for the field, which may be null.
+    has_volume = vol_text.isNotNull() | F.coalesce(F.array_contains(F.json_object_keys("value"), "volume"), F.lit(False))
 
     typed = parsed.withColumn("_zoned", zoned).select(
         "seq",
         "value",
         "ingest_time",
-        "_keys",
+        "_alone",
         F.col(f"_f.{_CORRUPT}").alias("_corrupt"),
         F.upper(F.col("_f.symbol")).alias("symbol"),
         event_time.alias("event_time"),
         event_date.alias("event_date"),
         price.alias("price"),
         F.when(has_volume, volume_value).otherwise(F.lit(0).cast("bigint")).alias("volume"),
-        (has_volume & vol_text.isNotNull()).alias("_vol_given"),
-        has_volume.alias("_has_volume"),
         F.coalesce(F.col("_f.source"), F.lit("unknown")).alias("source"),
     )
     reason = (
-        F.when(F.col("_keys").isNull() | F.col("_corrupt").isNotNull(), "bad_json")
+        F.when(~F.coalesce("_alone", F.lit(False)) | F.col("_corrupt").isNotNull(), "bad_json")
         .when(F.col("symbol").isNull(), "missing_symbol")
         .when(F.col("event_time").isNull() | F.col("event_date").isNull(), "bad_event_time")
         .when(F.col("price").isNull(), "bad_price")
-        .when(F.col("_has_volume") & F.col("volume").isNull(), "bad_volume")
+        .when(F.col("volume").isNull(), "bad_volume")
     )
     carried = ("value", "ingest_time", *TICK_COLUMNS[1:]) if keep_message else TICK_COLUMNS[1:]
     columns = F.struct(*[F.col(c) for c in carried], reason.alias("reason"))

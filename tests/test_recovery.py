@@ -151,6 +151,10 @@ def test_strict_decoding(spark):
     assert _decode(spark).reason is None
     assert _decode(spark, after=" {} ").reason == "bad_json"
     assert _decode(spark, after=" and more").reason == "bad_json"
+    assert _decode(spark, extra={"a": "}{"}).reason is None
+    assert _decode(spark, extra={"a": "}{"}, after=" {}").reason == "bad_json"
+    assert _decode(spark, volume=None).reason == "bad_volume"
+    assert _decode(spark, extra=float("nan")).reason == "bad_json"
     assert _decode(spark, price="1.5d").reason == "bad_price"
     assert _decode(spark, volume="7d").reason == "bad_volume"
     assert _decode(spark, volume="12345678901234567.9").volume == 12345678901234567
