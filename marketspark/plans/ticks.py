@@ -319,3 +319,48 @@ SELECT symbol, min(event_time) AS burst_start, max(event_time) AS burst_end, cou
        max(price) AS high_price, min(price) AS low_price, arg_max(price, (event_time, seq)) AS close_price
 FROM numbered GROUP BY symbol, burst
 """
+
+_ARRIVED_TICKS_SQL = f"""
+{DECODED_MESSAGES_SQL},
+arrived AS (
+    SELECT p.*, timezone('UTC', t.ingest_time) AS ingest_time
+    FROM parsed p JOIN tick_log t ON t."offset" = p.seq WHERE p.reason IS NULL
+)"""
+
+SILENT_SYMBOLS_SQL = f"""
+WITH {_ARRIVED_TICKS_SQL},
+openings AS (
+    SELECT CAST(d AS DATE) + INTERVAL 150 MINUTE AS opening
+    FROM (SELECT DISTINCT date_trunc('day', timezone('UTC', ingest_time)) AS d FROM tick_log) WHERE isodow(d) <= 5
+),
+starts AS (
+    SELECT symbol, ingest_time AS silent_since FROM arrived
+    UNION
+    SELECT symbol, opening FROM (SELECT symbol, min(ingest_time) AS first FROM arrived GROUP BY symbol), openings
+    WHERE first <= opening
+),
+due AS (SELECT *, silent_since + INTERVAL 15 MINUTE AS alert_at FROM starts)
+SELECT symbol, silent_since, alert_at FROM due
+WHERE isodow(silent_since) <= 5 AND CAST(silent_since AS TIME) >= '02:30:00' AND CAST(alert_at AS TIME) < '08:01:00'
+  AND CAST(silent_since AS DATE) = CAST(alert_at AS DATE)
+  AND alert_at <= (SELECT max(timezone('UTC', ingest_time)) FROM tick_log)
+  AND NOT EXISTS (
+    SELECT 1 FROM arrived a
+    WHERE a.symbol = due.symbol AND a.ingest_time > due.silent_since AND a.ingest_time <= due.alert_at
+  )
+"""
+
+TRADES_AFTER_ARTICLES_SQL = f"""
+WITH {_ARRIVED_TICKS_SQL},
+named AS (
+    SELECT DISTINCT url, timezone('UTC', published_at) AS published_at, upper(s.symbol) AS symbol
+    FROM news_raw, unnest(symbols) AS s(symbol)
+    WHERE s.symbol IS NOT NULL AND fetched_at <= published_at + INTERVAL 7 DAY
+)
+SELECT url, published_at, symbol, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume,
+       min(price) AS low_price, max(price) AS high_price
+FROM named JOIN arrived USING (symbol)
+WHERE event_time >= published_at AND event_time < published_at + INTERVAL 30 MINUTE
+  AND ingest_time <= event_time + INTERVAL 7 DAY
+GROUP BY ALL
+"""

@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from marketspark import schemas
-from marketspark.operators import ticks
+from marketspark.operators import reaction, ticks
 from marketspark.operators.dimensions import stock_directory_from_dims
 from marketspark.sources import writers
 from marketspark.sources.tables import MarketData
@@ -104,6 +104,33 @@ PRICE_SKETCHES_SCHEMA = StructType(
         StructField("sketch", BinaryType()),
     ]
 )
+SILENCE_ALERTS_SCHEMA = StructType(
+    [
+        StructField("symbol", schemas.StringType()),
+        StructField("silent_since", schemas.TimestampType()),
+        StructField("alert_at", schemas.TimestampType()),
+    ]
+)
+LAST_ARRIVALS_SCHEMA = StructType(
+    [
+        StructField("symbol", schemas.StringType()),
+        StructField("last", schemas.TimestampType()),
+        StructField("clock", schemas.TimestampType()),
+        StructField("batch_id", LongType()),
+        StructField("slot", IntegerType()),
+    ]
+)
+ARTICLE_TRADES_SCHEMA = StructType(
+    [
+        StructField("url", schemas.StringType()),
+        StructField("published_at", schemas.TimestampType()),
+        StructField("symbol", schemas.StringType()),
+        StructField("ticks", LongType()),
+        StructField("volume", LongType()),
+        StructField("low_price", DoubleType()),
+        StructField("high_price", DoubleType()),
+    ]
+)
 QUOTE_FEED_SCHEMA = _with(LATEST_SCHEMA, StructField("batch_id", LongType()))
 QUOTE_FEED_STATE_SCHEMA = _with(QUOTE_FEED_SCHEMA, StructField("slot", IntegerType()))
 
@@ -116,6 +143,7 @@ TABLES = {
     "raw_news": (RAW_NEWS_SCHEMA, ("crawl_date",)),
     "quote_feed": (QUOTE_FEED_SCHEMA, ("batch_id",)),
     "quote_feed_state": (QUOTE_FEED_STATE_SCHEMA, ("slot",)),
+    "last_arrivals": (LAST_ARRIVALS_SCHEMA, ("slot",)),
     "dim_sector": (schemas.DIM_SECTOR, ()),
     "dim_company": (schemas.DIM_COMPANY, ()),
     "dim_stock": (schemas.DIM_STOCK, ()),
@@ -138,6 +166,8 @@ STREAMED = {
     "bounded_ohlcv_1m": (BOUNDED_BARS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["symbol", "window_start"], "n_ticks")),
     "tick_rejects": (REJECTS_SCHEMA, lambda rows: ticks.newest_rows(rows, ["seq"])),
     "tick_slices": (TICK_SLICES_SCHEMA, lambda rows: rows),
+    "silence_alerts": (SILENCE_ALERTS_SCHEMA, lambda rows: rows),
+    "article_trades": (ARTICLE_TRADES_SCHEMA, reaction.merge_sums),
     "price_history_rows": (HISTORY_ROWS_SCHEMA, lambda rows: ticks.history_rows(rows.dropDuplicates(["symbol", "seq"]))),
 }
 

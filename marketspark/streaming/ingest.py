@@ -24,17 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.operators import board as board_ops
-from marketspark.operators import bursts
+from marketspark.operators import bursts, reaction, silence
 from marketspark.operators import ticks as tick_ops
 from marketspark.operators.directory import directory
 from marketspark.operators.dimensions import known_listings
 from marketspark.plans.common import inputs, warehouse
+from marketspark.schemas import NEWS_RAW
 from marketspark.sources.tables import table_path
-from marketspark.sources.tick_stream import read_tick_stream
+from marketspark.sources.tick_stream import read_table_stream, read_tick_stream
 from marketspark.sources.warehouse import Warehouse
 
 REJECTS, RAW_TICKS, QUOTES, HISTORY = "tick_rejects", "stock_prices_raw", "stock_latest_prices", "price_history_rows"
 BARS, BOUNDED_BARS, SLICES = "stock_ohlcv_1m", "bounded_ohlcv_1m", "tick_slices"
+ALERTS, ARTICLE_TRADES = "silence_alerts", "article_trades"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -162,6 +164,54 @@ def start_quote_feed(stream: DataFrame, watchlist: DataFrame, wh: Warehouse, tri
     return _start(ticks, wh, "quote-feed", emit, "append", trigger)
 
 
+def start_silence_alerts(stream: DataFrame, wh: Warehouse, trigger: dict, minutes: int) -> StreamingQuery:
+    """Raise an alert for each symbol that stops ticking for ``minutes`` during a session.
+
+    The newest arrival of any message is the clock, so a symbol needs no tick of its
+    own for its alert. Messages have to come in order of their arrival time. An alert is
+    raised once the clock has passed it: a tick at that very moment may still follow.
+    Each symbol's last arrival is kept for the two newest batches, so a replayed batch
+    starts from the one before it and raises the same alerts.
+    """
+    name = "silence"
+    parsed = tick_ops.parse_messages(stream).select("symbol", "ingest_time", "reason")
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        before = wh.read("last_arrivals").where(
+            (F.col("slot") == (batch_id - 1) % 2) & (F.col("batch_id") == batch_id - 1)
+        )
+        batch = batch.persist()
+        try:
+            times = batch.select(F.col("ingest_time").alias("t")).union(before.select("clock"))
+            clock = F.timestamp_micros(F.lit(times.agg(F.max(F.unix_micros("t"))).first()[0]).cast("long"))
+            minutes_seen = silence.tick_minutes(batch.where("reason IS NULL"))
+            alerts = silence.silences(silence.pauses(minutes_seen, before, clock), minutes)
+            wh.add_batch(ALERTS, alerts, name, batch_id)
+            last = minutes_seen.select("symbol", "last").union(before.select("symbol", "last"))
+            state = last.groupBy("symbol").agg(F.max("last").alias("last")).select(
+                "symbol",
+                "last",
+                clock.alias("clock"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+                F.lit(batch_id % 2).alias("slot"),
+            )
+            # Spark can't overwrite a table that it reads, though in another partition.
+            wh.replace_partitions("last_arrivals", state.checkpoint())
+        finally:
+            batch.unpersist()
+
+    return _start(parsed, wh, name, watch, "append", trigger)
+
+
+def start_article_trades(articles: DataFrame, messages: DataFrame, wh: Warehouse, trigger: dict) -> StreamingQuery:
+    """Collect the trades that follow each article, whichever of the two streams is ahead."""
+    ticks = tick_ops.parse_messages(messages).where("reason IS NULL")
+    trades = reaction.trades_after_articles(articles, ticks)
+    name = "article-trades"
+    add = lambda batch, batch_id: wh.add_batch(ARTICLE_TRADES, reaction.sum_up(batch), name, batch_id)
+    return _start(trades, wh, name, add, "append", trigger)
+
+
 # Whole-log jobs ------------------------------------------------------------
 
 _ALL = {"availableNow": True}
@@ -250,6 +300,40 @@ def trading_bursts(
     return bursts.trading_bursts(wh.read(SLICES), gap_seconds)
 
 
+def silent_symbols(
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = silence.SILENCE_MINUTES,
+    store: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Alerts for symbols that sent no tick for ``minutes`` during a trading session.
+
+    Adds the alerts due at the very end of the log, which the stream raises with the next message.
+    """
+    wh, log = _open(spark, data_dir, store, "silence")
+    start_silence_alerts(read_tick_stream(spark, log, max_files_per_trigger), wh, _ALL, minutes).awaitTermination()
+    newest = wh.read("last_arrivals").groupBy("symbol").agg(F.max_by(F.struct("last", "clock"), "batch_id").alias("_s"))
+    now = newest.select(
+        "symbol",
+        F.col("_s.last").alias("since"),
+        (F.col("_s.clock") + F.expr("INTERVAL 1 MICROSECOND")).alias("until"),
+        F.col("_s.clock").alias("checked"),
+    )
+    return wh.read(ALERTS).union(silence.silences(now, minutes))
+
+
+def news_with_ticks_stream(
+    spark: SparkSession, data_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """How each named stock traded in the half hour after an article, from both streams."""
+    wh, log = _open(spark, data_dir, store, "article-trades")
+    articles = read_table_stream(spark, table_path(data_dir, "news_raw"), NEWS_RAW, max_files_per_trigger)
+    messages = read_tick_stream(spark, log, max_files_per_trigger)
+    start_article_trades(articles, messages, wh, _ALL).awaitTermination()
+    return wh.read(ARTICLE_TRADES)
+
+
 def stream_quote_feed(
     spark: SparkSession,
     data_dir: str,

@@ -10,12 +10,14 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marketspark.operators import ticks as tick_ops
 from marketspark.plans import ticks as jobs
 from marketspark.sources.warehouse import Warehouse
 from marketspark.streaming import ingest
+from tests.helpers import assert_same, duck
 
 
 def _write_parts(folder: str, table: pa.Table, bounds: list[int], start: int) -> None:
@@ -191,3 +193,67 @@ def test_bursts_do_not_depend_on_the_split(spark, sf001, scratch_dir):
     found = ingest.trading_bursts(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
     assert _same(found, ingest.trading_bursts(spark, sf001))
     assert found.agg(F.sum("ticks")).first()[0] == jobs.decode_ticks(spark, sf001).count()
+
+
+def test_silences_do_not_depend_on_the_split(spark, sf001, scratch_dir):
+    data_dir, folder, table, bounds = _split_log(sf001, parts=5, first_run=2)
+    ingest.silent_symbols(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    _write_parts(folder, table, bounds, 2)
+    found = ingest.silent_symbols(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    assert found.count() > 0
+    assert_same(found, duck(sf001), jobs.SILENT_SYMBOLS_SQL)
+
+
+def test_silence_ends_with_a_tick_at_the_moment_of_the_alert(spark, scratch_dir):
+    """The ticks are made up for the test: 2026-06-08 is a Monday, 2026-06-12 a Friday."""
+    folder = os.path.join(scratch_dir, "tick_log.parquet")
+    os.makedirs(folder)
+    store = os.path.join(scratch_dir, "store")
+
+    def alerts(seq: int, *messages: tuple[str | None, str]) -> list[tuple]:
+        rows = []
+        for symbol, arrival in messages:
+            when = dt.datetime.fromisoformat(f"2026-06-{arrival}+00:00")
+            value = json.dumps({"symbol": symbol, "event_time": when.isoformat(), "price": 1.0, "volume": 1})
+            rows.append({"offset": seq, "partition": 0, "key": symbol, "value": value, "ingest_time": when})
+            seq += 1
+        schema = pa.schema(
+            [("offset", pa.int64()), ("partition", pa.int32()), ("key", pa.string()), ("value", pa.string())]
+            + [("ingest_time", pa.timestamp("us", "UTC"))]
+        )
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(folder, f"part-{seq:04d}.parquet"))
+        found = ingest.silent_symbols(spark, scratch_dir, store=store)
+        times = [F.date_format(c, "dd HH:mm") for c in ("silent_since", "alert_at")]
+        return sorted(tuple(r) for r in found.select("symbol", *times).collect())
+
+    # At the alert's very moment BBB is silent, until its tick of that moment arrives.
+    assert alerts(0, ("AAA", "08 03:00"), ("BBB", "08 03:00"), ("AAA", "08 03:15")) == [("BBB", "08 03:00", "08 03:15")]
+    assert alerts(10, ("BBB", "08 03:15")) == []
+    # A rejected message moves the clock; a long silence gives one alert a session.
+    first = [("AAA", "08 03:15", "08 03:30"), ("BBB", "08 03:15", "08 03:30")]
+    assert alerts(20, (None, "08 07:59")) == first
+    second = [(s, "09 02:30", "09 02:45") for s in ("AAA", "BBB")]
+    assert alerts(30, (None, "09 06:00")) == sorted(first + second)
+    # No session on Saturday, and none whose alert would come after its end.
+    friday = [(s, f"{d} 02:30", f"{d} 02:45") for s in ("AAA", "BBB") for d in (10, 11, 12)]
+    assert alerts(40, ("CCC", "12 07:50"), (None, "13 12:00")) == sorted(first + second + friday)
+
+
+@pytest.mark.parametrize("ahead", ["news_raw", "tick_log"])
+def test_trades_after_articles_do_not_depend_on_the_faster_stream(spark, sf001, scratch_dir, ahead):
+    data_dir, folder, table, bounds = _split_log(sf001, parts=3, first_run=3 if ahead == "tick_log" else 1)
+    news = pq.read_table(os.path.join(sf001, "news_raw.parquet"))
+    articles = os.path.join(data_dir, "news_raw.parquet")
+    os.makedirs(articles)
+    half = news.num_rows // 2
+    pq.write_table(news.slice(0, half), os.path.join(articles, "part-0.parquet"))
+    if ahead == "news_raw":
+        pq.write_table(news.slice(half), os.path.join(articles, "part-1.parquet"))
+    ingest.news_with_ticks_stream(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    if ahead == "news_raw":
+        _write_parts(folder, table, bounds, 1)
+    else:
+        pq.write_table(news.slice(half), os.path.join(articles, "part-1.parquet"))
+    found = ingest.news_with_ticks_stream(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
+    assert found.count() > 0
+    assert_same(found, duck(sf001), jobs.TRADES_AFTER_ARTICLES_SQL)
