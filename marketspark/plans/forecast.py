@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.expressions import clamp_limit
 from marketspark.operators import forecast as fc
+from marketspark.operators import learned_forecast as learned
 from marketspark.plans.common import (
     KNOWN_STOCKS_SQL,
     as_date,
@@ -102,6 +105,59 @@ def predict_symbol(
     return rows
 
 
+HELD_OUT_DAYS = 60
+
+
+def train_forecast_model(
+    spark: SparkSession, data_dir: str, held_out_days: int = HELD_OUT_DAYS, created_at=None, store: str | None = None
+) -> DataFrame:
+    """Train a next-close model, save it and its forecasts, and return how it does on later dates.
+
+    The newest ``held_out_days`` days are kept from the training. Each of their closes
+    with at least 5 earlier ones is returned beside the model's forecast and the moving
+    average. The model goes to a new folder under ``models`` in the store. Read back from
+    there, it forecasts the next close of every known stock that has one.
+    """
+    data = inputs(spark, data_dir, store)
+    wh = warehouse(spark, store, "forecast-model")
+    closes = (
+        data.daily_prices()
+        .where(F.col("close_price").isNotNull())
+        .join(known(data).select("symbol").distinct(), "symbol", "left_semi")
+        .select("symbol", "price_date", F.col("close_price").cast("double").alias("close"))
+    )
+    newest_day = newest(closes, "price_date")
+    last_trained = (newest_day or dt.date(1970, 1, 1)) - dt.timedelta(days=held_out_days)
+    rows = learned.with_recent_closes(closes)
+    folder = f"{wh.root}/models/{learned.MODEL_NAME}/{uuid.uuid4().hex[:12]}"
+    learned.train(rows.where(F.col("price_date") <= F.lit(last_trained))).save(folder)
+    model = PipelineModel.load(folder)
+
+    newest_rows = learned.with_recent_closes(closes, include_own=True).withColumn(
+        "_newest", F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("price_date")))
+    )
+    day = F.lit(newest_day).cast("date")
+    forecasts = learned.predict(model, newest_rows.where("_newest = 1")).select(
+        "symbol",
+        day.alias("prediction_date"),
+        F.date_add(day, 1).alias("target_date"),
+        "predicted_close",
+        fc.confidence(F.col("n_before"), F.col("baseline"), F.col("spread")).alias("confidence"),
+        F.lit(learned.MODEL_NAME).alias("model_name"),
+        F.lit(f"until-{last_trained}").alias("model_version"),
+    )
+    _save(data, wh, forecasts, run_time(newest_day, created_at))
+
+    held_out = rows.where((F.col("price_date") > F.lit(last_trained)) & (F.col("n_before") >= learned.SHORT))
+    return learned.predict(model, held_out).select(
+        "symbol",
+        "price_date",
+        F.col("close").alias("actual_close"),
+        F.col("baseline").alias("baseline_close"),
+        "predicted_close",
+    )
+
+
 def save_predictions(
     spark: SparkSession, data_dir: str, as_of=None, created_at=None, store: str | None = None, n: int | None = None
 ) -> DataFrame:
