@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm.frames import prepare, read
+from marketspark.llm.frames import prepare, read, stored
 from marketspark.session import run_dir
 
 END = "\r\n"
@@ -74,6 +74,9 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
+    # Read from a table, the keepers don't tie the join to the aggregate's
+    # partitions, so the rows of a very frequent payload are split over tasks.
+    keepers = stored(keepers, "repeated-payloads")
     refers_to = F.when(
         (F.col("payload_bytes") >= min_bytes) & (F.coalesce(F.col("keeper") != F.col("record_id"), F.col("keeper").isNotNull())),
         F.col("keeper"),
