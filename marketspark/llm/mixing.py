@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketspark.llm.frames import read
+from marketspark.llm.frames import read, stored
 
 SIZE_PATTERN = r"[^\x20\x09-\x0D]+"
 # Weights of the sources in code point order, repeating; null comes last.
@@ -81,7 +81,9 @@ def repeats(
     sources = docs.groupBy(F.col(source_col).alias("source")).agg(
         F.sum(word_count(F.col(text_col))).alias("source_size")
     )
-    targets = source_targets(sources, weights, share, max_repeats)
+    # A written table has a known size: while the sources are few, they go to the
+    # documents, whose texts then stay where they are.
+    targets = stored(source_targets(sources, weights, share, max_repeats), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(f"row.{id_col}", f"row.{text_col}", F.lit(seed)), 11) / float(1 << 53)
     return (
