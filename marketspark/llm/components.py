@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.llm.frames import stored
 from marketspark.session import shared_dir
 
 
@@ -19,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest node among them, until every component is a star around its
     smallest node. The number of rounds grows with the logarithm of a
     component's diameter. A node with very many links is pre-aggregated before
-    the shuffle, and its join is one that adaptive execution can split.
+    the shuffle. What that gives is written before it is joined, so that adaptive
+    execution can split the node's links over tasks.
     """
     shared_dir(links.sparkSession)
     a, b = (F.col(c).cast("long") for c in links.columns)
@@ -28,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = stored(least, "least-neighbours")
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        least = stored(large.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges, now = _saved(small.union(least).distinct())
         if now == before:

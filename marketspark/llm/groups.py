@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.llm.frames import stored
+
 
 def tiles(postings: DataFrame, key: str, salt: str, block: int) -> DataFrame:
     """Deal rows to tiles by ``key`` and sort each partition by tile.
@@ -25,7 +27,9 @@ def tiles(postings: DataFrame, key: str, salt: str, block: int) -> DataFrame:
     alone; if all have side 0, each is compared with each. Rows whose key
     no other row has are dropped.
     """
-    counts = postings.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    # Read from a table, the counts don't tie the join to the aggregate's
+    # partitions, so the rows of a very frequent key are split over tasks.
+    counts = stored(postings.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1"), "key-counts")
     blocks = F.ceil(F.col("_n") / block).cast("int")
     own = F.pmod(F.xxhash64(salt), F.col("_blocks")).cast("int")
     others = F.expr("transform(sequence(0, _blocks - 1), x -> struct(least(x, _own) AS i, greatest(x, _own) AS j))")

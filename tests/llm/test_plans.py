@@ -7,7 +7,8 @@ import contextlib
 import pytest
 from pyspark.sql import functions as F
 
-from marketspark.llm import mixing, warc
+from marketspark.llm import groups, mixing, warc
+from marketspark.llm.components import connected_components
 
 
 @contextlib.contextmanager
@@ -54,6 +55,19 @@ def test_records_of_one_frequent_payload_are_split(spark, small_thresholds):
     assert found.where("refers_to IS NOT NULL").count() == 13_332
 
 
+def test_rows_of_one_frequent_key_are_split(spark, small_thresholds):
+    rows = spark.range(0, 20_000, 1, 16).select("id", F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id") % 1_000).alias("key"))
+    assert "skew=true" in executed(groups.tiles(rows, "key", "id", 1_000))
+
+
+def test_components_around_a_node_with_very_many_links(spark, small_thresholds):
+    star = spark.range(1, 20_000, 1, 16).select(F.lit(20_000).alias("a"), F.col("id").alias("b"))
+    pairs = spark.range(30_000, 31_000).select("id", (F.col("id") + 1_000).alias("b"))
+    found = connected_components(star.union(pairs)).groupBy("component").count()
+    assert found.where("component = 1").first()["count"] == 20_000
+    assert found.where("component >= 30000 AND count = 2").count() == 1_000 == found.count() - 1
+
+
 def test_texts_stay_where_they_are_while_sources_are_few(spark):
     docs = spark.range(1_000).select(
         F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source")
