@@ -3,14 +3,14 @@
 Records with the same payload digest are reduced to one response; the others
 become revisit records that refer to it. Only headers are shuffled to decide
 this. Archives are written and compressed by Spark's text writer, so they can
-lie in any store that Spark writes to, and are read back as streams of records.
+lie in any store that Spark writes to. They are read back as streams, so a task
+holds a few records at a time, however large their archive is.
 """
 
 from __future__ import annotations
 
-import gzip
-from collections.abc import Iterator
-from io import BytesIO
+import io
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -24,8 +24,7 @@ END = "\r\n"
 # Each record ends with two line ends.
 RECORD_END = END * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-WRITTEN_AT = "2000-01-01T00:00:00Z"
-# An archive is read by one task, so its records are limited.
+# An archive is read by one task, so its records are limited to spread the work.
 RECORDS_PER_FILE = 20_000
 SHA1_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _RECORD_SCHEMA = (
@@ -85,13 +84,14 @@ def deduplicate(records: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the output of ``deduplicate`` as compressed archives with fresh headers."""
+    """Write the output of ``deduplicate`` as compressed archives with fresh headers, dated now."""
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     revisit = F.col("refers_to").isNotNull()
     content = F.when(revisit, "").otherwise(F.col("payload"))
     header = _header(
         ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         ("WARC-Record-ID", F.concat(F.lit("<urn:record:"), F.col("record_id").cast("string"), F.lit(">"))),
-        ("WARC-Date", F.lit(WRITTEN_AT)),
+        ("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         ("WARC-Target-URI", _one_line(F.col("uri"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         ("WARC-Refers-To", F.concat(F.lit("<urn:record:"), F.col("refers_to").cast("string"), F.lit(">"))),
@@ -104,8 +104,25 @@ def write(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FIL
     ).option("maxRecordsPerFile", records_per_file).text(path)
 
 
+class _Joined(io.RawIOBase):
+    """Parts of bytes, read as one stream."""
+
+    def __init__(self, parts: Iterable[bytes]) -> None:
+        self.parts, self.rest = iter(parts), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self.rest and (part := next(self.parts, None)) is not None:
+            self.rest = memoryview(part)
+        size = min(len(buffer), len(self.rest))
+        buffer[:size], self.rest = self.rest[:size], self.rest[size:]
+        return size
+
+
 def parse(stream: BinaryIO) -> Iterator[dict]:
-    """The records of one uncompressed archive, in order."""
+    """The records of uncompressed archives, in order."""
     while line := stream.readline():
         if not line.strip():
             continue
@@ -132,25 +149,29 @@ def parse(stream: BinaryIO) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """One row per record of all archives in a folder."""
+    """One row per record of all archives in a folder.
+
+    Spark decompresses an archive and cuts it wherever a record may end, in order
+    and within one task; put together again, the parts are the archive's bytes.
+    """
     names = [f.split()[0] for f in _RECORD_SCHEMA.split(", ")]
     types = [pa.int64() if n == "payload_bytes" else pa.binary() if n == "payload" else pa.string() for n in names]
     schema = pa.schema(list(zip(names, types)))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                rows, size = [], 0
-                for row in parse(gzip.GzipFile(fileobj=BytesIO(content.as_buffer()))):
-                    rows.append(row if with_payload else row | {"payload": None})
-                    size += len(rows[-1]["payload"] or b"") + 200
-                    if size > 4 << 20:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+        end = RECORD_END.encode()
+        parts = (part + end for batch in batches for part in batch.column(0).to_pylist())
+        rows, size = [], 0
+        for row in parse(io.BufferedReader(_Joined(parts), 1 << 20)):
+            rows.append(row if with_payload else row | {"payload": None})
+            size += len(rows[-1]["payload"] or b"") + 200
+            if size > 4 << 20:
                 yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = prepare(spark).read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInArrow(records, _RECORD_SCHEMA)
+    parts = prepare(spark).read.option("lineSep", RECORD_END).option("pathGlobFilter", "*.gz").text(path)
+    return parts.select(F.col("value").cast("binary")).mapInArrow(records, _RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
