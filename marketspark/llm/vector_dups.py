@@ -9,12 +9,16 @@ cut into short substrings, with one hash table each (multi-index hashing). Two
 vectors that agree in a whole substring meet in its table, where their cosine is
 computed from the original vectors.
 
-On vectors at a cosine of 0.98, tables of 7 bits over 63 bits find about 9,999 of
-10,000 pairs; closer pairs are missed more rarely still.
+With more vectors, tables read more bits, so that their entries stay small, and
+there are more tables, so that as many pairs are found. The comparisons for one
+vector hence grow far more slowly than the number of vectors. On vectors at a
+cosine of 0.98, at least 9,998 of 10,000 pairs are found; closer pairs are missed more
+rarely still.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +32,11 @@ from marketspark.llm.groups import runs, spanning_links, tiles
 from marketspark.llm.vectors import by_size, usable
 
 COSINE = 0.98
-CODE_BITS = 63
+# Bits that a table reads at least, and vectors of one entry beyond which tables read more.
 TABLE_BITS = 7
+ENTRY_VECTORS = 1024
+# Share of the pairs at the least cosine that may agree in no table, were all bits independent.
+MISSED = 1 / 5000
 # Vectors that the rotation is learned on at most; chosen by a hash of their id.
 TRAINING_ROWS = 10_000
 # With fewer components, learned rotations would all be much the same, so random ones are used.
@@ -40,12 +47,22 @@ RANDOM_VECTORS = 2
 BLOCK = 4096
 
 
-def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40) -> np.ndarray:
+def table_shape(vectors: int, cosine: float, entry: int = ENTRY_VECTORS) -> tuple[int, int]:
+    """How many bits a table reads, and how many tables there are, for so many vectors.
+
+    A bit parts two vectors with a chance of their angle over a half turn.
+    """
+    bits = max(TABLE_BITS, math.ceil(math.log2(max(vectors, 1) / entry)))
+    agree = (1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi) ** bits
+    return bits, math.ceil(math.log(MISSED) / math.log1p(-agree)) if 0 < agree < 1 else 1
+
+
+def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = 40) -> np.ndarray:
     """``bits`` directions whose signs code a vector, learned from vectors of any length.
 
     Starting from a random turn of the principal directions, each round finds the
-    rotation that brings the vectors closest to their own signs. Short vectors
-    need several rotations for so many bits, each learned from its own random start.
+    rotation that brings the vectors closest to their own signs. Codes with more
+    bits than components need several rotations, each learned from its own random start.
     """
     random = np.random.default_rng(3)
     size = vectors.shape[1]
@@ -66,11 +83,10 @@ def learn_rotation(vectors: np.ndarray, bits: int = CODE_BITS, rounds: int = 40)
     return np.hstack(directions)[:, :bits]
 
 
-def substrings(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """The code of each vector, as one small number per table."""
+def substrings(vectors: np.ndarray, directions: np.ndarray, table_bits: int) -> np.ndarray:
+    """The code of each vector, as one number per table."""
     bits = vectors @ directions >= 0
-    powers = 1 << np.arange(TABLE_BITS)
-    return np.stack([b @ powers[: b.shape[1]] for b in np.split(bits, range(TABLE_BITS, bits.shape[1], TABLE_BITS), axis=1)], axis=1)
+    return bits.reshape(len(vectors), -1, table_bits) @ (1 << np.arange(table_bits))
 
 
 def _compare(cosine: float):
@@ -114,7 +130,12 @@ def _compare(cosine: float):
 
 
 def near_duplicates(
-    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = COSINE
+    rows: DataFrame,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    label_col: str = "label",
+    cosine: float = COSINE,
+    entry: int = ENTRY_VECTORS,
 ) -> DataFrame:
     """Links between vectors of equal label whose cosine is at least ``cosine``.
 
@@ -124,7 +145,7 @@ def near_duplicates(
     they occur. Vectors link only with those of as many components, and with
     nothing if their label is null, if they are null or zero, or hold null or
     non-finite components. Ids are integers; rows with a null id aren't linked. Other
-    columns are left aside.
+    columns are left aside. ``entry`` is the size of table entries to aim at.
     """
     spark = prepare(rows.sparkSession)
     rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
@@ -138,21 +159,23 @@ def near_duplicates(
     sample = rows.where("same IS NOT NULL").select("id", "vector").orderBy(F.xxhash64("id")).limit(TRAINING_ROWS).toArrow()
     if not sample.num_rows:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    rotations = {size: learn_rotation(vectors) for size, (_, vectors) in by_size(sample.column("vector")).items()}
+    table_bits, tables = table_shape(rows.where("same IS NOT NULL").count(), cosine, entry)
+    bits = table_bits * tables
+    rotations = {size: learn_rotation(vectors, bits) for size, (_, vectors) in by_size(sample.column("vector")).items()}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = np.zeros((batch.num_rows, -(-CODE_BITS // TABLE_BITS)), np.int32)
+            codes = np.zeros((batch.num_rows, tables), np.int64)
             for size, (rows, vectors) in by_size(batch.column("vector")).items():
                 if size not in rotations:  # too rare for the sample; every task learns the same one from random vectors
-                    rotations[size] = learn_rotation(vectors[:0])
-                codes[rows] = substrings(vectors, rotations[size])
-            yield batch.append_column("code", pa.array(codes.tolist(), pa.list_(pa.int32())))
+                    rotations[size] = learn_rotation(vectors[:0], bits)
+                codes[rows] = substrings(vectors, rotations[size], table_bits)
+            yield batch.append_column("code", pa.array(codes.tolist(), pa.list_(pa.int64())))
 
     kind = rows.schema["vector"].dataType.simpleString()
     label = rows.schema["label"].dataType.simpleString()
     coded = stored(
-        classes.mapInArrow(encode, f"same long, node long, copies long, vector {kind}, label {label}, code array<int>"), "vector-codes"
+        classes.mapInArrow(encode, f"same long, node long, copies long, vector {kind}, label {label}, code array<long>"), "vector-codes"
     )
     postings = coded.select("node", "copies", "vector", "label", "code", F.posexplode("code").alias("table", "bits")).select(
         "node", "copies", "vector", "code", "table", F.xxhash64("label", F.size("vector"), "table", "bits").alias("entry")
