@@ -103,7 +103,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, id_col:
     in double precision; ties go to the smaller id. A query doesn't find rows
     with its own id, nor vectors with another number of components. With fewer
     candidates than k, all are returned. Vectors that are null or zero, or hold
-    null or non-finite components, take no part; nor do rows without an id.
+    null or non-finite components, take no part; nor do rows without an id. Of
+    queries that repeat an id, the one with the smallest vector is answered;
+    candidates that repeat an id are found as often as they occur.
     """
     prepare(candidates.sparkSession)
 
@@ -111,7 +113,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEAREST, id_col:
         rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
         return rows.where(usable(F.col("vector")) & F.col("id").isNotNull())
 
-    queries, candidates = usable_rows(queries), usable_rows(candidates)
+    queries = usable_rows(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    candidates = usable_rows(candidates)
     across = 1 + queries.count() // QUERY_BLOCK
     down = 1 + candidates.count() // CANDIDATE_BLOCK
     block = lambda n: F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n))
