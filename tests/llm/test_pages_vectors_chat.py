@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import os
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketspark.llm import chat, neighbours, vector_dups, warc
@@ -19,6 +23,8 @@ def test_archives_hold_each_payload_once(spark, scratch_dir):
     warc.write(warc.deduplicate(records), path, records_per_file=2)
     found = {int(r.record_id): r for r in warc.resolve_revisits(warc.read_archives(spark, path)).collect()}
     assert found.keys() == payloads.keys()
+    dates = spark.read.text(path).where("value LIKE 'WARC-Date: %'").distinct().collect()
+    assert [abs(datetime.fromisoformat(r.value[11:].strip()) - datetime.now(UTC)) < timedelta(hours=1) for r in dates] == [True]
     refers = {i: r.refers_to and int(r.refers_to) for i, r in found.items()}
     assert refers == {1: 6, 2: None, 3: 6, 4: 5, 5: None, 6: None, 7: None}
     for i, r in found.items():
@@ -30,6 +36,25 @@ def test_archives_hold_each_payload_once(spark, scratch_dir):
     assert kept == 2
 
 
+def test_archives_of_other_tools_are_read_as_streams(spark, scratch_dir):
+    # Made up: payloads full of line ends and markers, in records compressed one by one as crawlers do.
+    numbers = np.random.default_rng(6)
+    parts = [b"\r\n", b"\r\n\r\n", b"\n", b"\r", b"WARC/1.1", b"\xff\x00", b"x" * 3000]
+    payloads = [b"".join(parts[i] for i in numbers.integers(0, len(parts), size)) for size in (0, 1, 2, 3, 40, 3000) for _ in range(5)]
+    for half in (0, 1):
+        with open(f"{scratch_dir}/{half}.warc.gz", "wb") as file:
+            for i, payload in list(enumerate(payloads))[half::2]:
+                header = f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:record:{i}>\r\nContent-Length: {len(payload)}\r\n\r\n"
+                file.write(gzip.compress(header.encode() + payload + b"\r\n\r\n"))
+    found = {int(r.record_id): bytes(r.payload) for r in warc.read_archives(spark, scratch_dir).collect()}
+    assert found == dict(enumerate(payloads))
+    whole = os.path.getsize(f"{scratch_dir}/0.warc.gz")
+    with open(f"{scratch_dir}/0.warc.gz", "rb+") as file:
+        file.truncate(whole // 2)
+    with pytest.raises(Exception, match="cut off|end of|expected a WARC|EOF"):
+        warc.read_archives(spark, scratch_dir).collect()
+
+
 def _vectors(spark):
     """Made up: clusters of close vectors, exact copies, and vectors that can't be compared."""
     random = np.random.default_rng(4)
@@ -55,10 +80,11 @@ def test_close_vectors_are_linked(spark):
     component = {i: i for i in links}
     for _ in range(9):
         component = {i: min([component[i], *(component[j] for j in links[i])]) for i in links}
-    found = {r.vec_id: r for r in vector_dups.near_duplicates(frame).collect()}
-    assert {i: r.n_links for i, r in found.items()} == {i: len(x) for i, x in links.items()}
-    assert {i: r.component_id for i, r in found.items()} == component
-    assert all(r.kept == (i == r.component_id) for i, r in found.items())
+    for entry in (vector_dups.ENTRY_VECTORS, 1):  # the latter reads as many bits a table as 300,000 vectors do
+        found = {r.vec_id: r for r in vector_dups.near_duplicates(frame, entry=entry).collect()}
+        assert {i: r.n_links for i, r in found.items()} == {i: len(x) for i, x in links.items()}
+        assert {i: r.component_id for i, r in found.items()} == component
+        assert all(r.kept == (i == r.component_id) for i, r in found.items())
     assert vector_dups.near_duplicates(frame.limit(0)).count() == 0
 
 
@@ -85,6 +111,8 @@ def test_nearest_vectors(spark):
     got = {}
     for r in found.orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    twice = frame.where("vec_id = 50")
+    assert neighbours.nearest(twice.union(twice), frame, k=7).count() == 7
     queries = [(i, v) for i, v, _ in good if i % 50 == 0 or i > 308]
     assert got.keys() == {i for i, _ in queries}
     for i, v in queries:
@@ -160,8 +188,22 @@ def test_rotations_are_learned_from_few_vectors():
         a /= np.linalg.norm(a, axis=1, keepdims=True)
         other -= (other * a).sum(axis=1, keepdims=True) * a
         b = 0.98 * a + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
-        learned = vector_dups.learn_rotation(np.vstack([a, b]))
+        learned = vector_dups.learn_rotation(np.vstack([a, b]), 63)
         fit = lambda directions: np.abs((a - a.mean(axis=0)) @ directions).sum()
         at_random = np.linalg.qr(numbers.normal(size=(64, 64)))[0][:, :63]
         assert n == 1 or fit(learned) > 1.05 * fit(at_random)
-        assert (vector_dups.substrings(a, learned) == vector_dups.substrings(b, learned)).any(axis=1).all()
+        assert (vector_dups.substrings(a, learned, 7) == vector_dups.substrings(b, learned, 7)).any(axis=1).all()
+
+
+def test_tables_grow_with_the_vectors_and_still_find_close_pairs():
+    numbers = np.random.default_rng(9)
+    a, other = numbers.normal(size=(2, 20_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    for vectors, most_compared in ((50_000, 6_000), (500_000, 60_000), (50_000_000, 60_000)):
+        bits, tables = vector_dups.table_shape(vectors, 0.98)
+        learned = vector_dups.learn_rotation(a[:5_000], bits * tables)
+        codes, close = (vector_dups.substrings(x, learned, bits) for x in (a, b))
+        assert (codes == close).any(axis=1).mean() >= 0.9995
+        assert vectors * (codes == np.roll(codes, 1, axis=0)).sum(axis=1).mean() <= most_compared
