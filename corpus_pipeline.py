@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept and returns what is
 left of them, with the same columns; the last returns token sequences. Results
 are written to the shared folder between stages, so a stage can be rerun.
+
+No stage fails on nulls in any column, on empty tables or on further columns,
+which are passed on. Null and empty texts are documents like any other.
 """
 
 from __future__ import annotations
@@ -17,20 +20,29 @@ from marketspark.llm.frames import prepare, read, stored
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model scores below its threshold."""
+    """Drop documents that the quality model scores below its threshold.
+
+    Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     prepare(spark)
     model = quality.train(docs, read(spark, sf_dir, "labels").where(~quality.held_out()))
     return docs.where(quality.score(model, F.col("text")) >= quality.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with close fingerprints."""
+    """Keep one document of each group with close fingerprints, that with the smallest id.
+
+    Of repeated rows one stays, and so does one of all documents without words.
+    """
     prepare(spark)
     return simhash.keep_one(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occur earlier; documents of which nothing is left go."""
+    """Cut out passages that occur earlier; documents of which nothing is left go.
+
+    Texts shorter than a passage, null and empty ones among them, stay as they are.
+    """
     prepare(spark)
     text = F.col("text")
     changed = F.col("row").withField("text", text).withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
@@ -39,13 +51,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of words."""
+    """Repeat or leave out documents so that each source has its share of words.
+
+    Documents with a null source form a source of their own.
+    """
     prepare(spark)
     return mixing.mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
+    """Tokenise the documents and pack them into sequences; a null or empty text is its end token alone."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.RANKS))
 
 

@@ -29,7 +29,7 @@ LEAST_DOCUMENTS = 3
 # Features whose share of toxic documents may as well be chance are left out:
 # the least chi-squared statistic, with one degree of freedom.
 LEAST_SURPRISE = 10
-# Grades of toxic documents: 1 to this number.
+# Grades of toxic documents where labels have none: 1 to this number.
 GRADES = 3
 
 
@@ -137,14 +137,16 @@ def train(
 ) -> Model:
     """Fit a model on at most ``training_rows`` documents labelled toxic (above 0) or not.
 
-    Rows without a label are left out. Without labelled documents, every
-    document gets the same middling severity.
+    Labels above 1 are grades, and then all labels are taken as such; fractions
+    are rounded up. Where no label is above 1, toxic documents are graded by the
+    evidence in them. Rows without a label are left out. Without labelled
+    documents, every document gets the same middling severity.
     """
     prepare(docs.sparkSession)
     chosen = (
         labels.where(F.col(label_col).isNotNull())
-        .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).cast("double").alias("toxic"))
-        .orderBy(F.xxhash64("id"), "toxic")
+        .select(F.col(id_col).alias("id"), F.greatest(F.ceil(F.col(label_col).cast("double")), F.lit(0)).alias("label"))
+        .orderBy(F.xxhash64("id"), "label")
         .limit(training_rows)
     )
 
@@ -155,17 +157,19 @@ def train(
                 bounds = np.searchsorted(text, np.arange(len(texts) + 1))
                 rows = [hashes[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows, pa.binary()), batch.column("toxic")[first : first + len(texts)]], ["hashes", "toxic"]
+                    [pa.array(rows, pa.binary()), batch.column("label")[first : first + len(texts)]], ["hashes", "label"]
                 )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(chosen, "id")
-    found = rows.select("text", "toxic").mapInArrow(collect, "hashes binary, toxic double").toArrow()
-    toxic = found.column("toxic").to_numpy()
+    found = rows.select("text", "label").mapInArrow(collect, "hashes binary, label long").toArrow()
+    labels = found.column("label").to_numpy()
+    toxic = (labels > 0).astype(float)
     parts = [np.frombuffer(h, np.uint64) for h in found.column("hashes").to_pylist()]
     text = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     hashes = np.concatenate([*parts, np.zeros(0, np.uint64)])
     features, odds = choose_features(text, hashes, toxic)
-    return fit(text, hashes, grade(text, hashes, toxic, features, odds), features)
+    grades = labels if labels.max(initial=0) > 1 else grade(text, hashes, toxic, features, odds)
+    return fit(text, hashes, grades, features)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -211,6 +212,39 @@ def test_toxic_documents_are_found(spark):
             assert r.found == bool(r.toxic) and (r.severity > 0.5) == bool(r.toxic)
 
 
+def test_graded_labels_are_predicted_as_grades(spark):
+    # Made up: words of growing severity; a document has the grade of its worst word.
+    random.seed(3)
+    worst = ["", "rude", "vile", "hateful"]
+    rows = [(i, " ".join([*random.choices(WORDS, k=20), *worst[1 : i % 4 + 1]]), i % 4) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, level int")
+    model = toxicity.train(docs.drop("level"), docs.where("doc_id % 5 > 0"), label_col="level")
+    assert len(model.thresholds) == 3
+    found = toxicity.score(docs, model).join(docs, "doc_id").where("doc_id % 5 = 0").collect()
+    assert len(found) == 160 and all(r.grade == r.level and abs(r.severity - r.level) < 0.5 for r in found)
+
+
+def test_fitted_weights_are_the_likeliest():
+    numbers = np.random.default_rng(7)
+    features = np.arange(5, dtype=np.uint64)
+    held = numbers.random((400, 5)) < 0.4
+    text, place = np.nonzero(held)
+    position = held @ np.array([2.0, -1.0, 0.5, 0.0, 1.0]) + numbers.logistic(size=400)
+    grades = np.searchsorted([0.0, 1.5, 3.0], position)
+    model = toxicity.fit(text, features[place], grades, features, steps=3000)
+
+    def loss(parameters):
+        total = 0.0
+        for row, grade in zip(held, grades):
+            at_most = [0.0, *(1 / (1 + math.exp(row @ parameters[:5] - t)) for t in parameters[5:]), 1.0]
+            total -= math.log(at_most[grade + 1] - at_most[grade])
+        return total / len(grades) + 1e-4 * float(parameters[:5] @ parameters[:5])
+
+    best = np.r_[model.weights, model.thresholds]
+    for moved in (*np.eye(8) * 0.05, *np.eye(8) * -0.05):
+        assert loss(best + moved) > loss(best)
+
+
 def test_left_over_text_digest():
     text, n, removed = substring_dedup.cut(b" a b\nc d  e ", np.array([1]), 2)
     assert (text, n, removed) == (b"a d  e", 5, [(1, 3)])
