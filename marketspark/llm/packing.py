@@ -33,7 +33,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 # The text that stands for a token of its own, as the vocabulary's usual tokenizer reads it.
 SPECIAL = {"<|endoftext|>": 50256}
 # How byte-level BPE splits a text before merging.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 PIECE_SCHEMA = "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -209,10 +209,13 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tokenizer(ranks)
         packer = Packer(size, TaskContext.get().partitionId() << 33, most_open)
+        before, ids = None, None
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode((text.as_py() or b"").decode("utf-8", "replace"), encoding)
-                packer.add(doc_id, np.append(ids, np.uint32(END_ID)).astype("<u4"))
+                text = text.as_py() or b""
+                if text != before:  # A mix has the copies of a document side by side.
+                    before, ids = text, np.append(encode(text.decode("utf-8", "replace"), encoding), np.uint32(END_ID)).astype("<u4")
+                packer.add(doc_id, ids)
                 if packer.waiting > 1 << 20:
                     yield packer.batch()
         packer.finish()

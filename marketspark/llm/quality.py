@@ -61,14 +61,16 @@ def word_features(texts: list[bytes | None], buckets: int = BUCKETS) -> tuple[Sp
     codes = np.frombuffer(words.data, np.uint8)
     size = np.maximum(np.diff(words.offsets), 1)
     repeated = np.r_[False, (words.hashes[1:] == words.hashes[:-1]) & (text[1:] == text[:-1])]
-    per_byte = [np.add.reduceat(c[codes], words.offsets[:-1], dtype=np.int64) / size for c in _CLASSES] if n else []
+    per_byte = np.zeros((n, 256), np.int64)
+    for i, (begin, end) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
+        per_byte[i] = np.bincount(codes[begin:end], minlength=256)
     structure = np.stack(
         [
             np.log2(np.diff(words.bounds) + 1),
             np.bincount(text, words.end - words.begin, n) / count,
             distinct / count,
             np.bincount(text, repeated[: len(text)], n) / count,
-            *per_byte,
+            *(per_byte @ _CLASSES.T / size[:, None]).T,
         ],
         axis=1,
     )

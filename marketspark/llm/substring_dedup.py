@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.frames import prepare, read, stored, text_slices
+from marketspark.llm.mixing import word_count
 from marketspark.llm.words import Words, split_words, window_hashes
 
 WINDOW = 20
@@ -64,7 +65,8 @@ def windows_to_look_up(words: Words, lengths: list[int], level: int, found: np.n
         return begin, np.zeros(0, np.uint64)
     if level < 2:
         room = window - lengths[0] + 1
-        least = np.lib.stride_tricks.sliding_window_view(window_hashes(words.hashes, lengths[0]), room)
+        short = window_hashes(words.hashes, lengths[0])
+        least = np.lib.stride_tricks.sliding_window_view(short, room)
         chosen = begin + least.argmin(axis=1)[begin]
     if level == 0:
         wanted = np.zeros(n, bool)
@@ -81,7 +83,7 @@ def windows_to_look_up(words: Words, lengths: list[int], level: int, found: np.n
         np.add.at(change, alive + window - length + 1, -1)
         wanted = np.cumsum(change[:-1]) > 0
     begin = np.flatnonzero(wanted)
-    return begin, window_hashes(words.hashes, length)[begin]
+    return begin, (window_hashes(words.hashes, length) if level else short)[begin]
 
 
 def _repeated(hashes: np.ndarray, place: np.ndarray, position: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -267,20 +269,27 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                 break
             rows = texts.join(found, ["place", "text_hash"])
 
-    @F.arrow_udf("text binary, n_words int, removed array<struct<begin:int,end:int>>")
+    @F.arrow_udf("text binary, removed array<struct<begin:int,end:int>>")
     def cut_texts(text: pa.Array, found: pa.Array) -> pa.Array:
         parts = [
-            cut(t.as_py(), np.frombuffer(f.as_py() or b"", np.uint32).astype(np.int64), window)
-            for t, f in zip(text, found)
+            (None, 0, []) if f is None else cut(t, np.frombuffer(f, np.uint32).astype(np.int64), window)
+            for t, f in zip(text.to_pylist(), found.to_pylist())
         ]
-        kept, n, removed = zip(*parts) if parts else ((), (), ())
+        kept, _, removed = zip(*parts) if parts else ((), (), ())
         ranges = pa.array([[{"begin": i, "end": j} for i, j in r] for r in removed], pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(n, pa.int32()), ranges], ["text", "n_words", "removed"])
+        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), ranges], ["text", "removed"])
 
+    # Most texts lose nothing; these stay where they are.
+    text, repeated = F.col(f"row.{text_col}"), F.col("found").isNotNull()
     done = keyed.join(found, ["place", "text_hash"], "left").withColumn(
-        "done", cut_texts(F.col(f"row.{text_col}").cast("binary"), "found")
+        "done", cut_texts(F.when(repeated, text.cast("binary")), "found")
+    )
+    return done.select(
+        "row",
+        F.when(repeated, F.col("done.text").cast("string")).otherwise(text).alias("text"),
+        word_count(text).cast("int").alias("n_words"),
+        "done.removed",
     )
-    return done.select("row", F.col("done.text").cast("string").alias("text"), "done.n_words", "done.removed")
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

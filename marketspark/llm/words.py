@@ -87,5 +87,6 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
         return hashes
     n = max(0, len(hashes) - length + 1)
     half = length // 2
-    left, right = window_hashes(hashes, half), window_hashes(hashes, length - half)
+    left = window_hashes(hashes, half)
+    right = window_hashes(hashes, length - half) if length % 2 else left
     return mix(left[:n] * np.uint64(0xD6E8FEB86659FD93) + right[half : half + n])

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from marketspark.llm import mixing, packing, quality, simhash, substring_dedup, toxicity
+from marketspark.llm import mixing, packing, quality, simhash, substring_dedup, toxicity, words
 from marketspark.llm.words import split_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int"
@@ -249,3 +249,10 @@ def test_left_over_text_digest():
     text, n, removed = substring_dedup.cut(b" a b\nc d  e ", np.array([1]), 2)
     assert (text, n, removed) == (b"a d  e", 5, [(1, 3)])
     assert hashlib.sha256(b" ".join(text.split())).hexdigest() == hashlib.sha256(b"a d e").hexdigest()
+
+
+def test_long_windows_are_hashed_by_doubling(monkeypatch):
+    steps = []
+    monkeypatch.setattr(words, "mix", lambda x: steps.append(1) or x)
+    words.window_hashes(np.arange(40, dtype=np.uint64), 16)
+    assert len(steps) == 4
