@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from marketspark.operators import reaction
 from marketspark.operators import ticks as tick_ops
 from marketspark.plans import ticks as jobs
 from marketspark.sources.warehouse import Warehouse
@@ -257,3 +258,32 @@ def test_trades_after_articles_do_not_depend_on_the_faster_stream(spark, sf001,
     found = ingest.news_with_ticks_stream(spark, data_dir, store=scratch_dir, max_files_per_trigger=1)
     assert found.count() > 0
     assert_same(found, duck(sf001), jobs.TRADES_AFTER_ARTICLES_SQL)
+
+
+def test_trades_after_articles_are_summed_without_pairing_them(spark, scratch_dir):
+    # Made up for the test: 40 articles and 500 ticks of one symbol, across two half hours.
+    at = F.timestamp_seconds(F.lit(1_780_884_000) + 60 * F.col("id"))
+    articles = spark.range(40).select(
+        F.concat(F.lit("u"), "id").alias("url"), at.alias("published_at"), at.alias("fetched_at"), F.array(F.lit("aaa")).alias("symbols")
+    )
+    at = F.timestamp_seconds(F.lit(1_780_884_000) + 10 * F.col("id"))
+    ticks = spark.range(500).select(
+        F.lit("AAA").alias("symbol"),
+        at.alias("event_time"),
+        at.alias("ingest_time"),
+        ((F.col("id") * 37) % 101).cast("double").alias("price"),
+        F.col("id").alias("volume"),
+    )
+    streams = []
+    for name, rows in (("articles", articles), ("ticks", ticks)):
+        rows.write.parquet(f"{scratch_dir}/{name}")
+        streams.append(spark.readStream.schema(rows.schema).parquet(f"{scratch_dir}/{name}"))
+    query = reaction.trades_after_articles(*streams).writeStream.queryName("article_sums").format("memory").trigger(availableNow=True)
+    query.option("checkpointLocation", f"{scratch_dir}/checkpoint").start().awaitTermination()
+    sums = spark.table("article_sums")
+    assert sums.count() <= 80
+    near = (F.col("event_time") >= F.col("published_at")) & (F.col("event_time") < F.col("published_at") + F.expr("INTERVAL 30 MINUTES"))
+    expected = articles.join(ticks, near).groupBy("url", "published_at", "symbol").agg(
+        F.count("*"), F.sum("volume"), F.min("price"), F.max("price")
+    )
+    assert sorted(map(tuple, reaction.merge_sums(sums).collect())) == sorted(map(tuple, expected.collect()))
